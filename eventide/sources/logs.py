@@ -24,7 +24,10 @@ def records(log: DataFrame, topics: Iterable[str] | str | None = None,
     """Distinct records of a log, optionally restricted to some topics.
 
     The topic filter and the column list are applied before the de-duplicating
-    shuffle so that they reach the Parquet scan.
+    shuffle so that they reach the Parquet scan. Rows equal in (topic,
+    partition, offset) are identical copies, so de-duplicating whole projected
+    rows is the same as de-duplicating record ids, and it plans as a hash
+    aggregation with a map-side partial step.
     """
     if isinstance(topics, str):
         topics = [topics]
@@ -34,7 +37,7 @@ def records(log: DataFrame, topics: Iterable[str] | str | None = None,
     if columns is not None:
         keep = list(dict.fromkeys([*RECORD_ID, *columns]))
         df = df.select(*keep)
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def text_of(col: str | Column) -> Column:
