@@ -376,7 +376,7 @@ _SCORES_SQL = """
 s0 AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", "timestamp",
               try(decode(value)) AS t FROM score_log),
 s1 AS (SELECT partition, "offset", "timestamp", t FROM s0
-       WHERE json_valid(t) AND json_type(t) = 'OBJECT'),
+       WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END),
 sc AS (SELECT partition, "offset", "timestamp",
         CASE WHEN json_type(t, '$.playerId') IN ('BIGINT','UBIGINT')
              THEN CAST(json_extract(t, '$.playerId') AS BIGINT) END AS player_id,
@@ -390,7 +390,7 @@ p0 AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", "tim
               try(decode(value)) AS t FROM player_log),
 pv AS (SELECT TRY_CAST(decode(key) AS BIGINT) AS pid, "timestamp" AS ts, partition, "offset",
               value IS NOT NULL AS present, json_extract_string(t, '$.name') AS name
-       FROM p0 WHERE value IS NULL OR (json_valid(t) AND json_type(t) = 'OBJECT')),
+       FROM p0 WHERE value IS NULL OR (CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END)),
 ver AS (SELECT pid, name, present, ts AS valid_from,
                lead(ts) OVER (PARTITION BY pid ORDER BY ts, partition, "offset") AS valid_to
         FROM pv WHERE pid IS NOT NULL),

@@ -324,7 +324,7 @@ WHERE cpu_usage IS NOT NULL AND freemem_percentage IS NOT NULL
 
 _STOCK_SQL = _MSG_SQL + """,
 st AS (SELECT regexp_extract(topic, '^article/([^/]+)/stock$', 1) AS article, received_at,
-              coalesce(x, CASE WHEN json_valid(pt) AND json_type(pt) = 'OBJECT'
+              coalesce(x, CASE WHEN CASE WHEN json_valid(pt) THEN json_type(pt) = 'OBJECT' ELSE false END
                                 AND json_type(pt, '$.value') IN ('BIGINT','UBIGINT','DOUBLE')
                                THEN CAST(json_extract(pt, '$.value') AS DOUBLE) END) AS stock
        FROM mn WHERE regexp_full_match(topic, 'article/[^/]+/stock'))
