@@ -1,0 +1,89 @@
+"""A queryable latest-value table kept up to date from an update stream.
+
+The table is stored as Parquet under ``path`` in hash buckets of the key.
+Every micro-batch rewrites only the buckets its keys touch, as a new
+version ``data/v=<batch_id>/bucket=<b>``, and then records those versions in
+``_manifest/batch_id=<batch_id>``. Readers take, per bucket, the version of
+the newest manifest entry. Rows keep their order columns and tombstones stay
+as rows (``present`` false), so merging is "latest order wins" and replaying
+a batch after a restart, or replaying older records, gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class UpsertTable:
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                 buckets: int = 64):
+        self.path, self.keys, self.order, self.values, self.buckets = path.rstrip("/"), list(keys), \
+            list(order), list(values), buckets
+
+    # -- reading
+
+    def _manifest(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{self.path}/_manifest")
+        except AnalysisException:
+            return None
+
+    def _current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        m = self._manifest(spark)
+        if m is None:
+            return {}
+        if before is not None:
+            m = m.filter(F.col("batch_id") < before)
+        rows = m.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
+        return {r["bucket"]: r["v"] for r in rows}
+
+    def _read_buckets(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(versions.items())]
+        if not paths:
+            return None
+        return spark.read.parquet(*paths)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table: one row per present key with its value and order columns."""
+        df = self._read_buckets(spark, self._current_versions(spark))
+        if df is None:
+            raise FileNotFoundError(f"no upsert table at {self.path}")
+        return df.filter("present").drop("present")
+
+    # -- writing
+
+    def _latest(self, df: DataFrame) -> DataFrame:
+        cols = [*self.order, "present", *self.values]
+        last = df.groupBy(*self.keys).agg(F.max(F.struct(*cols)).alias("_l"))
+        return last.select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in cols])
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch of change rows (keys, order, present, values)."""
+        spark = batch.sparkSession
+        latest = self._latest(batch).withColumn(
+            "bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
+        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = self._current_versions(spark, before=batch_id)
+        existing = self._read_buckets(spark, {b: v for b, v in current.items() if b in touched})
+        merged = latest
+        if existing is not None:
+            old = existing.withColumn("bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]),
+                                                        F.lit(self.buckets)))
+            merged = self._latest(latest.unionByName(old).drop("bucket")).withColumn(
+                "bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
+        (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.path}/data/v={batch_id}"))
+        manifest = spark.createDataFrame([(b,) for b in sorted(touched)], "bucket INT")
+        manifest.write.mode("overwrite").parquet(f"{self.path}/_manifest/batch_id={batch_id}")
+
+    def foreach_batch(self, prepare=None):
+        """A ``foreachBatch`` function; ``prepare`` turns raw rows into change rows."""
+        def fn(batch: DataFrame, batch_id: int) -> None:
+            self.merge_batch(prepare(batch) if prepare else batch, batch_id)
+        return fn
