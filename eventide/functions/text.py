@@ -30,9 +30,12 @@ def is_blank(c: Column) -> Column:
 
 
 def split_keep_inner(c: Column, sep: str = ",") -> Column:
-    """Split on ``sep`` and drop empty tokens at the end only, as Java's split."""
+    """Split on ``sep`` and drop empty tokens at the end only, as Java's split.
+
+    An empty text gives one empty token; a text of only separators gives none.
+    """
     parts = F.split(c, sep, -1)
     # Index of the last non-empty token; every token after it is dropped.
     last = F.aggregate(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)),
                        F.lit(0), lambda acc, x: F.greatest(acc, x))
-    return F.slice(parts, 1, last)
+    return F.when(c == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, last))

@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventide.functions.numbers import cents, money_sum
 from eventide.operators import scans
@@ -34,7 +35,10 @@ SCHEMAS = {"cart": CART_SCHEMA, "order": ORDER_SCHEMA, "payment": PAYMENT_SCHEMA
 CART_KINDS = ["added-to-cart", "deleted-from-cart", "created-cart"]
 ORDER_STEPS = ["CREATED", "PLACED", "PAYED", "SHIPPED"]
 
-ORD = F.struct(*[F.col(c) for c in RECORD_ORDER])
+
+def record_order():
+    """The record order as one comparable struct."""
+    return F.struct(*[F.col(c) for c in RECORD_ORDER])
 
 
 def feed(shop_log: DataFrame, topic: str) -> DataFrame:
@@ -267,13 +271,13 @@ def _normalise(s: pd.Series, squeeze: bool) -> pd.Series:
     return s.map(one)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalise_text(s: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, lower case."""
     return _normalise(s, False)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalise_zip(s: pd.Series) -> pd.Series:
     """As normalise_text, and without any inner white space."""
     return _normalise(s, True)
@@ -354,7 +358,7 @@ def cart_contents(shop_log: DataFrame, articles: DataFrame) -> DataFrame:
     c = (feed(shop_log, "cart")
          .filter(F.col("id").isNotNull() & F.col("article").isNotNull()
                  & F.col("type").isin("added-to-cart", "deleted-from-cart"))
-         .select(F.col("id").alias("cart_id"), "article", "type", ORD.alias("ord")))
+         .select(F.col("id").alias("cart_id"), "article", "type", record_order().alias("ord")))
     dels = (c.filter(F.col("type") == "deleted-from-cart").groupBy("cart_id", "article")
              .agg(F.max("ord").alias("last_del")))
     cat = articles.select(F.col("id").alias("article"), "price")
