@@ -17,7 +17,7 @@ from eventide.functions.numbers import plain_double_text
 from eventide.functions.text import is_blank, trim_control
 from eventide.operators import scans
 from eventide.operators.joins import asof_join, versions_from_changelog
-from eventide.session import new_work_dir
+from eventide.session import materialize, new_work_dir
 from eventide.sources.logs import RECORD_ORDER, decode, is_json_object, key_number, records, text_of
 from eventide.sources.tables import read_table
 
@@ -107,6 +107,13 @@ def leaderboard_top3(score_log: DataFrame, player_log: DataFrame, games: DataFra
     return top_k_distinct(enriched_scores(score_log, player_log, games), k)
 
 
+class _Score:
+    __slots__ = ("score", "player_id")
+
+    def __init__(self, score, player_id):
+        self.score, self.player_id = score, player_id
+
+
 def _advance_board(board: list, row) -> list:
     """Board after one score: distinct scores, first arrival keeps a tie."""
     score = row.score
@@ -127,9 +134,9 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
     partitions hashed by (game, bucket), so a busy game is spread over many
     tasks by its hours.
     """
-    e = (enriched_scores(score_log, player_log, games)
-         .select("game_id", "event_time", "partition", "offset", "score", "player_id")
-         .withColumn("bucket", F.date_trunc(bucket, "event_time")))
+    e = materialize(enriched_scores(score_log, player_log, games)
+                    .select("game_id", "event_time", "partition", "offset", "score", "player_id")
+                    .withColumn("bucket", F.date_trunc(bucket, "event_time")))
     first = (e.groupBy("game_id", "bucket", "score")
               .agg(F.min(F.struct("event_time", "partition", "offset", "player_id")).alias("f")))
     w = Window.partitionBy("game_id", "bucket").orderBy(F.col("score").desc())
@@ -137,13 +144,20 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
                   .select("game_id", "bucket", "score", F.col("f.player_id").alias("player_id")))
 
     def starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, board = [], []
-        for b, grp in pdf.sort_values("bucket").groupby("bucket", sort=True):
-            out.append((b, [s for s, _ in board], [p for _, p in board]))
-            for r in grp.sort_values("score", ascending=False).itertuples():
-                board = _advance_board(board, r)[:k]
-        return pd.DataFrame({"game_id": pdf["game_id"].iloc[0], "bucket": [o[0] for o in out],
-                             "start_scores": [o[1] for o in out], "start_players": [o[2] for o in out]})
+        # Fold the small per-bucket boards in bucket order; each bucket starts
+        # from the board left by all earlier buckets.
+        rows = sorted(zip(pdf["bucket"], -pdf["score"], pdf["player_id"]))
+        out_b, out_s, out_p, board, i = [], [], [], [], 0
+        while i < len(rows):
+            b = rows[i][0]
+            out_b.append(b)
+            out_s.append([sc for sc, _ in board])
+            out_p.append([pl for _, pl in board])
+            while i < len(rows) and rows[i][0] == b:
+                board = _advance_board(board, _Score(-rows[i][1], rows[i][2]))[:k]
+                i += 1
+        return pd.DataFrame({"game_id": pdf["game_id"].iloc[0], "bucket": out_b,
+                             "start_scores": out_s, "start_players": out_p})
 
     start_boards = per_bucket.groupBy("game_id").applyInPandas(
         starts, "game_id BIGINT, bucket TIMESTAMP, start_scores ARRAY<DOUBLE>, start_players ARRAY<BIGINT>")

@@ -165,20 +165,35 @@ def route_telemetry_branches(broker: DataFrame) -> DataFrame:
     return routed(broker).groupBy("branch").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def topic_filter_pairs(topics: DataFrame, filters: DataFrame) -> DataFrame:
+    """(topic, topic_filter) for every distinct topic and filter that match.
+
+    Topics are repeated once per level prefix and joined on the filters'
+    literal prefixes (the levels before the first wildcard); only those
+    candidates are checked with the full wildcard rule. Both inputs are
+    distinct values, so the work grows with the topic namespace, not with
+    the number of messages.
+    """
+    t = topics.select("topic").distinct().withColumn("_p", F.explode(level_prefixes(F.col("topic"))))
+    f = filters.select("topic_filter").distinct().withColumn("_fp", literal_prefix(F.col("topic_filter")))
+    return (t.join(f, t["_p"] == f["_fp"], "inner")
+             .filter(filter_matches(F.col("topic"), F.col("topic_filter")))
+             .select("topic", "topic_filter"))
+
+
 def deliver_to_subscribers(broker: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One delivery per message and subscriber with a covering active subscription.
 
-    Messages are repeated once per level prefix of their topic and joined on
-    the subscriptions' literal prefixes (the levels before the first
-    wildcard), then the full wildcard match and validity window are checked.
+    Wildcards are resolved once per distinct (topic, filter) pair; messages
+    then join the covering subscriptions on their exact topic and are kept
+    when received inside a subscription's validity window.
     """
-    m = messages(broker).withColumn("_p", F.explode(level_prefixes(F.col("topic"))))
-    s = subscriptions.select("subscriber", "topic_filter", "valid_from", "valid_to",
-                             literal_prefix(F.col("topic_filter")).alias("_sp"))
-    j = m.join(s, m["_p"] == s["_sp"], "inner").filter(
-        filter_matches(F.col("topic"), F.col("topic_filter"))
-        & (F.col("valid_from") <= F.col("received_at"))
-        & (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to"))))
+    m = messages(broker)
+    pairs = topic_filter_pairs(m, subscriptions)
+    covering = pairs.join(subscriptions.select("subscriber", "topic_filter", "valid_from", "valid_to"),
+                          "topic_filter").drop("topic_filter").withColumnRenamed("topic", "_t")
+    j = m.join(covering, (m["topic"] == covering["_t"]) & (covering["valid_from"] <= m["received_at"])
+               & (covering["valid_to"].isNull() | (m["received_at"] < covering["valid_to"])), "inner")
     return (j.dropDuplicates(["subscriber", "topic", "payload", "qos", "retained", "received_at"])
              .select("subscriber", "topic", "payload", "received_at"))
 

@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a DataFrame that several branches of a plan read to the shared folder.
+
+    Reliable checkpoint files live under ``checkpoint_root``, so later stages
+    read them instead of re-running the scan, decode and shuffles for every
+    branch, and a lost executor does not force a recompute from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
