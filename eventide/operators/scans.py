@@ -96,7 +96,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Within a key the order must be total; the first row of a key gets null.
     """
-    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])
+    extra = [c for c in cols if c not in order]
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in extra])
     b = df.withColumn(_B, bucket).withColumn("_row", row)
     last = b.groupBy(*keys, _B).agg(F.max("_row").alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(_B)

@@ -9,14 +9,13 @@ is processed by one task per hour of its activity.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import cents, money_sum
 from eventide.operators import scans
+from eventide.operators.sequences import followed_by
+from eventide.operators.udfs import KeyedProcess, process_by_key
 from eventide.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -35,11 +34,11 @@ def _hour(col: str = "timestamp"):
 def fraud_alerts(cards: DataFrame, small: float = 1.00, large: float = 500.00,
                  within_ms: int = 60_000) -> DataFrame:
     """Transactions above ``large`` directly after one below ``small`` less than ``within_ms`` earlier."""
-    t = scans.previous_row(transactions(cards), ["accountId"], ORDER, _hour(), [], out="prev")
-    hit = ((F.col("amount") > large) & (F.col("prev.amount") < small)
-           & (F.col("timestamp") - F.col("prev.timestamp") < within_ms))
-    return t.filter(hit).select("accountId", F.col("prev.timestamp").alias("small_timestamp"),
-                                F.col("prev.amount").alias("small_amount"), "timestamp", "amount")
+    hits = followed_by(transactions(cards), ["accountId"], ORDER, _hour(), "timestamp",
+                       first=F.col("amount") < small, then=F.col("amount") > large, within=within_ms,
+                       cols=["amount"])
+    return hits.select("accountId", F.col("prev.timestamp").alias("small_timestamp"),
+                       F.col("prev.amount").alias("small_amount"), "timestamp", "amount")
 
 
 def running_spend_per_account(cards: DataFrame) -> DataFrame:
@@ -72,23 +71,6 @@ def account_risk_summary(cards: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed process functions
 
-class KeyedProcess:
-    """A user keyed function with value state and event-time timers.
-
-    Subclasses implement ``process(key, row, state, timers, emit)`` and
-    optionally ``on_timer(key, when, state, emit)``. ``state`` is a dict kept
-    per key; ``timers`` is a set of event times; ``emit`` appends an output
-    row (a tuple in the output schema). Timers fire before the first row
-    whose event time is past them, and at the end of input.
-    """
-
-    def process(self, key, row, state: dict, timers: set, emit: Callable) -> None:
-        raise NotImplementedError
-
-    def on_timer(self, key, when, state: dict, emit: Callable) -> None:
-        state.clear()
-
-
 class FraudDetector(KeyedProcess):
     """Small amount then, as the next transaction within a minute, a large one."""
 
@@ -110,33 +92,6 @@ class FraudDetector(KeyedProcess):
         state.clear()
 
 
-def process_by_key(df: DataFrame, key: str, order: list[str], ts: str, fn: KeyedProcess,
-                   schema: str) -> DataFrame:
-    """Run a keyed process function over a batch in key and event-time order.
-
-    Rows are hash-partitioned by key and sorted within partitions, and one
-    pandas pass per partition streams through them, holding only the current
-    key's state. Timer expiry at time t is applied before a row with an event
-    time at or after t (timers at the row's own time fire first).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, state, timers = object(), {}, set()
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                k = getattr(r, key)
-                if k != cur:
-                    cur, state, timers = k, {}, set()
-                t = getattr(r, ts)
-                for when in sorted(w for w in timers if w <= t):
-                    timers.discard(when)
-                    fn.on_timer(k, when, state, out.append)
-                fn.process(k, r, state, timers, out.append)
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(",")])
-
-    return (df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema))
-
-
 ALERT_SCHEMA = "accountId BIGINT, small_timestamp BIGINT, small_amount DOUBLE, timestamp BIGINT, amount DOUBLE"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import plain_double_text
 from eventide.functions.text import is_blank, trim_control
-from eventide.operators import scans
+from eventide.operators.sequences import count_window
 from eventide.operators.joins import asof_join, versions_from_changelog
 from eventide.session import materialize, new_work_dir
 from eventide.sources.logs import RECORD_ORDER, decode, is_json_object, key_number, records, text_of
@@ -203,11 +203,9 @@ def score_chunks_per_player(score_log: DataFrame, n: int = 3, bucket: str = "hou
     is numbered by many tasks, one per hour of its scores.
     """
     s = decoded_scores(score_log).filter(F.col("player_id").isNotNull() & F.col("score").isNotNull())
-    s = scans.sequence_number(s, ["player_id"], RECORD_ORDER, F.date_trunc(bucket, "timestamp"))
-    return (s.withColumn("chunk", (F.floor((F.col("seq_no") - 1) / n) + 1).cast("bigint"))
-             .groupBy("player_id", "chunk")
-             .agg(F.count(F.lit(1)).cast("int").alias("rows"), F.sum("score").alias("score_sum"),
-                  F.avg("score").alias("score_mean")))
+    return count_window(s, ["player_id"], RECORD_ORDER, n, F.date_trunc(bucket, "timestamp"),
+                        [F.count(F.lit(1)).cast("int").alias("rows"), F.sum("score").alias("score_sum"),
+                         F.avg("score").alias("score_mean")])
 
 
 def game_daily_activity(score_log: DataFrame, games: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import split_keep_inner, trim_control
+from eventide.operators import scans
+from eventide.operators.sequences import aggregate_runs
+from eventide.operators.transforms import split_tokens
 from eventide.sources.prices import price_rows, skipped_per_file
 from eventide.sources.tables import read_table
 
@@ -27,27 +29,24 @@ def monthly_average(rows: DataFrame) -> DataFrame:
                 .agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("days")))
 
 
-def price_month_runs(lines: DataFrame) -> DataFrame:
+def price_month_runs(lines: DataFrame, block_rows: int = 1 << 20) -> DataFrame:
     """Mean price per run of consecutive lines in the same month within each file.
 
-    A file is one instrument's history (bounded), so the run detection is a
-    per-file window: a change of month against the previous kept line starts
-    a new run.
+    Skipped lines do not break a run; a month that recurs later in the file
+    starts a new run.
     """
     r = price_rows(lines).withColumn("month", F.trunc("price_date", "month"))
-    w = Window.partitionBy("file").orderBy("line_no")
-    r = r.withColumn("brk", F.when(F.lag("month").over(w).eqNullSafe(F.col("month")), 0).otherwise(1))
-    r = r.withColumn("run", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return r.groupBy("file", "run").agg(
-        F.first("month").alias("month"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
-        F.count(F.lit(1)).alias("rows"), F.avg("price").alias("avg_price"))
+    runs = aggregate_runs(r, ["file"], ["line_no"], scans.offset_block("line_no", block_rows), F.col("month"),
+                          [F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
+                           F.count(F.lit(1)).alias("rows"), F.avg("price").alias("avg_price")])
+    return runs.select("file", "run", F.col("run_key").alias("month"), "first_line", "last_line", "rows",
+                       "avg_price")
 
 
 def price_line_fields(lines: DataFrame) -> DataFrame:
     """One trimmed row per comma-separated token, trailing empty tokens dropped."""
-    t = lines.select("file", "line_no", F.posexplode(split_keep_inner(F.col("line"))).alias("pos", "tok"))
-    return t.select("file", "line_no", (F.col("pos") + 1).cast("int").alias("position"),
-                    trim_control(F.col("tok")).alias("token"))
+    return split_tokens(lines.select("file", "line_no", "line"), "line").select("file", "line_no", "position",
+                                                                               "token")
 
 
 def _p(spark, d):
