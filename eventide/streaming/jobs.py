@@ -157,3 +157,104 @@ def cpu_alert_stream(broker_stream: DataFrame, limit: float = 0.8) -> DataFrame:
 def dedupe_stream(log_stream: DataFrame) -> DataFrame:
     """First arrival of every distinct (topic, key, value); the memory never expires."""
     return log_stream.dropDuplicates(["topic", "key", "value"])
+
+
+# ---------------------------------------------------------------- vitals
+
+def vitals_stream(log_stream: DataFrame) -> DataFrame:
+    """Decoded vitals records of a log stream.
+
+    Event time is the payload's ISO instant; a stream cannot look back to
+    earlier offsets, so a record without one falls back to its own record
+    timestamp.
+    """
+    from eventide.plans.health import ISO_INSTANT, TEMPS, VITAL_SCHEMA
+    from eventide.sources.logs import decode, key_text
+    d = decode(log_stream, VITAL_SCHEMA, objects_only=False)
+    text = F.col("v.timestamp")
+    is_temp = F.col("topic") == TEMPS
+    return d.select("topic", "partition", "offset", key_text("key").alias("patient"),
+                    F.coalesce(F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text)), F.col("timestamp"))
+                    .alias("event_time"),
+                    F.when(is_temp, F.col("v.temperature")).alias("temperature"),
+                    F.when(is_temp, F.col("v.unit")).alias("unit"))
+
+
+def vital_alert_stream(vitals: DataFrame, min_beats: int = 90, min_temperature: float = 38.0,
+                       within_seconds: int = 60, grace: str = "5 seconds") -> DataFrame:
+    """Vital alerts as one streaming plan (append mode).
+
+    Pulse windows are emitted once final (the watermark passes window end
+    plus grace), then joined with high temperatures of the same patient. The
+    join also bounds temperatures by the window itself, so both join states
+    expire with the watermarks.
+    """
+    pulses = (vitals.filter(F.col("topic") == "pulse-events").withWatermark("event_time", grace)
+              .groupBy("patient", F.window("event_time", "60 seconds").alias("w"))
+              .agg(F.count(F.lit(1)).alias("beats"), F.max("event_time").alias("last_pulse"))
+              .filter(F.col("beats") >= min_beats))
+    temps = (vitals.filter((F.col("topic") == "body-temp-events") & (F.col("temperature") >= min_temperature))
+             .select(F.col("patient").alias("t_patient"), "temperature", F.col("event_time").alias("temperature_time"))
+             .withWatermark("temperature_time", grace))
+    lo = F.make_dt_interval(secs=F.lit(within_seconds))
+    cond = ((F.col("patient") == F.col("t_patient"))
+            & (F.col("temperature_time") >= F.col("w.start") - lo)
+            & (F.col("temperature_time") <= F.col("w.end") + lo)
+            & (F.col("temperature_time") >= F.col("last_pulse") - lo)
+            & (F.col("temperature_time") <= F.col("last_pulse") + lo))
+    return pulses.join(temps, cond, "inner").select(
+        "patient", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "beats",
+        "temperature", "temperature_time")
+
+
+# ---------------------------------------------------------------- media
+
+SEASON_LENGTH_SQL = """
+SELECT partition, offset, change_key, title_id,
+       coalesce(after.season_id, before.season_id) AS season_id,
+       before.episode_count AS old_episode_count, after.episode_count AS new_episode_count, created
+FROM production_changes
+WHERE change_type = 'season_length' AND created IS NOT NULL
+"""
+
+
+def season_changes_stream(spark: SparkSession, log_stream: DataFrame, path: str, checkpoint: str):
+    """Declare the change feed by name and derive the season-length stream with SQL.
+
+    Returns the started query; the derived stream lands in ``path``.
+    """
+    from eventide.plans.media import CHANGE_SCHEMA, created
+    from eventide.sources.logs import decode, key_text
+    from eventide.sources.topics import declare_stream, derive_stream
+    ch = decode(log_stream.filter(F.col("topic") == "production_changes"), CHANGE_SCHEMA)
+    ch = ch.select("partition", "offset", "timestamp", key_text("key").alias("change_key"), "v.*") \
+        .withColumn("created", created())
+    declare_stream(ch, "production_changes")
+    return derive_stream(spark, "season_length_changes", SEASON_LENGTH_SQL, path, checkpoint)
+
+
+def watch_duration_stream(log_stream: DataFrame, within: str = "1 hour") -> DataFrame:
+    """Starts joined to stops of the same session within the bound, with watermarks bounding both states."""
+    from eventide.plans.media import WATCH_SCHEMA, created
+    from eventide.sources.logs import decode
+    w = decode(log_stream, WATCH_SCHEMA).select("topic", "v.*").withColumn("created", created()) \
+        .filter(F.col("created").isNotNull() & F.col("session_id").isNotNull())
+    st = (w.filter(F.col("topic") == "start_watching_events")
+           .select("session_id", "title_id", F.col("created").alias("started_at"))
+           .withWatermark("started_at", within))
+    sp = (w.filter(F.col("topic") == "stop_watching_events")
+           .select(F.col("session_id").alias("_sid"), F.col("created").alias("stopped_at"))
+           .withWatermark("stopped_at", within))
+    cond = ((F.col("session_id") == F.col("_sid")) & (F.col("stopped_at") >= F.col("started_at"))
+            & (F.col("stopped_at") <= F.col("started_at") + F.expr(f"INTERVAL {within}")))
+    return st.join(sp, cond, "inner").select(
+        "session_id", "title_id", "started_at", "stopped_at",
+        (F.unix_seconds("stopped_at") - F.unix_seconds("started_at")).alias("duration_seconds"))
+
+
+def write_alert_topic(alerts: DataFrame, key: str, path: str, checkpoint: str, topic: str = "alerts"):
+    """Continuously append keyed JSON alert records (nulls kept) to a topic folder."""
+    from eventide.sources.topics import keyed_records
+    recs = keyed_records(alerts, key, alerts.columns, topic)
+    return (recs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+            .partitionBy("topic").trigger(availableNow=True).start())

@@ -88,3 +88,72 @@ def test_message_counts_stream_matches_batch(spark, tmp_path):
     got = spark.sql("SELECT * FROM counts_out").collect()
     want = telemetry.message_count_per_topic(broker).collect()
     assert diff(got, [tuple(r) for r in want]) == []
+
+
+def _far_future(spark, log, topic_values):
+    """Append rows far in the future so every window and join state is final."""
+    import datetime as dt
+    rows = [(t, 99, 0, dt.datetime(2030, 1, 1), b"ZZ", v.encode()) for t, v in topic_values]
+    return log.unionByName(spark.createDataFrame(rows, jobs.LOG_SCHEMA))
+
+
+def test_vital_alert_stream_matches_batch(spark, tmp_path):
+    from eventide.plans import health
+    from eventide.sources.logs import text_of
+    log = read_table(spark, tables_dir("sf0.01"), "vitals_log")
+    # the stream falls back to the record time where the payload has no time; keep timed payloads only
+    ts = F.get_json_object(text_of("value"), "$.timestamp")
+    log = log.filter(ts.rlike(health.ISO_INSTANT))
+    log = _far_future(spark, log, [("pulse-events", '{"timestamp":"2030-01-01T00:00:00.000Z"}'),
+                                   ("body-temp-events", '{"timestamp":"2030-01-01T00:00:00.000Z","temperature":36.0}')])
+    src = str(tmp_path / "vitals")
+    log.coalesce(1).write.parquet(src)
+    s = jobs.vitals_stream(jobs.read_stream(spark, src, jobs.LOG_SCHEMA).dropDuplicates(["topic", "partition", "offset"]))
+    q = (jobs.vital_alert_stream(s).writeStream.format("memory").queryName("vitals_out").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM vitals_out").collect()
+    want = health.vital_alerts_from(health.vitals_event_time(log), drop_late=False).collect()
+    assert len(want) > 0
+    assert diff(got, [tuple(r) for r in want]) == []
+
+
+def test_season_changes_derived_with_sql(spark, tmp_path):
+    from eventide.plans import media
+    log = read_table(spark, tables_dir("sf0.01"), "media_log")
+    src = str(tmp_path / "media")
+    log.repartition(3).write.parquet(src)
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
+    q = jobs.season_changes_stream(spark, s, str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).dropDuplicates(["partition", "offset"]).drop("timestamp")
+    want = media.season_changes(log).drop("timestamp")
+    assert diff(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()]) == []
+
+
+def test_watch_duration_stream_matches_batch(spark, tmp_path):
+    from eventide.plans import media
+    log = read_table(spark, tables_dir("sf0.01"), "media_log").dropDuplicates(["topic", "partition", "offset"])
+    src = str(tmp_path / "media")
+    log.coalesce(1).write.parquet(src)
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA)
+    q = (jobs.watch_duration_stream(s).writeStream.format("memory").queryName("watch_out").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM watch_out").collect()
+    want = media.watch_durations(log).collect()
+    assert diff(got, [tuple(r) for r in want]) == []
+
+
+def test_cpu_alerts_land_as_keyed_records(spark, tmp_path):
+    from eventide.plans import telemetry
+    broker = read_table(spark, tables_dir("sf0.01"), "broker_messages")
+    src = str(tmp_path / "broker")
+    broker.repartition(3).write.parquet(src)
+    s = spark.readStream.schema(jobs.BROKER_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    q = jobs.write_alert_topic(jobs.cpu_alert_stream(s.dropDuplicates()), "host", str(tmp_path / "alerts"),
+                               str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "alerts"))
+    assert got.count() == telemetry.cpu_alerts(broker).count()
+    assert got.filter(F.col("value").contains('"cpu_usage"')).count() == got.count()
