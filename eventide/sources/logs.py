@@ -51,6 +51,9 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+CORRUPT = "_corrupt_record"
+
+
 def decode(df: DataFrame, schema: str, source: str = "value", out: str = "v",
            objects_only: bool = True) -> DataFrame:
     """Decode a JSON payload column into the struct column ``out``.
@@ -58,13 +61,22 @@ def decode(df: DataFrame, schema: str, source: str = "value", out: str = "v",
     Field names are case-sensitive and unknown fields are ignored. With
     ``objects_only`` rows whose payload is not a JSON object are dropped;
     otherwise they keep a null struct and ``is_json`` tells them apart.
+
+    The payload is parsed once; only the rare rows the parser flags (bad JSON,
+    or a field of the wrong type) are parsed again to tell a JSON object with
+    an odd field from text that is not an object.
     """
     text = text_of(source)
-    df = df.withColumn("_text", text).withColumn("is_json", is_json_object(F.col("_text")))
+    parsed = F.from_json(F.col("_text"), f"{schema}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT})
+    df = df.withColumn("_text", text).withColumn("_p", parsed)
+    is_json = (F.when(F.col("_p").isNull(), F.lit(False))
+                .when(F.col(f"_p.{CORRUPT}").isNull(), F.lit(True))
+                .otherwise(is_json_object(F.col("_text"))))
+    df = df.withColumn("is_json", is_json)
     if objects_only:
         df = df.filter("is_json")
-    return (df.withColumn(out, F.when(F.col("is_json"), F.from_json("_text", schema)))
-              .drop("_text"))
+    return (df.withColumn(out, F.when(F.col("is_json"), F.col("_p").dropFields(CORRUPT)))
+              .drop("_text", "_p"))
 
 
 def key_text(col: str = "key") -> Column:
