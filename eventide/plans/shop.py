@@ -1,11 +1,11 @@
 """Online-shop jobs over the shop message log (cart, order, payment, shipping).
 
 Every order change republishes the whole order, payments and shipments refer
-to it by ``orderRef``, and carts are keyed by cart id. Jobs replay these
+to it by ``orderRef``, and carts are keyed by cart id. Jobs follow these
 feeds in record order (timestamp, partition, offset). Per-order state
-machines fold each order's few records with a JVM-side ``aggregate`` over a
-sorted array; per-cart logic is written as aggregations so the monitoring
-cart, which holds a large share of cart rows, is combined map-side.
+machines and per-cart logic are written as aggregations and joins on the
+key, so the monitoring cart, which holds a large share of cart rows, and an
+order republished many times are combined map-side, never gathered whole.
 """
 
 from __future__ import annotations
@@ -396,69 +396,66 @@ def orders_from_cart(shop_log: DataFrame) -> DataFrame:
                       F.coalesce("articles", F.array().cast("array<string>")).alias("articles"))
 
 
-_STATUS_FOLD = """
-aggregate(array_sort(evs),
-  named_struct('st', 'CREATED', 'fn', CAST(NULL AS STRING), 'ln', CAST(NULL AS STRING),
-               'street', CAST(NULL AS STRING), 'zip', CAST(NULL AS STRING), 'city', CAST(NULL AS STRING),
-               'upd', CAST(NULL AS TIMESTAMP)),
-  (acc, x) -> named_struct(
-    'st', CASE WHEN x.status = CASE acc.st WHEN 'CREATED' THEN 'PLACED' WHEN 'PLACED' THEN 'PAYED'
-                                           WHEN 'PAYED' THEN 'SHIPPED' END THEN x.status ELSE acc.st END,
-    'fn', CASE WHEN acc.st = 'CREATED' AND x.has_addr THEN x.firstName ELSE acc.fn END,
-    'ln', CASE WHEN acc.st = 'CREATED' AND x.has_addr THEN x.lastName ELSE acc.ln END,
-    'street', CASE WHEN acc.st = 'CREATED' AND x.has_addr THEN x.street ELSE acc.street END,
-    'zip', CASE WHEN acc.st = 'CREATED' AND x.has_addr THEN x.zipCode ELSE acc.zip END,
-    'city', CASE WHEN acc.st = 'CREATED' AND x.has_addr THEN x.city ELSE acc.city END,
-    'upd', CASE WHEN (acc.st = 'CREATED' AND x.has_addr)
-                  OR x.status = CASE acc.st WHEN 'CREATED' THEN 'PLACED' WHEN 'PLACED' THEN 'PAYED'
-                                            WHEN 'PAYED' THEN 'SHIPPED' END
-                THEN x.timestamp ELSE acc.upd END))
-"""
-
-
 def order_status(shop_log: DataFrame) -> DataFrame:
     """Final status and address per order under CREATED, PLACED, PAYED, SHIPPED.
 
-    Each order's records (a bounded list) are sorted and folded JVM-side.
+    The state machine is solved with aggregations instead of a per-order
+    replay: the first PLACED record advances the order, then the first PAYED
+    record after it, then the first SHIPPED record after that; the address is
+    the last one sent while the order was still CREATED (up to and including
+    the record that placed it). Each step is a partial aggregation joined on
+    the order id, so an order republished any number of times is never
+    gathered in one place.
     """
-    o = orders(shop_log).withColumn(
-        "has_addr", F.col("street").isNotNull() | F.col("zipCode").isNotNull() | F.col("city").isNotNull())
-    ev = F.struct(*RECORD_ORDER, "status", "has_addr", "firstName", "lastName", "street", "zipCode", "city")
-    g = o.groupBy("id").agg(F.collect_list(ev).alias("evs"), F.min("timestamp").alias("first_at"))
-    s = g.select("id", "first_at", F.expr(_STATUS_FOLD).alias("s"))
-    return s.select(F.col("id").alias("order_id"), F.col("s.st").alias("status"),
-                    F.col("s.fn").alias("first_name"), F.col("s.ln").alias("last_name"),
-                    F.col("s.street").alias("street"), F.col("s.zip").alias("zip_code"),
-                    F.col("s.city").alias("city"), F.coalesce("s.upd", "first_at").alias("updated_at"))
-
-
-_LEDGER_FOLD = """
-aggregate(array_sort(evs),
-  named_struct('st', 'CREATED', 'price', CAST(NULL AS DOUBLE), 'paid_at', CAST(NULL AS TIMESTAMP), 'changes', 0),
-  (acc, x) -> CASE
-    WHEN acc.st = 'PAYED' THEN acc
-    WHEN x.is_pay AND x.status = 'PAYED' THEN
-      named_struct('st', 'PAYED', 'price', acc.price, 'paid_at', x.timestamp, 'changes', acc.changes + 1)
-    WHEN NOT x.is_pay THEN
-      named_struct('st', 'PAYABLE', 'price', x.price, 'paid_at', acc.paid_at,
-                   'changes', acc.changes + CASE WHEN acc.st = 'PAYABLE' AND acc.price <=> x.price
-                                                 THEN 0 ELSE 1 END)
-    ELSE acc END)
-"""
-
-
-def payment_ledger(shop_log: DataFrame) -> DataFrame:
-    """One payment per order: order messages set price and PAYABLE, a paid payment makes it PAYED for good."""
-    o = orders(shop_log).filter(F.col("status") != "CREATED").select(
-        F.col("id").alias("order_id"), *RECORD_ORDER, F.lit(False).alias("is_pay"), "status", "price")
-    p = payments(shop_log).filter(F.col("orderRef").isNotNull()).select(
-        F.col("orderRef").alias("order_id"), *RECORD_ORDER, F.lit(True).alias("is_pay"), "status",
-        F.lit(None).cast("double").alias("price"))
-    ev = F.struct(*RECORD_ORDER, "is_pay", "status", "price")
-    g = o.unionByName(p).groupBy("order_id").agg(F.collect_list(ev).alias("evs"))
-    s = g.select("order_id", F.expr(_LEDGER_FOLD).alias("s"))
-    return s.select("order_id", F.col("s.st").alias("status"), F.col("s.price").alias("price"),
-                    F.col("s.paid_at").alias("paid_at"), F.col("s.changes").cast("int").alias("changes"))
+    o = (orders(shop_log).withColumn("ord", record_order())
+         .withColumn("has_addr", F.col("street").isNotNull() | F.col("zipCode").isNotNull()
+                     | F.col("city").isNotNull()))
+    first_at = o.groupBy("id").agg(F.min("timestamp").alias("first_at"))
+    t1 = o.filter(F.col("status") == "PLACED").groupBy("id").agg(F.min("ord").alias("t1"))
+    t2 = (o.filter(F.col("status") == "PAYED").join(t1, "id").filter(F.col("ord") > F.col("t1"))
+           .groupBy("id").agg(F.min("ord").alias("t2")))
+    t3 = (o.filter(F.col("status") == "SHIPPED").join(t2, "id").filter(F.col("ord") > F.col("t2"))
+           .groupBy("id").agg(F.min("ord").alias("t3")))
+    addr = (o.filter("has_addr").join(t1, "id", "left")
+             .filter(F.col("t1").isNull() | (F.col("ord") <= F.col("t1")))
+             .groupBy("id").agg(F.max(F.struct("ord", "firstName", "lastName", "street", "zipCode", "city"))
+                                .alias("a")))
+    j = first_at.join(t1, "id", "left").join(t2, "id", "left").join(t3, "id", "left").join(addr, "id", "left")
+    status = (F.when(F.col("t3").isNotNull(), "SHIPPED").when(F.col("t2").isNotNull(), "PAYED")
+               .when(F.col("t1").isNotNull(), "PLACED").otherwise("CREATED"))
+    last = F.greatest(F.col("t1"), F.col("t2"), F.col("t3"), F.col("a.ord"))
+    return j.select(F.col("id").alias("order_id"), status.alias("status"),
+                    F.col("a.firstName").alias("first_name"), F.col("a.lastName").alias("last_name"),
+                    F.col("a.street").alias("street"), F.col("a.zipCode").alias("zip_code"),
+                    F.col("a.city").alias("city"), F.coalesce(last["timestamp"], "first_at").alias("updated_at"))
+
+
+def payment_ledger(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
+    """One payment per order: order messages set price and PAYABLE, a paid payment makes it PAYED for good.
+
+    The first PAYED payment fixes the outcome; order messages before it set
+    the price, and each one that changes the price (or the first one) counts
+    as a change. The previous message per order comes from a bucketed scan.
+    """
+    rank = lambda is_pay: F.struct(*[F.col(c) for c in RECORD_ORDER], F.lit(is_pay).alias("is_pay"))
+    o = (orders(shop_log).filter(F.col("status") != "CREATED")
+         .select(F.col("id").alias("order_id"), *RECORD_ORDER, "price", rank(0).alias("ord")))
+    p = (payments(shop_log).filter(F.col("orderRef").isNotNull())
+         .select(F.col("orderRef").alias("order_id"), "status", rank(1).alias("ord")))
+    ids = o.select("order_id").union(p.select("order_id")).distinct()
+    paid = (p.filter(F.col("status") == "PAYED").groupBy("order_id").agg(F.min("ord").alias("tpay")))
+    before = o.join(paid, "order_id", "left").filter(F.col("tpay").isNull() | (F.col("ord") < F.col("tpay")))
+    before = scans.previous_row(before, ["order_id"], RECORD_ORDER, F.date_trunc(bucket, "timestamp"), ["price"],
+                                out="prev")
+    changed = F.when(F.col("prev").isNull() | ~F.col("prev.price").eqNullSafe(F.col("price")), 1).otherwise(0)
+    per = before.groupBy("order_id").agg(F.max(F.struct("ord", "price")).alias("last"),
+                                         F.sum(changed).alias("n"))
+    j = ids.join(paid, "order_id", "left").join(per, "order_id", "left")
+    status = (F.when(F.col("tpay").isNotNull(), "PAYED").when(F.col("last").isNotNull(), "PAYABLE")
+               .otherwise("CREATED"))
+    changes = F.coalesce(F.col("n"), F.lit(0)) + F.when(F.col("tpay").isNotNull(), 1).otherwise(0)
+    return j.select("order_id", status.alias("status"), F.col("last.price").alias("price"),
+                    F.col("tpay.timestamp").alias("paid_at"), changes.cast("int").alias("changes"))
 
 
 def shipments(shop_log: DataFrame) -> DataFrame:

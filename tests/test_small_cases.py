@@ -192,3 +192,15 @@ def test_avro_round_trip_keeps_odd_names(spark, tmp_path):
     back = gaming.read_players_avro(spark, str(tmp_path / "avro"))
     assert sorted(back.collect()) == sorted(snap.collect())
     assert len(back.collect()) == 5
+
+
+def test_order_state_jobs_match_sequential_models(spark):
+    from eventide.sources.tables import read_table
+    from models import order_status_model, payment_ledger_model
+    from oracle import diff, tables_dir
+    for folder in (tables_dir("sf0.01"), tables_dir("odd")):
+        log = read_table(spark, folder, "shop_log")
+        got, want = shop.order_status(log).collect(), order_status_model(log).collect()
+        assert len(got) > 0 and diff(got, [tuple(r) for r in want]) == []
+        got, want = shop.payment_ledger(log).collect(), payment_ledger_model(log).collect()
+        assert len(got) > 0 and diff(got, [tuple(r) for r in want]) == []
