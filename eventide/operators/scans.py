@@ -123,3 +123,18 @@ def last_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for i, c in enumerate(cols):
         j = j.withColumn(f"{prefix}{c}", F.coalesce(F.last(c, ignorenulls=True).over(w), F.col(f"_c{i}")))
     return j.drop(*[f"_c{i}" for i in range(len(cols))], _B)
+
+
+def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, col: str,
+               out: str) -> DataFrame:
+    """``col`` of the row just after each row within its key (null for the last row)."""
+    row = F.struct(*[F.col(c) for c in order], F.col(col).alias("_v"))
+    b = df.withColumn(_B, bucket).withColumn("_row", row)
+    first = b.groupBy(*keys, _B).agg(F.min("_row").alias("_first"))
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    carry = first.withColumn("_carry", F.lead("_first").over(wb)["_v"]).drop("_first")
+    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
+    return (_join_back(b, carry, keys)
+            .withColumn(out, F.when(F.lead("_row").over(w).isNotNull(), F.lead("_row").over(w)["_v"])
+                        .otherwise(F.col("_carry")))
+            .drop("_carry", "_row", _B))

@@ -23,11 +23,13 @@ def _expected(pdf):
     out = {}
     for k, g in pdf.sort_values("o").groupby(pdf["k"].fillna("<null>"), sort=False):
         seen_max, prev, total, last = None, None, 0, None
+        os_ = list(g["o"])
         for i, (o, v) in enumerate(zip(g["o"], g["v"])):
             vv = None if pd.isna(v) else int(v)
             total += 0 if vv is None else vv
             last = vv if vv is not None else last
-            out[o] = dict(seq=i + 1, pmax=seen_max, prev=prev, sum=total, last=last)
+            nxt = os_[i + 1] if i + 1 < len(os_) else None
+            out[o] = dict(seq=i + 1, pmax=seen_max, prev=prev, sum=total, last=last, next=nxt)
             if vv is not None:
                 seen_max = vv if seen_max is None else max(seen_max, vv)
             prev = o
@@ -44,6 +46,7 @@ def test_scans_match_sequential_model(spark):
         r = scans.previous_row(r, ["k"], ["o"], b, [], out="prev")
         r = scans.running_sum(r, ["k"], ["o"], b, F.coalesce("v", F.lit(0)), "rsum")
         r = scans.last_seen(r, ["k"], ["o"], b, ["v"])
+        r = scans.next_value(r, ["k"], ["o"], b, "o", "next_o")
         for row in r.collect():
             e = want[row.o]
             assert row.seq_no == e["seq"]
@@ -51,6 +54,7 @@ def test_scans_match_sequential_model(spark):
             assert (row.prev.o if row.prev else None) == e["prev"]
             assert row.rsum == e["sum"]
             assert row.last_v == e["last"]
+            assert row.next_o == e["next"]
 
 
 def test_global_sequence_over_buckets(spark):
