@@ -307,3 +307,58 @@ def leaderboard_stream(score_stream: DataFrame, versions: DataFrame, games: Data
                  "player_name")
     return j.groupBy("game_id").applyInPandasWithState(
         board_state_fn(k), BOARD_OUT, BOARD_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+# ---------------------------------------------------------------- shop
+
+def paid_message_count_stream(log_stream: DataFrame) -> DataFrame:
+    """Running number of paid payment messages (complete mode); copies of a record count once."""
+    p = shop.feed(log_stream.dropDuplicates(["topic", "partition", "offset"]), "payment")
+    return p.filter(F.col("status") == "PAYED").groupBy().agg(F.count(F.lit(1)).alias("paid_messages"))
+
+
+def paid_orders_stream(log_stream: DataFrame) -> DataFrame:
+    """Orders at their first paid payment (append mode); count the sink for the running number of paid orders."""
+    p = shop.feed(log_stream, "payment")
+    return (p.filter((F.col("status") == "PAYED") & F.col("orderRef").isNotNull())
+             .dropDuplicates(["orderRef"]).select("orderRef", "timestamp"))
+
+
+CART_STATE = "articles ARRAY<STRING>, counts ARRAY<BIGINT>"
+CART_OUT = "cart_id STRING, article STRING, count BIGINT"
+
+
+def cart_state_fn():
+    """State function: per cart, the count of each line; adds raise a line by one, deletes remove it.
+
+    The state of a cart holds one entry per line, bounded by the catalogue.
+    Each micro-batch emits the cart's current lines plus a zero-count row for
+    every line it removed, so an upsert sink can delete them.
+    """
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (cart,) = key
+        lines = dict(zip(*state.get)) if state.exists else {}
+        before = set(lines)
+        rows = pd.concat(list(pdfs)).sort_values(["timestamp", "partition", "offset"])
+        for kind, art in zip(rows["type"], rows["article"]):
+            if kind == "added-to-cart":
+                lines[art] = lines.get(art, 0) + 1
+            else:
+                lines.pop(art, None)
+        state.update((list(lines), [int(c) for c in lines.values()]))
+        gone = [(cart, a, 0) for a in before - set(lines)]
+        yield pd.DataFrame([(cart, a, int(c)) for a, c in lines.items()] + gone, columns=["cart_id", "article", "count"])
+
+    return fn
+
+
+def cart_lines_stream(log_stream: DataFrame, articles: DataFrame) -> DataFrame:
+    """Cart lines kept in per-cart state (update mode); adds of unknown articles are rejected."""
+    c = shop.feed(log_stream, "cart").filter(
+        F.col("id").isNotNull() & F.col("article").isNotNull()
+        & F.col("type").isin("added-to-cart", "deleted-from-cart"))
+    known = c.join(articles.select(F.col("id").alias("article")), "article", "left_semi")
+    c = c.filter(F.col("type") == "deleted-from-cart").unionByName(known.filter(F.col("type") == "added-to-cart"))
+    c = c.select(F.col("id").alias("cart_id"), "article", "type", *RECORD_ORDER)
+    return c.groupBy("cart_id").applyInPandasWithState(cart_state_fn(), CART_OUT, CART_STATE, "update",
+                                                       GroupStateTimeout.NoTimeout)

@@ -183,3 +183,50 @@ def test_leaderboard_stream_final_board_matches_batch(spark, tmp_path):
     want = gaming.leaderboard_top3(scores, players, games).select("game_id", "place", "score", "player_id",
                                                                  "player_name")
     assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
+
+
+def _land_in_time_order(df, path, days=7):
+    """Write a log as files that arrive in time order, as a stream would receive it."""
+    d = F.dayofmonth("timestamp")
+    for lo in range(0, 35, days):
+        df.filter((d >= lo) & (d < lo + days)).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_paid_counts_stream_restart_without_double_counting(spark, tmp_path):
+    log = read_table(spark, tables_dir("sf0.01"), "shop_log")
+    src, out = str(tmp_path / "shop"), str(tmp_path / "paid")
+    _land_in_time_order(log, src)
+    ck = str(tmp_path / "ck")
+    for _ in range(2):  # a second run restarts from the checkpoint and must add nothing
+        s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=2)
+        q = (jobs.paid_orders_stream(s).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ck).trigger(availableNow=True).start())
+        q.awaitTermination()
+    want = shop.paid_payment_count(log).first()
+    assert spark.read.parquet(out).count() == want.paid_orders
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=2)
+    q = (jobs.paid_message_count_stream(s).writeStream.format("memory").queryName("paid_msgs").outputMode("complete")
+         .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.sql("SELECT paid_messages FROM paid_msgs").first()[0] == want.paid_messages
+
+
+def test_cart_lines_stream_matches_batch(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    log, articles = read_table(spark, folder, "shop_log"), read_table(spark, folder, "articles")
+    src, out = str(tmp_path / "shop"), str(tmp_path / "lines")
+    _land_in_time_order(log.dropDuplicates(["topic", "partition", "offset"]), src)
+
+    def land(batch, batch_id):
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(out)
+
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
+    q = (jobs.cart_lines_stream(s, articles).writeStream.foreachBatch(land).outputMode("update")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    lines = spark.read.parquet(out)
+    latest = lines.groupBy("cart_id", "article").agg(F.max("batch").alias("batch"))
+    final = lines.join(latest, ["cart_id", "article", "batch"]).filter("count > 0").select("cart_id", "article",
+                                                                                         "count")
+    want = shop.cart_contents(log, articles).select("cart_id", "article", "count")
+    assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
