@@ -42,10 +42,14 @@ def record_order():
 
 
 def feed(shop_log: DataFrame, topic: str) -> DataFrame:
-    """Decoded records of one shop topic: partition, offset, timestamp, key, v.*"""
-    df = records(shop_log, topic, ["timestamp", "key", "value"])
+    """Decoded records of one shop topic: partition, offset, timestamp and the message fields.
+
+    Only the columns the decoding needs are read; the record key is not (the
+    messages carry their ids).
+    """
+    df = records(shop_log, topic, ["timestamp", "value"])
     d = decode(df, SCHEMAS[topic])
-    return d.select("partition", "offset", "timestamp", "key", "v.*")
+    return d.select("partition", "offset", "timestamp", "v.*")
 
 
 def orders(shop_log: DataFrame) -> DataFrame:
@@ -303,7 +307,8 @@ def abandoned_orders_per_article(shop_log: DataFrame, timeout: str = "1 hour") -
     Orders younger than the timeout at the end of the log are undecided and
     left out; the end of the log is a scalar subquery.
     """
-    end = records(shop_log, None, ["timestamp"]).select(F.max("timestamp")).scalar()
+    # re-landed copies repeat a row, which changes no maximum: no de-duplication needed
+    end = shop_log.select(F.max("timestamp")).scalar()
     iv = F.expr(f"INTERVAL {timeout}")
     o = orders(shop_log)
     firsts = o.groupBy("id").agg(F.min("timestamp").alias("first_at")).withColumn("deadline", F.col("first_at") + iv)
@@ -320,7 +325,8 @@ def abandoned_orders_per_article(shop_log: DataFrame, timeout: str = "1 hour") -
 
 def shop_daily_kpis(shop_log: DataFrame) -> DataFrame:
     """Per UTC day: active carts, orders placed, orders paid and paid revenue."""
-    days = records(shop_log, None, ["timestamp"]).select(F.to_date("timestamp").alias("day")).distinct()
+    # the set of days is the same with or without re-landed copies
+    days = shop_log.select(F.to_date("timestamp").alias("day")).distinct()
     carts = (feed(shop_log, "cart").filter(F.col("id").isNotNull())
              .groupBy(F.to_date("timestamp").alias("day")).agg(F.countDistinct("id").alias("active_carts")))
     o = orders(shop_log)
