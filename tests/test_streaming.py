@@ -230,3 +230,14 @@ def test_cart_lines_stream_matches_batch(spark, tmp_path):
                                                                                          "count")
     want = shop.cart_contents(log, articles).select("cart_id", "article", "count")
     assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
+
+
+def test_apps_start_and_finish(spark, tmp_path):
+    from eventide.streaming import apps
+    folder = tables_dir("sf0.001")
+    src = str(tmp_path / "shop")
+    read_table(spark, folder, "shop_log").write.parquet(src)
+    for q in apps.start_shop_analytics(spark, src, folder, str(tmp_path / "out")):
+        q.awaitTermination()
+        assert q.exception() is None
+    assert spark.read.parquet(str(tmp_path / "out" / "paid_orders")).count() >= 0
