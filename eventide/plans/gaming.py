@@ -58,10 +58,10 @@ def player_changelog(player_log: DataFrame) -> DataFrame:
               .filter(F.col("player_id").isNotNull()))
 
 
-def player_versions(player_log: DataFrame) -> DataFrame:
+def player_versions(player_log: DataFrame, numbered: bool = True) -> DataFrame:
     """Validity interval of every player name version."""
     return versions_from_changelog(player_changelog(player_log), "player_id", RECORD_ORDER,
-                                   "timestamp", "present", ["name"])
+                                   "timestamp", "present", ["name"], numbered=numbered)
 
 
 def enriched_scores(score_log: DataFrame, player_log: DataFrame, games: DataFrame,
@@ -72,7 +72,7 @@ def enriched_scores(score_log: DataFrame, player_log: DataFrame, games: DataFram
     a catalogue game are dropped.
     """
     scores = accepted_scores(score_log)
-    versions = player_versions(player_log).withColumnRenamed("player_id", "_pid") \
+    versions = player_versions(player_log, numbered=False).withColumnRenamed("player_id", "_pid") \
         .withColumnRenamed("name", "player_name")
     joined = asof_join(scores, versions, "player_id", "timestamp", ["player_name"],
                        bucket_seconds=bucket_seconds, version_key="_pid")

@@ -248,7 +248,7 @@ def income_per_order_window(shop_log: DataFrame, size: str = "60 seconds", grace
                  | (F.col("_st") < F.col("w.end") + F.expr(f"INTERVAL {grace_seconds} SECONDS")))
     o = orders(shop_log).select(F.col("id").alias("oid"), *RECORD_ORDER, "price")
     versions = versions_from_changelog(o.withColumn("present", F.lit(True)), "oid", RECORD_ORDER,
-                                       "timestamp", "present", ["price"])
+                                       "timestamp", "present", ["price"], numbered=False)
     j = asof_join(p.select("orderRef", *RECORD_ORDER, "w"), versions.withColumnRenamed("price", "oprice"),
                   "orderRef", "timestamp", ["oprice"], version_key="oid")
     return (j.groupBy(F.col("orderRef").alias("order_id"), F.col("w.start").alias("window_start"),

@@ -37,7 +37,7 @@ def start_leaderboard(spark: SparkSession, source: str, tables_dir: str, out: st
                       available_now: bool = True) -> StreamingQuery:
     """Per-game top-k boards from the score stream, joined to players and games from ``tables_dir``."""
     scores = jobs.read_stream(spark, source, jobs.LOG_SCHEMA)
-    versions = gaming.player_versions(read_table(spark, tables_dir, "player_log"))
+    versions = gaming.player_versions(read_table(spark, tables_dir, "player_log"), numbered=False)
     boards = jobs.leaderboard_stream(scores, versions, read_table(spark, tables_dir, "games"), k)
     w = (boards.writeStream.queryName("leaderboard").outputMode("update").foreachBatch(_land_batches(out, "leaderboard"))
          .option("checkpointLocation", f"{out}/_checkpoints/leaderboard"))
