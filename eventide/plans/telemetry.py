@@ -160,6 +160,11 @@ def routed(broker: DataFrame) -> DataFrame:
     return messages(broker).withColumn("branch", branch_of(F.col("topic")))
 
 
+def write_branches(broker: DataFrame, path: str) -> None:
+    """Write each branch's messages to its own folder (``branch=<name>``)."""
+    routed(broker).write.mode("overwrite").partitionBy("branch").parquet(path)
+
+
 def route_telemetry_branches(broker: DataFrame) -> DataFrame:
     """Messages per branch."""
     return routed(broker).groupBy("branch").agg(F.count(F.lit(1)).alias("messages"))
@@ -198,6 +203,11 @@ def deliver_to_subscribers(broker: DataFrame, subscriptions: DataFrame) -> DataF
              .select("subscriber", "topic", "payload", "received_at"))
 
 
+def write_deliveries(deliveries: DataFrame, path: str) -> None:
+    """Write deliveries partitioned by subscriber, one folder per subscriber."""
+    deliveries.write.mode("overwrite").partitionBy("subscriber").parquet(path)
+
+
 def message_count_per_topic(broker: DataFrame) -> DataFrame:
     return messages(broker).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
 

@@ -55,12 +55,16 @@ CORRUPT = "_corrupt_record"
 
 
 def decode(df: DataFrame, schema: str, source: str = "value", out: str = "v",
-           objects_only: bool = True) -> DataFrame:
+           objects_only: bool = True, on_error: str | None = None) -> DataFrame:
     """Decode a JSON payload column into the struct column ``out``.
 
     Field names are case-sensitive and unknown fields are ignored. With
     ``objects_only`` rows whose payload is not a JSON object are dropped;
     otherwise they keep a null struct and ``is_json`` tells them apart.
+    ``on_error`` overrides this: ``"drop"``, ``"null"`` (keep a null struct),
+    ``"empty"`` (keep a struct of null fields) or ``"fail"`` (stop the job at
+    the first payload that is not a JSON object). ``rejected`` gives the
+    dropped rows with their raw bytes.
 
     The payload is parsed once; only the rare rows the parser flags (bad JSON,
     or a field of the wrong type) are parsed again to tell a JSON object with
@@ -73,10 +77,23 @@ def decode(df: DataFrame, schema: str, source: str = "value", out: str = "v",
                 .when(F.col(f"_p.{CORRUPT}").isNull(), F.lit(True))
                 .otherwise(is_json_object(F.col("_text"))))
     df = df.withColumn("is_json", is_json)
-    if objects_only:
+    mode = on_error or ("drop" if objects_only else "null")
+    if mode == "drop":
         df = df.filter("is_json")
-    return (df.withColumn(out, F.when(F.col("is_json"), F.col("_p").dropFields(CORRUPT)))
-              .drop("_text", "_p"))
+    elif mode == "fail":
+        df = df.withColumn("is_json", F.coalesce(F.assert_true(F.col("is_json"), "payload is not a JSON object"),
+                                                 F.col("is_json")))
+    value = F.col("_p").dropFields(CORRUPT)
+    if mode == "empty":
+        empty = F.from_json(F.lit("{}"), schema)
+        return df.withColumn(out, F.when(F.col("is_json"), value).otherwise(empty)).drop("_text", "_p")
+    return df.withColumn(out, F.when(F.col("is_json"), value)).drop("_text", "_p")
+
+
+def rejected(df: DataFrame, source: str = "value") -> DataFrame:
+    """Rows whose payload is not a JSON object (tombstones excluded), raw bytes kept."""
+    return (df.filter(F.col(source).isNotNull())
+              .filter(~is_json_object(text_of(source))))
 
 
 def key_text(col: str = "key") -> Column:

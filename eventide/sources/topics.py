@@ -111,3 +111,8 @@ def derive_stream(spark: SparkSession, name: str, sql: str, path: str, checkpoin
     w = derived.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
+
+
+def publish(df: DataFrame, path: str, key: str, topic: str, value_cols: Sequence[str] | None = None) -> None:
+    """Append ``df`` to a topic folder as keyed JSON records (nulls kept)."""
+    write_topic(keyed_records(df, key, value_cols or df.columns, topic), path)

@@ -50,3 +50,35 @@ def test_landing_scores_twice_adds_nothing(spark, tmp_path):
     back = spark.read.parquet(path)
     assert back.count() == scores.count()
     assert back.select("event_date").distinct().count() == scores.select("event_date").distinct().count()
+
+
+def test_decode_error_modes(spark):
+    import pytest
+    from helpers import log
+    from eventide.sources.logs import decode, rejected
+    # made up for the test: one good payload, one broken, one tombstone
+    df = log(spark, [("t", 0, 0, 0, None, '{"a":1}'), ("t", 0, 1, 1, None, '{"a":'), ("t", 0, 2, 2, None, None)])
+    assert decode(df, "a INT").count() == 1
+    kept = decode(df, "a INT", on_error="empty").orderBy("offset").collect()
+    assert [r.v.a if r.v else "null" for r in kept] == [1, None, None] and kept[1].v is not None
+    assert [r.v for r in decode(df, "a INT", on_error="null").orderBy("offset").collect()][1] is None
+    assert rejected(df).count() == 1
+    with pytest.raises(Exception):
+        decode(df, "a INT", on_error="fail").collect()
+
+
+def test_branch_and_delivery_sinks(spark, tmp_path):
+    from eventide.plans import telemetry
+    from eventide.sources import topics
+    folder = tables_dir("sf0.001")
+    broker, subs = read_table(spark, folder, "broker_messages"), read_table(spark, folder, "subscriptions")
+    telemetry.write_branches(broker, str(tmp_path / "branches"))
+    per_branch = spark.read.parquet(str(tmp_path / "branches")).groupBy("branch").count()
+    assert sorted(map(tuple, per_branch.collect())) == sorted(
+        map(tuple, telemetry.route_telemetry_branches(broker).collect()))
+    d = telemetry.deliver_to_subscribers(broker, subs)
+    telemetry.write_deliveries(d, str(tmp_path / "deliveries"))
+    assert spark.read.parquet(str(tmp_path / "deliveries")).count() == d.count()
+    alerts = telemetry.cpu_alerts(broker)
+    topics.publish(alerts, str(tmp_path / "topics"), "host", "cpu-alerts")
+    assert spark.read.parquet(str(tmp_path / "topics")).filter("topic = 'cpu-alerts'").count() == alerts.count()
