@@ -1,6 +1,5 @@
 """Hand-worked cases for the jobs' rules, built from small literal rows."""
 
-import datetime as dt
 import json
 
 from pyspark.sql import functions as F
