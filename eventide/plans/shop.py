@@ -621,3 +621,196 @@ def fulfilment_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def article_sales_vs_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_sales_vs_stock(read_table(spark, tables_dir, "articles"), _s(spark, tables_dir),
                                   read_table(spark, tables_dir, "broker_messages"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SHOP_SQL = """
+r AS (SELECT DISTINCT topic, partition, "offset", "timestamp", value FROM shop_log),
+j AS (SELECT topic, partition, "offset", "timestamp", try(decode(value)) AS t FROM r),
+ok AS (SELECT * FROM j WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END),
+ord AS (SELECT partition, "offset", "timestamp", json_extract_string(t, '$.id') AS id,
+               json_extract_string(t, '$.status') AS status, json_extract_string(t, '$.city') AS city,
+               json_extract_string(t, '$.street') AS street, json_extract_string(t, '$.zipCode') AS zip,
+               CASE WHEN json_type(t, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN CAST(json_extract(t, '$.price') AS DOUBLE) END AS price,
+               from_json(json_extract(t, '$.items'),
+                         '[{"article":"VARCHAR","name":"VARCHAR","price":"DOUBLE","count":"INTEGER"}]') AS items
+        FROM ok WHERE topic = 'order'),
+pay AS (SELECT partition, "offset", "timestamp", json_extract_string(t, '$.orderRef') AS orderRef,
+               json_extract_string(t, '$.status') AS status FROM ok WHERE topic = 'payment'),
+shp AS (SELECT partition, "offset", "timestamp", json_extract_string(t, '$.orderRef') AS orderRef,
+               json_extract_string(t, '$.status') AS status,
+               from_json(json_extract(t, '$.items'), '[{"article":"VARCHAR","count":"INTEGER"}]') AS items
+        FROM ok WHERE topic = 'shipping'),
+crt AS (SELECT partition, "offset", "timestamp", json_extract_string(t, '$.type') AS type,
+               json_extract_string(t, '$.id') AS id, json_extract_string(t, '$.article') AS article,
+               TRY_CAST(json_extract(t, '$.count') AS INTEGER) AS cnt,
+               CASE WHEN json_type(t, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN CAST(json_extract(t, '$.price') AS DOUBLE) END AS price
+        FROM ok WHERE topic = 'cart'),
+fpo AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") AS rn
+                       FROM ord WHERE id IS NOT NULL AND status = 'PAYED') WHERE rn = 1),
+fpp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY orderRef ORDER BY "timestamp", partition, "offset")
+                              AS rn FROM pay WHERE orderRef IS NOT NULL AND status = 'PAYED') WHERE rn = 1)
+"""
+
+
+def _cents_sql(x: str) -> str:
+    return f"round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12)), 2)"
+
+
+ORDER_LINE_ITEMS_SQL = "WITH " + _SHOP_SQL + """
+SELECT partition, "offset", CAST(u.pos AS INTEGER) AS position, id AS order_id, status, u.it.article, u.it.name,
+       u.it.price, u.it.count, u.it.count * u.it.price AS line_total
+FROM ord, LATERAL (SELECT unnest(items) AS it, generate_subscripts(items, 1) AS pos) AS u
+"""
+
+ARRAY_FUNCTIONS_SQL = "WITH " + _SHOP_SQL + """
+SELECT partition, "offset", CAST(len(items) AS INTEGER) AS item_count,
+       CASE WHEN items IS NULL THEN NULL ELSE coalesce(list_sum(list_transform(
+            list_filter(items, lambda e: e.count IS NOT NULL AND e.price IS NOT NULL),
+            lambda e: e.count * e.price)), 0.0) END AS items_total,
+       list_transform(items, lambda e: e.article) AS articles,
+       list_max(list_transform(items, lambda e: e.count)) AS max_count,
+       CAST(len(list_distinct(list_filter(list_transform(items, lambda e: e.article), lambda a: a IS NOT NULL)))
+            AS INTEGER) AS distinct_articles
+FROM ord
+"""
+
+ARTICLE_REVENUE_SQL = "WITH " + _SHOP_SQL + """,
+it AS (SELECT unnest(items) AS e FROM fpo)
+SELECT e.article, sum(e.count) AS units, CAST(sum(e.count * """ + _cents_sql("e.price") + """) AS DECIMAL(20,2))
+       AS revenue
+FROM it WHERE e.article IS NOT NULL AND e.count IS NOT NULL AND e.price IS NOT NULL GROUP BY 1
+"""
+
+ITEMS_SOLD_PER_WINDOW_SQL = "WITH " + _SHOP_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end, count(*) AS orders,
+       sum(coalesce(list_sum(list_transform(items, lambda e: coalesce(e.count, 0))), 0)) AS units
+FROM fpo GROUP BY 1, 2
+"""
+
+PAID_PAYMENT_COUNT_SQL = "WITH " + _SHOP_SQL + """
+SELECT count(DISTINCT orderRef) AS paid_orders, count(*) AS paid_messages FROM pay WHERE status = 'PAYED'
+"""
+
+PAID_PAYMENTS_PER_MINUTE_SQL = "WITH " + _SHOP_SQL + """
+SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, "timestamp") + INTERVAL 1 MINUTE AS window_end, count(*) AS paid_orders
+FROM fpp GROUP BY 1, 2
+"""
+
+PAID_ORDER_REVENUE_SQL = "WITH " + _SHOP_SQL + """,
+m AS (SELECT p.orderRef, o.price, row_number() OVER (PARTITION BY p.orderRef
+                                                     ORDER BY o."timestamp", o.partition, o."offset") AS rn
+      FROM fpp p JOIN ord o ON o.id = p.orderRef AND o.status <> 'CREATED'
+       AND o."timestamp" BETWEEN p."timestamp" - INTERVAL 60 SECOND AND p."timestamp" + INTERVAL 60 SECOND)
+SELECT count(*) AS orders, CAST(sum(""" + _cents_sql("price") + """) AS DECIMAL(20,2)) AS revenue
+FROM m WHERE rn = 1
+"""
+
+PAID_ORDER_REVENUE_PER_MESSAGE_SQL = "WITH " + _SHOP_SQL + """
+SELECT count(*) AS pairs, CAST(sum(""" + _cents_sql("o.price") + """) AS DECIMAL(20,2)) AS revenue
+FROM pay p JOIN ord o ON o.id = p.orderRef AND p.status = 'PAYED'
+ AND o."timestamp" BETWEEN p."timestamp" - INTERVAL 60 SECOND AND p."timestamp" + INTERVAL 60 SECOND
+"""
+
+FULFILMENT_LATENCY_SQL = "WITH " + _SHOP_SQL + """,
+pl AS (SELECT id AS order_id, min("timestamp") AS placed_at FROM ord WHERE status = 'PLACED' GROUP BY 1),
+pd AS (SELECT orderRef AS order_id, min("timestamp") AS paid_at FROM pay WHERE status = 'PAYED' GROUP BY 1),
+sh AS (SELECT orderRef AS order_id, min("timestamp") AS shipped_at FROM shp WHERE status = 'SHIPPED' GROUP BY 1)
+SELECT order_id, placed_at, paid_at, shipped_at,
+       CAST(floor((epoch_us(paid_at) - epoch_us(placed_at)) / 1000000) AS BIGINT) AS pay_seconds,
+       CAST(floor((epoch_us(shipped_at) - epoch_us(placed_at)) / 1000000) AS BIGINT) AS ship_seconds
+FROM pl LEFT JOIN pd USING (order_id) LEFT JOIN sh USING (order_id)
+"""
+
+PICKED_ITEM_MESSAGES_SQL = "WITH " + _SHOP_SQL + """
+SELECT partition, "offset", CAST(u.pos AS INTEGER) AS position, 'article/' || u.it.article || '/picked' AS out_topic,
+       coalesce(CAST(u.it.count AS VARCHAR), 'null') AS payload
+FROM shp, LATERAL (SELECT unnest(items) AS it, generate_subscripts(items, 1) AS pos) AS u
+WHERE orderRef IS NOT NULL AND u.it.article IS NOT NULL
+"""
+
+SHIPMENTS_SQL = "WITH " + _SHOP_SQL + """,
+li AS (SELECT id, u.it.article AS article, u.it.count AS cnt, "timestamp", partition, "offset"
+       FROM ord, LATERAL (SELECT unnest(items) AS it) AS u WHERE id IS NOT NULL AND u.it.article IS NOT NULL),
+lc AS (SELECT id, article, arg_max(cnt, ("timestamp", partition, "offset")) AS cnt FROM li GROUP BY 1, 2),
+ct AS (SELECT id, arg_max(city, ("timestamp", partition, "offset")) AS city FROM ord
+       WHERE id IS NOT NULL AND city IS NOT NULL GROUP BY 1),
+sd AS (SELECT DISTINCT orderRef AS id FROM shp WHERE status = 'SHIPPED' AND orderRef IS NOT NULL)
+SELECT lc.id AS order_id, article, cnt AS count, ct.city,
+       CASE WHEN sd.id IS NOT NULL THEN 'SHIPPED' ELSE 'CREATED' END AS status
+FROM lc LEFT JOIN ct USING (id) LEFT JOIN sd ON sd.id = lc.id
+"""
+
+ORDERS_LATEST_SQL = "WITH " + _SHOP_SQL + """,
+l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
+      FROM ord WHERE id IS NOT NULL)
+SELECT id AS order_id, status, price, CAST(len(items) AS INTEGER) AS item_count, city, "timestamp" AS updated_at
+FROM l WHERE rn = 1
+"""
+
+SHOP_DAILY_KPIS_SQL = "WITH " + _SHOP_SQL + """,
+days AS (SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM shop_log),
+ac AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(DISTINCT id) AS active_carts
+       FROM crt WHERE id IS NOT NULL GROUP BY 1),
+fpl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") AS rn
+                       FROM ord WHERE id IS NOT NULL AND status = 'PLACED') WHERE rn = 1),
+pl AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS placed_orders FROM fpl GROUP BY 1),
+pd AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS paid_orders,
+              CAST(sum(""" + _cents_sql("price") + """) AS DECIMAL(20,2)) AS paid_revenue FROM fpo GROUP BY 1)
+SELECT day, coalesce(active_carts, 0) AS active_carts, coalesce(placed_orders, 0) AS placed_orders,
+       coalesce(paid_orders, 0) AS paid_orders, coalesce(paid_revenue, CAST(0 AS DECIMAL(20,2))) AS paid_revenue
+FROM days LEFT JOIN ac USING (day) LEFT JOIN pl USING (day) LEFT JOIN pd USING (day)
+"""
+
+CART_CONTENTS_SQL = "WITH " + _SHOP_SQL + """,
+c AS (SELECT * FROM crt WHERE id IS NOT NULL AND article IS NOT NULL
+        AND type IN ('added-to-cart', 'deleted-from-cart')),
+ld AS (SELECT id, article, max(("timestamp", partition, "offset")) AS last_del FROM c
+       WHERE type = 'deleted-from-cart' GROUP BY 1, 2),
+n AS (SELECT c.id, c.article, count(*) AS cnt FROM c LEFT JOIN ld USING (id, article)
+      WHERE c.type = 'added-to-cart' AND c.article IN (SELECT id FROM articles)
+        AND (ld.last_del IS NULL OR (c."timestamp", c.partition, c."offset") > ld.last_del)
+      GROUP BY 1, 2),
+l AS (SELECT n.id AS cart_id, n.article, n.cnt AS count, a.price,
+             CAST(n.cnt * """ + _cents_sql("a.price") + """ AS DECIMAL(20,2)) AS line_total
+      FROM n JOIN articles a ON a.id = n.article)
+SELECT *, CAST(sum(line_total) OVER (PARTITION BY cart_id) AS DECIMAL(20,2)) AS cart_total FROM l
+"""
+
+ORDERS_FROM_CART_SQL = "WITH " + _SHOP_SQL + """,
+c AS (SELECT * FROM crt WHERE id IS NOT NULL),
+carts AS (SELECT DISTINCT id FROM c),
+last AS (SELECT id, article, arg_max((type, cnt, price), ("timestamp", partition, "offset")) AS l FROM c
+         WHERE article IS NOT NULL AND type IN ('added-to-cart', 'deleted-from-cart') GROUP BY 1, 2),
+lines AS (SELECT id, article, l[2] AS cnt, l[3] AS price FROM last WHERE l[1] = 'added-to-cart'),
+agg AS (SELECT id, count(*) AS lines, sum(cnt) AS units,
+               round(sum(CAST(CAST(cnt * price AS VARCHAR) AS DECIMAL(38,10))), 2) AS total,
+               list_sort(list(article)) AS articles FROM lines GROUP BY 1)
+SELECT carts.id AS cart_id, CAST(coalesce(lines, 0) AS INTEGER) AS lines, coalesce(units, 0) AS units,
+       CAST(coalesce(total, 0) AS DECIMAL(20,2)) AS total, coalesce(articles, []) AS articles
+FROM carts LEFT JOIN agg USING (id)
+"""
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """
+SELECT topic, arg_min(partition, ("timestamp", partition, "offset")) AS partition,
+       arg_min("offset", ("timestamp", partition, "offset")) AS "offset", min("timestamp") AS "timestamp", key, value
+FROM shop_log GROUP BY topic, key, value
+"""
+
+SHOP_FEED_DECODE_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", value FROM shop_log),
+j AS (SELECT *, try(decode(value)) AS t FROM r),
+d AS (SELECT *, coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END, false) AS decoded FROM j)
+SELECT topic, partition, "offset", decoded,
+       CASE WHEN NOT decoded THEN NULL
+            WHEN topic = 'cart' THEN CASE WHEN json_extract_string(t, '$.type') IN
+                 ('added-to-cart', 'deleted-from-cart', 'created-cart') THEN json_extract_string(t, '$.type')
+                 ELSE 'unknown' END
+            ELSE topic END AS kind
+FROM d
+"""
