@@ -365,6 +365,11 @@ def string_functions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return string_functions(read_table(spark, tables_dir, "player_log"))
 
 
+def current_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current player table computed in one batch (the streaming upsert keeps the same table)."""
+    return current_players(read_table(spark, tables_dir, "player_log"))
+
+
 def avro_player_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the player snapshot as Avro under the shared folder and read it back."""
     path = new_work_dir(spark, "players-avro")
@@ -470,3 +475,32 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY tp, toff ORDER BY score DES
 SELECT tp AS partition, toff AS "offset", game_id, CAST(place AS INTEGER) AS place, score, player_id
 FROM ranked WHERE place <= 3
 """
+
+_CURRENT_PLAYERS_SQL = "WITH " + _SCORES_SQL + """,
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY ts DESC, partition DESC,
+                                                    "offset" DESC) AS rn
+                       FROM pv WHERE pid IS NOT NULL) WHERE rn = 1 AND present)
+"""
+
+CURRENT_PLAYERS_SQL = _CURRENT_PLAYERS_SQL + "SELECT pid AS player_id, name, ts AS updated_at FROM cur"
+
+AVRO_PLAYER_ROUNDTRIP_SQL = _CURRENT_PLAYERS_SQL + "SELECT pid AS id, name FROM cur"
+
+LAND_SCORES_PARTITIONED_SQL = "WITH " + _SCORES_SQL + """
+SELECT partition, "offset", "timestamp" AS event_time, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+       game_id, player_id, score
+FROM sc
+"""
+
+STRING_FUNCTIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", try(decode(value)) AS t FROM player_log),
+n AS (SELECT partition, "offset", json_extract_string(t, '$.name') AS name FROM p
+      WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END),
+m AS (SELECT *, regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS tr,
+             regexp_full_match(name, '[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*') AS blank
+      FROM n WHERE name IS NOT NULL)
+SELECT partition, "offset", CASE WHEN blank THEN 'Hello unknown!' ELSE 'Hello ' || tr || '!' END AS greeting,
+       CASE WHEN blank THEN NULL ELSE substring(tr, 1, 1) END AS initial, CAST(length(tr) AS INTEGER) AS name_length,
+       regexp_matches(tr, '[0-9]') AS has_digit
+FROM m
+"""
