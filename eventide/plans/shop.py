@@ -814,3 +814,46 @@ SELECT topic, partition, "offset", decoded,
             ELSE topic END AS kind
 FROM d
 """
+
+INCOME_PER_ORDER_WINDOW_SQL = "WITH " + _SHOP_SQL + """,
+pp AS (SELECT *, time_bucket(INTERVAL 60 SECOND, "timestamp") AS ws,
+              max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st
+       FROM pay WHERE status = 'PAYED' AND orderRef IS NOT NULL),
+k AS (SELECT * FROM pp WHERE st IS NULL OR st < ws + INTERVAL 65 SECOND),
+m AS (SELECT k.orderRef, k.ws, k."timestamp", k.partition, k."offset", o.price,
+             row_number() OVER (PARTITION BY k.partition, k."offset"
+                                ORDER BY o."timestamp" DESC, o.partition DESC, o."offset" DESC) AS rn
+      FROM k JOIN ord o ON o.id = k.orderRef AND o."timestamp" <= k."timestamp")
+SELECT orderRef AS order_id, ws AS window_start, ws + INTERVAL 60 SECOND AS window_end, count(*) AS payments,
+       CAST(sum(""" + _cents_sql("price") + """) AS DECIMAL(20,2)) AS total_price,
+       arg_max(price, ("timestamp", partition, "offset")) AS last_price
+FROM m WHERE rn = 1 GROUP BY 1, 2, 3
+"""
+
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+ITEMS_SOLD_PER_ADDRESS_SQL = "WITH " + _SHOP_SQL + f""",
+n AS (SELECT nfc_normalize(lower(regexp_replace(nfc_normalize(street), '^{_WS}+|{_WS}+$', '', 'g'))) AS street,
+             regexp_replace(nfc_normalize(lower(nfc_normalize(zip))), '{_WS}', '', 'g') AS zip_code,
+             nfc_normalize(lower(regexp_replace(nfc_normalize(city), '^{_WS}+|{_WS}+$', '', 'g'))) AS city,
+             coalesce(list_sum(list_transform(items, lambda e: coalesce(e.count, 0))), 0) AS units
+      FROM fpo)
+SELECT street, zip_code, city, count(*) AS orders, sum(units) AS units FROM n GROUP BY 1, 2, 3
+"""
+
+ABANDONED_ORDERS_PER_ARTICLE_SQL = "WITH " + _SHOP_SQL + """,
+fa AS (SELECT id, min("timestamp") + INTERVAL 1 HOUR AS deadline FROM ord WHERE id IS NOT NULL GROUP BY 1),
+dec AS (SELECT * FROM fa WHERE deadline <= (SELECT max("timestamp") FROM shop_log)),
+ab AS (SELECT * FROM dec WHERE NOT EXISTS (SELECT 1 FROM pay WHERE pay.orderRef = dec.id AND pay.status = 'PAYED'
+                                            AND pay."timestamp" <= dec.deadline)),
+lst AS (SELECT o.id, arg_max(o.items, (o."timestamp", o.partition, o."offset")) AS items
+        FROM ord o JOIN ab ON ab.id = o.id AND o."timestamp" <= ab.deadline GROUP BY 1),
+arts AS (SELECT id, unnest(items).article AS article FROM lst)
+SELECT article, count(DISTINCT id) AS abandoned_orders FROM arts WHERE article IS NOT NULL GROUP BY 1
+"""
+
+HEAVY_HITTER_ARTICLES_APPROX_SQL = "WITH " + _SHOP_SQL + """
+SELECT article, CAST(count(*) AS DOUBLE) AS adds_estimate FROM crt
+WHERE type = 'added-to-cart' AND article IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""
