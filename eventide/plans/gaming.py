@@ -504,3 +504,9 @@ SELECT partition, "offset", CASE WHEN blank THEN 'Hello unknown!' ELSE 'Hello '
        regexp_matches(tr, '[0-9]') AS has_digit
 FROM m
 """
+
+DISTINCT_PLAYERS_PER_GAME_APPROX_SQL = "WITH " + _SCORES_SQL + """
+SELECT game_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       CAST(count(DISTINCT player_id) AS DOUBLE) AS players_estimate
+FROM acc GROUP BY 1, 2
+"""

@@ -98,3 +98,19 @@ SELECT file, CAST(run AS INTEGER) AS run, min(month) AS month, min(line_no) AS f
        count(*) AS rows, avg(price) AS avg_price
 FROM g GROUP BY file, run
 """
+
+PRICE_SKIP_REPORT_SQL = "WITH " + _PRICE_SQL + """
+SELECT l.file, count(*) FILTER (WHERE r.line_no IS NULL OR r.price_date IS NULL) AS skipped
+FROM l LEFT JOIN r USING (file, line_no) GROUP BY 1
+"""
+
+PRICE_LINE_FIELDS_SQL = """
+WITH s AS (SELECT file, line_no, string_split(line, ',') AS parts FROM price_lines),
+k AS (SELECT *, coalesce(list_max(list_transform(generate_series(1, len(parts)),
+                   lambda i: CASE WHEN parts[i] <> '' THEN i ELSE 0 END)), 0) AS keep FROM s),
+t AS (SELECT file, line_no, CASE WHEN len(parts) = 1 AND parts[1] = '' THEN [''] ELSE parts[1:keep] END AS toks
+      FROM k)
+SELECT file, line_no, CAST(u.pos AS INTEGER) AS position,
+       regexp_replace(u.tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS token
+FROM t, LATERAL (SELECT unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos) AS u
+"""

@@ -857,3 +857,10 @@ HEAVY_HITTER_ARTICLES_APPROX_SQL = "WITH " + _SHOP_SQL + """
 SELECT article, CAST(count(*) AS DOUBLE) AS adds_estimate FROM crt
 WHERE type = 'added-to-cart' AND article IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
 """
+
+TAP_TOPIC_METRICS_SQL = """
+SELECT topic, count(*) AS rows, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT)
+       AS value_bytes
+FROM shop_log GROUP BY 1
+"""

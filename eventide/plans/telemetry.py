@@ -410,3 +410,8 @@ d AS (SELECT DISTINCT s.subscriber, mm.topic, mm.payload, mm.qos, mm.retained, m
                                 lambda i: s.f2[i] = '+' OR s.f2[i] = mm.tl[i])), true))
 SELECT subscriber, topic, payload, received_at FROM d
 """
+
+STOCK_CHANGE_RECORDS_SQL = "WITH " + _STOCK_SQL + """
+SELECT article AS record_key, '{"value":' || CAST(stock AS VARCHAR) || '}' AS record_value, received_at
+FROM st WHERE stock IS NOT NULL
+"""
