@@ -632,6 +632,7 @@ ok AS (SELECT * FROM j WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT
 ord AS (SELECT partition, "offset", "timestamp", json_extract_string(t, '$.id') AS id,
                json_extract_string(t, '$.status') AS status, json_extract_string(t, '$.city') AS city,
                json_extract_string(t, '$.street') AS street, json_extract_string(t, '$.zipCode') AS zip,
+               json_extract_string(t, '$.firstName') AS fn, json_extract_string(t, '$.lastName') AS ln,
                CASE WHEN json_type(t, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                     THEN CAST(json_extract(t, '$.price') AS DOUBLE) END AS price,
                from_json(json_extract(t, '$.items'),
@@ -864,3 +865,40 @@ SELECT topic, count(*) AS rows, count(*) FILTER (WHERE key IS NULL) AS null_keys
        AS value_bytes
 FROM shop_log GROUP BY 1
 """
+
+ORDER_STATUS_SQL = "WITH " + _SHOP_SQL + """,
+o AS (SELECT *, ("timestamp", partition, "offset") AS ord FROM ord WHERE id IS NOT NULL),
+f AS (SELECT id, min("timestamp") AS first_at FROM o GROUP BY 1),
+t1 AS (SELECT id, min(ord) AS t1 FROM o WHERE status = 'PLACED' GROUP BY 1),
+t2 AS (SELECT o.id, min(ord) AS t2 FROM o JOIN t1 USING (id) WHERE status = 'PAYED' AND ord > t1 GROUP BY 1),
+t3 AS (SELECT o.id, min(ord) AS t3 FROM o JOIN t2 USING (id) WHERE status = 'SHIPPED' AND ord > t2 GROUP BY 1),
+ad AS (SELECT o.id, arg_max((fn, ln, street, zip, city, ord), ord) AS a FROM o LEFT JOIN t1 USING (id)
+       WHERE (street IS NOT NULL OR zip IS NOT NULL OR city IS NOT NULL) AND (t1 IS NULL OR ord <= t1)
+       GROUP BY 1)
+SELECT f.id AS order_id,
+       CASE WHEN t3 IS NOT NULL THEN 'SHIPPED' WHEN t2 IS NOT NULL THEN 'PAYED' WHEN t1 IS NOT NULL THEN 'PLACED'
+            ELSE 'CREATED' END AS status,
+       a[1] AS first_name, a[2] AS last_name, a[3] AS street, a[4] AS zip_code, a[5] AS city,
+       coalesce(greatest(t1, t2, t3, a[6])[1], first_at) AS updated_at
+FROM f LEFT JOIN t1 USING (id) LEFT JOIN t2 USING (id) LEFT JOIN t3 USING (id) LEFT JOIN ad USING (id)
+"""
+
+PAYMENT_LEDGER_SQL = "WITH " + _SHOP_SQL + """,
+ev AS (SELECT id AS order_id, ("timestamp", partition, "offset", 0) AS ord, "timestamp", false AS is_pay,
+              status, price FROM ord WHERE status <> 'CREATED' AND id IS NOT NULL
+       UNION ALL
+       SELECT orderRef, ("timestamp", partition, "offset", 1), "timestamp", true, status, NULL FROM pay
+       WHERE orderRef IS NOT NULL),
+tp AS (SELECT order_id, min(ord) AS tpay FROM ev WHERE is_pay AND status = 'PAYED' GROUP BY 1),
+b AS (SELECT ev.*, lag(price) OVER (PARTITION BY order_id ORDER BY ord) AS prev_price,
+             row_number() OVER (PARTITION BY order_id ORDER BY ord) AS rn
+      FROM ev LEFT JOIN tp USING (order_id) WHERE NOT is_pay AND (tpay IS NULL OR ord < tpay)),
+per AS (SELECT order_id, arg_max(price, ord) AS price,
+               sum(CASE WHEN rn = 1 OR prev_price IS DISTINCT FROM price THEN 1 ELSE 0 END) AS n FROM b GROUP BY 1),
+ids AS (SELECT DISTINCT order_id FROM ev)
+SELECT ids.order_id, CASE WHEN tpay IS NOT NULL THEN 'PAYED' WHEN per.order_id IS NOT NULL THEN 'PAYABLE'
+                          ELSE 'CREATED' END AS status,
+       per.price, tpay[1] AS paid_at, CAST(coalesce(n, 0) + CASE WHEN tpay IS NOT NULL THEN 1 ELSE 0 END AS INTEGER)
+       AS changes
+FROM ids LEFT JOIN tp USING (order_id) LEFT JOIN per USING (order_id)
+"""
