@@ -77,10 +77,13 @@ class UpsertTable:
                                                         F.lit(self.buckets)))
             merged = self._latest(latest.unionByName(old).drop("bucket")).withColumn(
                 "bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
-        (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.path}/data/v={batch_id}"))
-        manifest = spark.createDataFrame([(b,) for b in sorted(touched)], "bucket INT")
-        manifest.write.mode("overwrite").parquet(f"{self.path}/_manifest/batch_id={batch_id}")
+        # Dynamic overwrite replaces exactly the touched buckets of this version,
+        # so running a batch again rewrites the same files and nothing else.
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(f"{self.path}/data/v={batch_id}"))
+        manifest = merged.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
+        (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+         .parquet(f"{self.path}/_manifest/batch_id={batch_id}"))
 
     def foreach_batch(self, prepare=None):
         """A ``foreachBatch`` function; ``prepare`` turns raw rows into change rows."""

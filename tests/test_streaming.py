@@ -20,7 +20,10 @@ def _split(df, path, parts):
 def test_player_upsert_survives_restart_and_replay(spark, tmp_path):
     log = read_table(spark, tables_dir("sf0.01"), "player_log")
     src = str(tmp_path / "src")
-    _split(log, src, 6)
+    # land the log as six files in offset order; the first file is the first micro-batch
+    slices = [log.filter(F.pmod(F.col("offset"), F.lit(6)) == i) for i in range(6)]
+    for part in slices:
+        part.coalesce(1).write.mode("append").parquet(src)
     table_path, ck = str(tmp_path / "table"), str(tmp_path / "ck")
     spec = jobs.PLAYER_TABLE
     # first run stops after two batches
@@ -33,8 +36,8 @@ def test_player_upsert_survives_restart_and_replay(spark, tmp_path):
     q.stop()
     # restart from the checkpoint and finish
     jobs.run_upsert(spark, src, table_path, ck, spec, jobs.player_changes, files_per_trigger=1)
-    # replay an early batch as if its commit had been lost
-    t.merge_batch(jobs.player_changes(spark.read.parquet(src).limit(50)), 0)
+    # run the first batch again, as after a lost commit
+    t.merge_batch(jobs.player_changes(slices[0]), 0)
     got = t.read(spark).select("player_id", "name", F.col("timestamp").alias("updated_at")).collect()
     want = gaming.current_players(log).collect()
     assert len(os.listdir(table_path + "/data")) >= 2
