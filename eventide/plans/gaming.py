@@ -510,3 +510,22 @@ SELECT game_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
        CAST(count(DISTINCT player_id) AS DOUBLE) AS players_estimate
 FROM acc GROUP BY 1, 2
 """
+
+JSON_FUNCTIONS_SQL = """
+WITH s AS (SELECT DISTINCT ON (topic, partition, "offset") partition, "offset", try(decode(value)) AS t FROM score_log),
+j AS (SELECT *, coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END, false) AS is_json FROM s),
+v AS (SELECT *,
+        CASE WHEN is_json AND json_type(t, '$.playerId') IN ('BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(t, '$.playerId') AS BIGINT) END AS player_id,
+        CASE WHEN is_json AND json_type(t, '$.productId') IN ('BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(t, '$.productId') AS BIGINT) END AS product_id,
+        CASE WHEN is_json AND json_type(t, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN CAST(json_extract(t, '$.score') AS DOUBLE) END AS score
+      FROM j)
+SELECT partition, "offset", is_json, CASE WHEN is_json THEN json_exists(t, '$.productId') ELSE false END AS has_product,
+       player_id, score,
+       CASE WHEN is_json THEN '{"playerId":' || coalesce(CAST(player_id AS VARCHAR), 'null') || ',"productId":'
+            || coalesce(CAST(product_id AS VARCHAR), 'null') || ',"score":' || coalesce(CAST(score AS VARCHAR), 'null')
+            || '}' END AS encoded
+FROM v
+"""

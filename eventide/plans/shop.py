@@ -902,3 +902,28 @@ SELECT ids.order_id, CASE WHEN tpay IS NOT NULL THEN 'PAYED' WHEN per.order_id I
        AS changes
 FROM ids LEFT JOIN tp USING (order_id) LEFT JOIN per USING (order_id)
 """
+
+ARTICLE_SALES_VS_STOCK_SQL = "WITH " + _SHOP_SQL + """,
+it AS (SELECT unnest(items) AS e FROM fpo),
+sold AS (SELECT e.article, sum(e.count) AS units FROM it
+         WHERE e.article IS NOT NULL AND e.count IS NOT NULL AND e.price IS NOT NULL GROUP BY 1),
+m AS (SELECT DISTINCT topic, payload, qos, retained, received_at FROM broker_messages),
+pk AS (SELECT regexp_extract(topic, '^article/([^/]+)/picked$', 1) AS article,
+              regexp_replace(try(decode(payload)), '^[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS tx
+       FROM m WHERE regexp_full_match(topic, 'article/[^/]+/picked')),
+pu AS (SELECT article, sum(TRY_CAST(tx AS BIGINT)) AS picked_units FROM pk
+       WHERE regexp_full_match(tx, '[+-]?[0-9]+') GROUP BY 1),
+mt AS (SELECT *, regexp_replace(try(decode(payload)), '^' || '[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS pt FROM m),
+st AS (SELECT regexp_extract(topic, '^article/([^/]+)/stock$', 1) AS article, received_at,
+              coalesce(CASE WHEN regexp_full_match(pt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                            THEN TRY_CAST(pt AS DOUBLE) END,
+                       CASE WHEN CASE WHEN json_valid(pt) THEN json_type(pt) = 'OBJECT' ELSE false END
+                             AND json_type(pt, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                            THEN CAST(json_extract(pt, '$.value') AS DOUBLE) END) AS stock
+       FROM mt WHERE regexp_full_match(topic, 'article/[^/]+/stock')),
+cs AS (SELECT article, arg_max(stock, (received_at, stock)) AS stock FROM st WHERE stock IS NOT NULL GROUP BY 1)
+SELECT a.id AS article, a.name, coalesce(sold.units, 0) AS units_sold, coalesce(pu.picked_units, 0) AS picked_units,
+       cs.stock
+FROM articles a LEFT JOIN sold ON sold.article = a.id LEFT JOIN pu ON pu.article = a.id
+LEFT JOIN cs ON cs.article = a.id
+"""

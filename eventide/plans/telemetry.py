@@ -304,7 +304,7 @@ def sensor_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _MSG_SQL = """
 m AS (SELECT DISTINCT topic, payload, qos, retained, received_at FROM broker_messages),
-mt AS (SELECT *, trim(try(decode(payload)), ' \t\n\r\f' || chr(11)) AS pt FROM m),
+mt AS (SELECT *, regexp_replace(try(decode(payload)), '^' || '[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS pt FROM m),
 mn AS (SELECT *, CASE WHEN regexp_full_match(pt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                       THEN TRY_CAST(pt AS DOUBLE) END AS x FROM mt)
 """
