@@ -34,6 +34,23 @@ def time_block(col: str, unit: str = "hour") -> Column:
     return F.date_trunc(unit, F.col(col))
 
 
+def with_range_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int,
+                      out: str = "_block") -> DataFrame:
+    """Add ``out``: the index of a contiguous, roughly equal-sized block of (keys, order).
+
+    Spark range-partitions the rows by (keys, order) from a sample, so each
+    block holds about 1/``blocks`` of all rows whatever the key distribution;
+    a key holding a third of all rows spans about a third of the blocks. The
+    block index never decreases along ``order`` within a key, so it can be the
+    ``bucket`` of every scan here, and no scan task then holds more than one
+    block. The result is checkpointed in the shared folder, so every branch of
+    a scan sees the same blocks.
+    """
+    from eventide.session import materialize
+    ranged = df.repartitionByRange(blocks, *[F.col(k) for k in keys], *[F.col(o) for o in order])
+    return materialize(ranged.withColumn(out, F.spark_partition_id()))
+
+
 def _cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 

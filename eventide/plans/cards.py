@@ -32,9 +32,17 @@ def _hour(col: str = "timestamp"):
 
 
 def fraud_alerts(cards: DataFrame, small: float = 1.00, large: float = 500.00,
-                 within_ms: int = 60_000) -> DataFrame:
-    """Transactions above ``large`` directly after one below ``small`` less than ``within_ms`` earlier."""
-    hits = followed_by(transactions(cards), ["accountId"], ORDER, _hour(), "timestamp",
+                 within_ms: int = 60_000, blocks: int | None = None) -> DataFrame:
+    """Transactions above ``large`` directly after one below ``small`` less than ``within_ms`` earlier.
+
+    By default the scan is bucketed by hour; with ``blocks`` the transactions
+    are first cut into that many equal-sized ranges, for accounts that are
+    hot even within an hour.
+    """
+    t, bucket = transactions(cards), _hour()
+    if blocks:
+        t, bucket = scans.with_range_blocks(t, ["accountId"], ORDER, blocks), F.col("_block")
+    hits = followed_by(t, ["accountId"], ORDER, bucket, "timestamp",
                        first=F.col("amount") < small, then=F.col("amount") > large, within=within_ms,
                        cols=["amount"])
     return hits.select("accountId", F.col("prev.timestamp").alias("small_timestamp"),

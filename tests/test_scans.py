@@ -63,3 +63,18 @@ def test_global_sequence_over_buckets(spark):
     got = [row.o for row in r.orderBy("pos").collect()]
     assert got == sorted(pdf["o"].tolist())
     assert [row.pos for row in r.orderBy("pos").collect()] == list(range(1, len(pdf) + 1))
+
+
+def test_scans_over_range_blocks(spark):
+    df, pdf = _data(spark, seed=11, n=600)
+    want = _expected(pdf)
+    from eventide.session import materialize
+    blocked = materialize(scans.with_range_blocks(df, ["k"], ["o"], 7))
+    assert blocked.select("_block").distinct().count() > 3
+    b = F.col("_block")
+    r = scans.sequence_number(blocked, ["k"], ["o"], b)
+    r = scans.prior_max(r, ["k"], ["o"], b, "v", "pmax")
+    r = scans.previous_row(r, ["k"], ["o"], b, [], out="prev")
+    for row in r.collect():
+        e = want[row.o]
+        assert (row.seq_no, row.pmax, row.prev.o if row.prev else None) == (e["seq"], e["pmax"], e["prev"])

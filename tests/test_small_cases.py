@@ -51,6 +51,8 @@ def test_fraud_pattern(spark):
     assert got == [(1, 0, 10_000), (6, 50_000, 61_000)]
     got2 = sorted((r.accountId, r.small_timestamp, r.timestamp) for r in cards.custom_keyed_process(tx).collect())
     assert got2 == got
+    got3 = sorted((r.accountId, r.small_timestamp, r.timestamp) for r in cards.fraud_alerts(tx, blocks=4).collect())
+    assert got3 == got
 
 
 def test_stock_ledger_caps_restocks(spark):
