@@ -107,20 +107,11 @@ def leaderboard_top3(score_log: DataFrame, player_log: DataFrame, games: DataFra
     return top_k_distinct(enriched_scores(score_log, player_log, games), k)
 
 
-class _Score:
-    __slots__ = ("score", "player_id")
-
-    def __init__(self, score, player_id):
-        self.score, self.player_id = score, player_id
-
-
-def _advance_board(board: list, row) -> list:
-    """Board after one score: distinct scores, first arrival keeps a tie."""
-    score = row.score
+def _advance_board(board: list, score: float, player_id: int, k: int) -> list:
+    """Board after one score: the k highest distinct scores, a tie staying with its first holder."""
     if any(s == score for s, _ in board):
         return board
-    board = sorted([*board, (score, row.player_id)], key=lambda e: -e[0])
-    return board
+    return sorted([*board, (score, player_id)], key=lambda e: -e[0])[:k]
 
 
 def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: DataFrame,
@@ -154,7 +145,7 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
             out_s.append([sc for sc, _ in board])
             out_p.append([pl for _, pl in board])
             while i < len(rows) and rows[i][0] == b:
-                board = _advance_board(board, _Score(-rows[i][1], rows[i][2]))[:k]
+                board = _advance_board(board, -rows[i][1], rows[i][2], k)
                 i += 1
         return pd.DataFrame({"game_id": pdf["game_id"].iloc[0], "bucket": out_b,
                              "start_scores": out_s, "start_players": out_p})
@@ -174,7 +165,7 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
                     ss = [] if r.start_scores is None else list(r.start_scores)
                     pp = [] if r.start_players is None else list(r.start_players)
                     board = list(zip(ss, pp))
-                board = _advance_board(board, r)[:k]
+                board = _advance_board(board, r.score, r.player_id, k)
                 for place, (sc, pl) in enumerate(board, start=1):
                     out.append((r.partition, r.offset, r.game_id, place, sc, pl))
             yield pd.DataFrame(out, columns=["partition", "offset", "game_id", "place", "score", "player_id"])
