@@ -362,3 +362,48 @@ def cart_lines_stream(log_stream: DataFrame, articles: DataFrame) -> DataFrame:
     c = c.select(F.col("id").alias("cart_id"), "article", "type", *RECORD_ORDER)
     return c.groupBy("cart_id").applyInPandasWithState(cart_state_fn(), CART_OUT, CART_STATE, "update",
                                                        GroupStateTimeout.NoTimeout)
+
+
+ORDER_STATE = ("status STRING, first_name STRING, last_name STRING, street STRING, zip_code STRING, city STRING, "
+               "changed_at TIMESTAMP, first_at TIMESTAMP")
+ORDER_OUT = ("order_id STRING, status STRING, first_name STRING, last_name STRING, street STRING, zip_code STRING, "
+             "city STRING, updated_at TIMESTAMP")
+_NEXT_STEP = {"CREATED": "PLACED", "PLACED": "PAYED", "PAYED": "SHIPPED"}
+
+
+def order_state_fn():
+    """State function: per order, the status under CREATED, PLACED, PAYED, SHIPPED and the address.
+
+    Records of a micro-batch are applied in record order; a step out of turn
+    changes nothing, and the address follows records while the order is still
+    CREATED. The state is one small row per order.
+    """
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (oid,) = key
+        st = list(state.get) if state.exists else ["CREATED", None, None, None, None, None, None, None]
+        rows = pd.concat(list(pdfs)).sort_values(["timestamp", "partition", "offset"])
+        for r in rows.itertuples(index=False):
+            if st[7] is None:
+                st[7] = r.timestamp
+            changed = False
+            if st[0] == "CREATED" and (r.street is not None or r.zipCode is not None or r.city is not None):
+                st[1:6] = [r.firstName, r.lastName, r.street, r.zipCode, r.city]
+                changed = True
+            if r.status == _NEXT_STEP.get(st[0]):
+                st[0] = r.status
+                changed = True
+            if changed:
+                st[6] = r.timestamp
+        state.update(tuple(st))
+        yield pd.DataFrame([(oid, *st[:6], st[6] if st[6] is not None else st[7])],
+                           columns=[c.split()[0] for c in ORDER_OUT.split(", ")])
+
+    return fn
+
+
+def order_status_stream(log_stream: DataFrame) -> DataFrame:
+    """Current status and address per order, kept in per-order state (update mode)."""
+    o = shop.orders(log_stream).select("id", *RECORD_ORDER, "status", "firstName", "lastName", "street", "zipCode",
+                                       "city")
+    return o.groupBy("id").applyInPandasWithState(order_state_fn(), ORDER_OUT, ORDER_STATE, "update",
+                                                  GroupStateTimeout.NoTimeout)

@@ -244,3 +244,22 @@ def test_apps_start_and_finish(spark, tmp_path):
         q.awaitTermination()
         assert q.exception() is None
     assert spark.read.parquet(str(tmp_path / "out" / "paid_orders")).count() >= 0
+
+
+def test_order_status_stream_matches_batch(spark, tmp_path):
+    log = read_table(spark, tables_dir("sf0.01"), "shop_log")
+    src, out = str(tmp_path / "shop"), str(tmp_path / "status")
+    _land_in_time_order(log.dropDuplicates(["topic", "partition", "offset"]), src)
+
+    def land(batch, batch_id):
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(out)
+
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
+    q = (jobs.order_status_stream(s).writeStream.foreachBatch(land).outputMode("update")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.read.parquet(out)
+    latest = rows.groupBy("order_id").agg(F.max("batch").alias("batch"))
+    final = rows.join(latest, ["order_id", "batch"]).drop("batch")
+    want = shop.order_status(log)
+    assert diff(final.select(*want.columns).collect(), [tuple(r) for r in want.collect()]) == []
