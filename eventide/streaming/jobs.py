@@ -407,3 +407,53 @@ def order_status_stream(log_stream: DataFrame) -> DataFrame:
                                        "city")
     return o.groupBy("id").applyInPandasWithState(order_state_fn(), ORDER_OUT, ORDER_STATE, "update",
                                                   GroupStateTimeout.NoTimeout)
+
+
+LEDGER_STATE = "status STRING, price DOUBLE, paid_at TIMESTAMP, changes INT"
+LEDGER_OUT = ("order_id STRING, status_before STRING, status STRING, price DOUBLE, paid_at TIMESTAMP, changes INT, "
+              "changed_at TIMESTAMP")
+
+
+def ledger_state_fn():
+    """State function: one payment per order; order messages set price and PAYABLE, a paid payment is final.
+
+    Emits one row per state change, carrying the status before it, as the
+    payment service publishes them.
+    """
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (oid,) = key
+        st = list(state.get) if state.exists else ["CREATED", None, None, 0]
+        rows = pd.concat(list(pdfs)).sort_values(["timestamp", "partition", "offset", "is_pay"])
+        out = []
+        for r in rows.itertuples(index=False):
+            if st[0] == "PAYED":
+                break
+            before = st[0]
+            if r.is_pay and r.status == "PAYED":
+                st = ["PAYED", st[1], r.timestamp, st[3] + 1]
+            elif not r.is_pay and not (st[0] == "PAYABLE" and _same(st[1], r.price)):
+                st = ["PAYABLE", None if pd.isna(r.price) else float(r.price), st[2], st[3] + 1]
+            else:
+                continue
+            out.append((oid, before, *st, r.timestamp))
+        state.update(tuple(st))
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in LEDGER_OUT.split(", ")])
+
+    return fn
+
+
+def _same(a, b) -> bool:
+    na, nb = a is None or pd.isna(a), b is None or pd.isna(b)
+    return (na and nb) or (not na and not nb and float(a) == float(b))
+
+
+def payment_ledger_stream(log_stream: DataFrame) -> DataFrame:
+    """State changes of every order's payment, with the status before each change (append mode)."""
+    o = (shop.orders(log_stream).filter(F.col("status") != "CREATED")
+         .select(F.col("id").alias("order_id"), *RECORD_ORDER, F.lit(False).alias("is_pay"), "status", "price"))
+    p = (shop.payments(log_stream).filter(F.col("orderRef").isNotNull())
+         .select(F.col("orderRef").alias("order_id"), *RECORD_ORDER, F.lit(True).alias("is_pay"), "status",
+                 F.lit(None).cast("double").alias("price")))
+    return o.unionByName(p).groupBy("order_id").applyInPandasWithState(
+        ledger_state_fn(), LEDGER_OUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -263,3 +263,20 @@ def test_order_status_stream_matches_batch(spark, tmp_path):
     final = rows.join(latest, ["order_id", "batch"]).drop("batch")
     want = shop.order_status(log)
     assert diff(final.select(*want.columns).collect(), [tuple(r) for r in want.collect()]) == []
+
+
+def test_payment_ledger_stream_matches_batch(spark, tmp_path):
+    log = read_table(spark, tables_dir("sf0.01"), "shop_log")
+    src = str(tmp_path / "shop")
+    _land_in_time_order(log.dropDuplicates(["topic", "partition", "offset"]), src)
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
+    q = (jobs.payment_ledger_stream(s).writeStream.format("memory").queryName("ledger_out").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    changes = spark.sql("SELECT * FROM ledger_out")
+    final = (changes.groupBy("order_id").agg(F.max(F.struct("changes", "status", "price", "paid_at")).alias("l"))
+             .select("order_id", "l.status", "l.price", "l.paid_at", "l.changes"))
+    want = shop.payment_ledger(log).filter("changes > 0")
+    assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
+    firsts = changes.filter("changes = 1").select("status_before").distinct().collect()
+    assert [r[0] for r in firsts] == ["CREATED"]
