@@ -681,7 +681,7 @@ FROM ord
 
 ARTICLE_REVENUE_SQL = "WITH " + _SHOP_SQL + """,
 it AS (SELECT unnest(items) AS e FROM fpo)
-SELECT e.article, sum(e.count) AS units, CAST(sum(e.count * """ + _cents_sql("e.price") + """) AS DECIMAL(20,2))
+SELECT e.article, CAST(sum(e.count) AS BIGINT) AS units, CAST(sum(e.count * """ + _cents_sql("e.price") + """) AS DECIMAL(20,2))
        AS revenue
 FROM it WHERE e.article IS NOT NULL AND e.count IS NOT NULL AND e.price IS NOT NULL GROUP BY 1
 """
@@ -689,7 +689,7 @@ FROM it WHERE e.article IS NOT NULL AND e.count IS NOT NULL AND e.price IS NOT N
 ITEMS_SOLD_PER_WINDOW_SQL = "WITH " + _SHOP_SQL + """
 SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
        time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end, count(*) AS orders,
-       sum(coalesce(list_sum(list_transform(items, lambda e: coalesce(e.count, 0))), 0)) AS units
+       CAST(sum(coalesce(list_sum(list_transform(items, lambda e: coalesce(e.count, 0))), 0)) AS BIGINT) AS units
 FROM fpo GROUP BY 1, 2
 """
 
@@ -789,7 +789,7 @@ carts AS (SELECT DISTINCT id FROM c),
 last AS (SELECT id, article, arg_max((type, cnt, price), ("timestamp", partition, "offset")) AS l FROM c
          WHERE article IS NOT NULL AND type IN ('added-to-cart', 'deleted-from-cart') GROUP BY 1, 2),
 lines AS (SELECT id, article, l[2] AS cnt, l[3] AS price FROM last WHERE l[1] = 'added-to-cart'),
-agg AS (SELECT id, count(*) AS lines, sum(cnt) AS units,
+agg AS (SELECT id, count(*) AS lines, CAST(sum(cnt) AS BIGINT) AS units,
                round(sum(CAST(CAST(cnt * price AS VARCHAR) AS DECIMAL(38,10))), 2) AS total,
                list_sort(list(article)) AS articles FROM lines GROUP BY 1)
 SELECT carts.id AS cart_id, CAST(coalesce(lines, 0) AS INTEGER) AS lines, coalesce(units, 0) AS units,
@@ -840,7 +840,7 @@ n AS (SELECT nfc_normalize(lower(regexp_replace(nfc_normalize(street), '^{_WS}+|
              nfc_normalize(lower(regexp_replace(nfc_normalize(city), '^{_WS}+|{_WS}+$', '', 'g'))) AS city,
              coalesce(list_sum(list_transform(items, lambda e: coalesce(e.count, 0))), 0) AS units
       FROM fpo)
-SELECT street, zip_code, city, count(*) AS orders, sum(units) AS units FROM n GROUP BY 1, 2, 3
+SELECT street, zip_code, city, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units FROM n GROUP BY 1, 2, 3
 """
 
 ABANDONED_ORDERS_PER_ARTICLE_SQL = "WITH " + _SHOP_SQL + """,
@@ -905,13 +905,13 @@ FROM ids LEFT JOIN tp USING (order_id) LEFT JOIN per USING (order_id)
 
 ARTICLE_SALES_VS_STOCK_SQL = "WITH " + _SHOP_SQL + """,
 it AS (SELECT unnest(items) AS e FROM fpo),
-sold AS (SELECT e.article, sum(e.count) AS units FROM it
+sold AS (SELECT e.article, CAST(sum(e.count) AS BIGINT) AS units FROM it
          WHERE e.article IS NOT NULL AND e.count IS NOT NULL AND e.price IS NOT NULL GROUP BY 1),
 m AS (SELECT DISTINCT topic, payload, qos, retained, received_at FROM broker_messages),
 pk AS (SELECT regexp_extract(topic, '^article/([^/]+)/picked$', 1) AS article,
               regexp_replace(try(decode(payload)), '^[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS tx
        FROM m WHERE regexp_full_match(topic, 'article/[^/]+/picked')),
-pu AS (SELECT article, sum(TRY_CAST(tx AS BIGINT)) AS picked_units FROM pk
+pu AS (SELECT article, CAST(sum(TRY_CAST(tx AS BIGINT)) AS BIGINT) AS picked_units FROM pk
        WHERE regexp_full_match(tx, '[+-]?[0-9]+') GROUP BY 1),
 mt AS (SELECT *, regexp_replace(try(decode(payload)), '^' || '[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\x00-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') AS pt FROM m),
 st AS (SELECT regexp_extract(topic, '^article/([^/]+)/stock$', 1) AS article, received_at,
