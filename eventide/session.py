@@ -49,15 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local path would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Connect) session has no local context
+    if not root and sc is not None:
         root = sc.getCheckpointDir()
+    elif root and sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)  # let Dataset.checkpoint use the configured shared folder
     if not root:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="eventide-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if sc is not None:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
+        else:
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
