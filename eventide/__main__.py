@@ -28,7 +28,7 @@ def main(argv: list[str]) -> None:
         raise SystemExit(__doc__)
     name, tables_dir, out = argv
     spark = build_session()
-    find_job(name)(spark, tables_dir).write.mode("overwrite").parquet(out)
+    find_job(name)(spark, tables_dir).write.mode("errorifexists").parquet(out)
 
 
 if __name__ == "__main__":

@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from eventide.functions.numbers import plain_double_text
 from eventide.functions.text import is_blank, trim_control
@@ -300,14 +301,20 @@ def land_scores(score_log: DataFrame) -> DataFrame:
 
 
 def write_landed_scores(scores: DataFrame, path: str) -> None:
-    """Write landed scores partitioned by event date.
+    """Append landed scores partitioned by event date, sorted by game within each file.
 
-    Dynamic partition overwrite replaces exactly the dates being written, so a
-    rerun over the same input (or after a stop) leaves no duplicates.
+    Only records not yet in the table (by partition and offset) are appended,
+    so a rerun over the same input, or after a stop, adds no duplicates and
+    never rewrites or removes files already landed.
     """
+    spark = scores.sparkSession
+    try:
+        landed = spark.read.parquet(path).select("partition", "offset")
+        scores = scores.join(landed, ["partition", "offset"], "left_anti")
+    except AnalysisException:
+        pass  # nothing landed yet
     (scores.repartition("event_date").sortWithinPartitions("game_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+     .write.mode("append").partitionBy("event_date").parquet(path))
 
 
 # ---------------------------------------------------------------- jobs on a folder of tables

@@ -102,11 +102,11 @@ def write_typed_feeds(shop_log: DataFrame, path: str) -> None:
     df = df.withColumn("decoded", ok).withColumn(
         "kind", F.when(F.col("topic") == "cart",
                        F.when(ctype.isin(CART_KINDS), ctype).otherwise("unknown")).otherwise(F.col("topic")))
-    df.filter(~F.col("decoded")).drop("_t").write.mode("overwrite").parquet(f"{path}/quarantine")
+    df.filter(~F.col("decoded")).drop("_t").write.mode("errorifexists").parquet(f"{path}/quarantine")
     for topic, schema in SCHEMAS.items():
         t = df.filter(F.col("decoded") & (F.col("topic") == topic)).withColumn("v", F.from_json("_t", schema))
         out = t.select("kind", "partition", "offset", "timestamp", "key", "v.*")
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{path}/{topic}")
+        out.write.mode("errorifexists").partitionBy("kind").parquet(f"{path}/{topic}")
 
 
 def order_line_items(shop_log: DataFrame) -> DataFrame:
@@ -170,8 +170,8 @@ def tap_topic_metrics(shop_log: DataFrame, sink: str = "noop", path: str | None
                   F.coalesce(F.sum(F.when(is_t, F.coalesce(F.octet_length("value"), F.lit(0)))), F.lit(0))
                    .cast("bigint").alias(f"vb_{i}")]
     tapped = shop_log.observe(obs, *exprs)
-    w = tapped.write.format(sink).mode("overwrite")
-    w.save(path) if path else w.save()
+    w = tapped.write.format(sink)
+    w.mode("errorifexists").save(path) if path else w.mode("overwrite").save()
     m = obs.get
     rows = [(t, m[f"rows_{i}"], m[f"nk_{i}"], m[f"nv_{i}"], m[f"vb_{i}"]) for i, t in enumerate(topics)]
     return spark.createDataFrame(

@@ -162,7 +162,7 @@ def routed(broker: DataFrame) -> DataFrame:
 
 def write_branches(broker: DataFrame, path: str) -> None:
     """Write each branch's messages to its own folder (``branch=<name>``)."""
-    routed(broker).write.mode("overwrite").partitionBy("branch").parquet(path)
+    routed(broker).write.mode("errorifexists").partitionBy("branch").parquet(path)
 
 
 def route_telemetry_branches(broker: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def deliver_to_subscribers(broker: DataFrame, subscriptions: DataFrame) -> DataF
 
 def write_deliveries(deliveries: DataFrame, path: str) -> None:
     """Write deliveries partitioned by subscriber, one folder per subscriber."""
-    deliveries.write.mode("overwrite").partitionBy("subscriber").parquet(path)
+    deliveries.write.mode("errorifexists").partitionBy("subscriber").parquet(path)
 
 
 def message_count_per_topic(broker: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from eventide.plans import gaming
 from eventide.sources.tables import read_table
@@ -28,8 +29,14 @@ def _start(df: DataFrame, out: str, name: str, mode: str = "append", available_n
 
 def _land_batches(out: str, name: str):
     def land(batch: DataFrame, batch_id: int) -> None:
-        # one folder per micro-batch: a replayed batch overwrites its own output
-        batch.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+        # one folder per micro-batch, written once: a replayed batch (same input
+        # after a restart) finds its folder committed and adds nothing
+        target = f"{out}/{name}/batch={batch_id}"
+        try:
+            batch.sparkSession.read.parquet(target)
+            return
+        except AnalysisException:
+            batch.write.mode("errorifexists").parquet(target)
     return land
 
 

@@ -1,16 +1,19 @@
 """A queryable latest-value table kept up to date from an update stream.
 
 The table is stored as Parquet under ``path`` in hash buckets of the key.
-Every micro-batch rewrites only the buckets its keys touch, as a new
-version ``data/v=<batch_id>/bucket=<b>``, and then records those versions in
-``_manifest/batch_id=<batch_id>``. Readers take, per bucket, the version of
-the newest manifest entry. Rows keep their order columns and tombstones stay
-as rows (``present`` false), so merging is "latest order wins" and replaying
-a batch after a restart, or replaying older records, gives the same table.
+Every micro-batch writes new versions of only the buckets its keys touch,
+into a folder of its own (``data/v=<batch_id>/a=<attempt>/bucket=<b>``), and
+then appends those versions to ``_manifest``. Readers take, per bucket, the
+newest manifest entry. Nothing is rewritten or removed: a batch that stops
+half way leaves an unreferenced folder, and a batch run again after a restart
+writes a new attempt with the same content. Rows keep their order columns and
+tombstones stay as rows (``present`` false), so merging is "latest order
+wins" and replaying a batch, or replaying older records, gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +35,18 @@ class UpsertTable:
         except AnalysisException:
             return None
 
-    def _current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+    def _current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """Folder of the newest version of every bucket (the manifest has one row per bucket version)."""
         m = self._manifest(spark)
         if m is None:
             return {}
         if before is not None:
             m = m.filter(F.col("batch_id") < before)
-        rows = m.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
-        return {r["bucket"]: r["v"] for r in rows}
+        rows = m.groupBy("bucket").agg(F.max(F.struct("batch_id", "folder")).alias("v")).collect()
+        return {r["bucket"]: r["v"]["folder"] for r in rows}
 
-    def _read_buckets(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame | None:
-        paths = [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(versions.items())]
+    def _read_buckets(self, spark: SparkSession, versions: dict[int, str]) -> DataFrame | None:
+        paths = [f"{self.path}/{folder}/bucket={b}" for b, folder in sorted(versions.items())]
         if not paths:
             return None
         return spark.read.parquet(*paths)
@@ -56,6 +60,9 @@ class UpsertTable:
 
     # -- writing
 
+    def _bucket(self):
+        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
     def _latest(self, df: DataFrame) -> DataFrame:
         cols = [*self.order, "present", *self.values]
         last = df.groupBy(*self.keys).agg(F.max(F.struct(*cols)).alias("_l"))
@@ -64,8 +71,7 @@ class UpsertTable:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of change rows (keys, order, present, values)."""
         spark = batch.sparkSession
-        latest = self._latest(batch).withColumn(
-            "bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
+        latest = self._latest(batch).withColumn("bucket", self._bucket())
         touched = [r[0] for r in latest.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -73,17 +79,14 @@ class UpsertTable:
         existing = self._read_buckets(spark, {b: v for b, v in current.items() if b in touched})
         merged = latest
         if existing is not None:
-            old = existing.withColumn("bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]),
-                                                        F.lit(self.buckets)))
-            merged = self._latest(latest.unionByName(old).drop("bucket")).withColumn(
-                "bucket", F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
-        # Dynamic overwrite replaces exactly the touched buckets of this version,
-        # so running a batch again rewrites the same files and nothing else.
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{self.path}/data/v={batch_id}"))
-        manifest = merged.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
-        (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(f"{self.path}/_manifest/batch_id={batch_id}"))
+            merged = self._latest(latest.drop("bucket").unionByName(existing)).withColumn("bucket", self._bucket())
+        folder = f"data/v={batch_id}/a={uuid.uuid4().hex[:12]}"
+        merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
+            f"{self.path}/{folder}")
+        manifest = (merged.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
+                    .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "bucket",
+                            F.lit(folder).alias("folder"), "rows"))
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.path}/_manifest")
 
     def foreach_batch(self, prepare=None):
         """A ``foreachBatch`` function; ``prepare`` turns raw rows into change rows."""
