@@ -49,11 +49,13 @@ def fraud_alerts(cards: DataFrame, small: float = 1.00, large: float = 500.00,
                        F.col("prev.amount").alias("small_amount"), "timestamp", "amount")
 
 
-def running_spend_per_account(cards: DataFrame) -> DataFrame:
-    """Running count and cent-exact total per account after each transaction."""
-    t = transactions(cards).withColumn("_c", cents(F.col("amount")))
-    t = scans.sequence_number(t, ["accountId"], ORDER, _hour(), out="running_count")
-    t = scans.running_sum(t, ["accountId"], ORDER, _hour(), "_c", "running_total")
+def running_spend_per_account(cards: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Running count and cent-exact total per account after each transaction (``blocks`` as in fraud_alerts)."""
+    t, bucket = transactions(cards).withColumn("_c", cents(F.col("amount"))), _hour()
+    if blocks:
+        t, bucket = scans.with_range_blocks(t, ["accountId"], ORDER, blocks), F.col("_block")
+    t = scans.sequence_number(t, ["accountId"], ORDER, bucket, out="running_count")
+    t = scans.running_sum(t, ["accountId"], ORDER, bucket, "_c", "running_total")
     return t.select("accountId", "timestamp", "amount", "running_count",
                     F.col("running_total").cast("decimal(22,2)").alias("running_total"))
 

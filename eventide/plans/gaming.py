@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from eventide.functions.numbers import plain_double_text
 from eventide.functions.text import is_blank, trim_control
 from eventide.operators.sequences import count_window
+from eventide.operators import scans
 from eventide.operators.joins import asof_join, versions_from_changelog
 from eventide.session import materialize, new_work_dir
 from eventide.sources.logs import RECORD_ORDER, decode, is_json_object, key_number, records, text_of
@@ -188,14 +189,19 @@ def top_scores_ranked(score_log: DataFrame, n: int = 10) -> DataFrame:
                       "partition", "offset", "player_id", "game_id", "score")
 
 
-def score_chunks_per_player(score_log: DataFrame, n: int = 3, bucket: str = "hour") -> DataFrame:
+def score_chunks_per_player(score_log: DataFrame, n: int = 3, bucket: str = "hour",
+                            blocks: int | None = None) -> DataFrame:
     """Sum and mean of every n consecutive scores per player (last chunk may be short).
 
     Positions come from a bucketed scan, so the player with the most scores
-    is numbered by many tasks, one per hour of its scores.
+    is numbered by many tasks, one per hour of its scores; with ``blocks``,
+    one per equal-sized range of rows.
     """
     s = decoded_scores(score_log).filter(F.col("player_id").isNotNull() & F.col("score").isNotNull())
-    return count_window(s, ["player_id"], RECORD_ORDER, n, F.date_trunc(bucket, "timestamp"),
+    b = F.date_trunc(bucket, "timestamp")
+    if blocks:
+        s, b = scans.with_range_blocks(s, ["player_id"], RECORD_ORDER, blocks), F.col("_block")
+    return count_window(s, ["player_id"], RECORD_ORDER, n, b,
                         [F.count(F.lit(1)).cast("int").alias("rows"), F.sum("score").alias("score_sum"),
                          F.avg("score").alias("score_mean")])
 

@@ -70,7 +70,7 @@ def host_metrics_per_minute(broker: DataFrame) -> DataFrame:
         F.min("x").alias("min_value"), F.max("x").alias("max_value"))
 
 
-def latest_cpu_and_memory(broker: DataFrame, bucket: str = "hour") -> DataFrame:
+def latest_cpu_and_memory(broker: DataFrame, bucket: str = "hour", blocks: int | None = None) -> DataFrame:
     """On each CPU or free-memory reading, the latest value of both per host.
 
     The running "latest value" is a bucketed scan, so a host that sends a
@@ -85,8 +85,11 @@ def latest_cpu_and_memory(broker: DataFrame, bucket: str = "hour") -> DataFrame:
           .withColumn("kind", F.when(F.col("metric") == "cpu-usage", 0).otherwise(1))
           .withColumn("cpu", F.when(F.col("kind") == 0, F.col("x")))
           .withColumn("mem", F.when(F.col("kind") == 1, F.col("x"))))
-    r = scans.last_seen(r, ["host"], ["received_at", "kind", "payload"],
-                        F.date_trunc(bucket, "received_at"), ["cpu", "mem"])
+    order = ["received_at", "kind", "payload"]
+    b = F.date_trunc(bucket, "received_at")
+    if blocks:
+        r, b = scans.with_range_blocks(r, ["host"], order, blocks), F.col("_block")
+    r = scans.last_seen(r, ["host"], order, b, ["cpu", "mem"])
     return (r.filter(F.col("last_cpu").isNotNull() & F.col("last_mem").isNotNull())
              .select("host", "received_at", "metric", F.col("last_cpu").alias("cpu_usage"),
                      F.col("last_mem").alias("freemem_percentage")))

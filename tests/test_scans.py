@@ -78,3 +78,17 @@ def test_scans_over_range_blocks(spark):
     for row in r.collect():
         e = want[row.o]
         assert (row.seq_no, row.pmax, row.prev.o if row.prev else None) == (e["seq"], e["pmax"], e["prev"])
+
+
+def test_jobs_agree_with_range_blocks(spark):
+    from eventide.plans import cards, gaming, telemetry
+    from eventide.sources.tables import read_table
+    from oracle import diff, tables_dir
+    folder = tables_dir("sf0.01")
+    tx, scores, broker = (read_table(spark, folder, n) for n in ("card_transactions", "score_log", "broker_messages"))
+    for plain, blocked in [(cards.running_spend_per_account(tx), cards.running_spend_per_account(tx, blocks=5)),
+                           (gaming.score_chunks_per_player(scores), gaming.score_chunks_per_player(scores, blocks=5)),
+                           (telemetry.latest_cpu_and_memory(broker),
+                            telemetry.latest_cpu_and_memory(broker, blocks=5))]:
+        want = plain.collect()
+        assert len(want) > 0 and diff(blocked.collect(), [tuple(r) for r in want]) == []
