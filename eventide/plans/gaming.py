@@ -117,7 +117,7 @@ def _advance_board(board: list, score: float, player_id: int, k: int) -> list:
 
 
 def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: DataFrame,
-                          k: int = 3, bucket: str = "hour") -> DataFrame:
+                          k: int = 3, bucket: str = "hour", blocks: int | None = None) -> DataFrame:
     """The board of a game after every accepted score, one row per held place.
 
     A distributed prefix scan: each (game, hour) bucket's own top-k is
@@ -125,11 +125,15 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
     bucket is folded from those small per-bucket boards, and each bucket then
     replays its scores from its starting board in a sorted pandas pass over
     partitions hashed by (game, bucket), so a busy game is spread over many
-    tasks by its hours.
+    tasks by its hours. With ``blocks``, the buckets are equal-sized ranges
+    of each game's scores instead of hours.
     """
-    e = materialize(enriched_scores(score_log, player_log, games)
-                    .select("game_id", "event_time", "partition", "offset", "score", "player_id")
-                    .withColumn("bucket", F.date_trunc(bucket, "event_time")))
+    e = (enriched_scores(score_log, player_log, games)
+         .select("game_id", "event_time", "partition", "offset", "score", "player_id"))
+    if blocks:
+        e = scans.with_range_blocks(e, ["game_id"], ["event_time", "partition", "offset"], blocks, out="bucket")
+    else:
+        e = materialize(e.withColumn("bucket", F.date_trunc(bucket, "event_time")))
     first = (e.groupBy("game_id", "bucket", "score")
               .agg(F.min(F.struct("event_time", "partition", "offset", "player_id")).alias("f")))
     w = Window.partitionBy("game_id", "bucket").orderBy(F.col("score").desc())
@@ -153,7 +157,8 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
                              "start_scores": out_s, "start_players": out_p})
 
     start_boards = per_bucket.groupBy("game_id").applyInPandas(
-        starts, "game_id BIGINT, bucket TIMESTAMP, start_scores ARRAY<DOUBLE>, start_players ARRAY<BIGINT>")
+        starts, f"game_id BIGINT, bucket {e.schema['bucket'].dataType.simpleString()}, "
+                "start_scores ARRAY<DOUBLE>, start_players ARRAY<BIGINT>")
 
     def replay(batches):
         # Rows arrive sorted by (game, bucket, record order); a new

@@ -92,3 +92,13 @@ def test_jobs_agree_with_range_blocks(spark):
                             telemetry.latest_cpu_and_memory(broker, blocks=5))]:
         want = plain.collect()
         assert len(want) > 0 and diff(blocked.collect(), [tuple(r) for r in want]) == []
+
+
+def test_board_changelog_with_range_blocks(spark):
+    from eventide.plans import gaming
+    from eventide.sources.tables import read_table
+    from oracle import diff, tables_dir
+    s, p, g = (read_table(spark, tables_dir("sf0.01"), n) for n in ("score_log", "player_log", "games"))
+    want = gaming.leaderboard_changelog(s, p, g).collect()
+    got = gaming.leaderboard_changelog(s, p, g, blocks=6).collect()
+    assert len(want) > 0 and diff(got, [tuple(r) for r in want]) == []
