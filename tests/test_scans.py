@@ -102,3 +102,13 @@ def test_board_changelog_with_range_blocks(spark):
     want = gaming.leaderboard_changelog(s, p, g).collect()
     got = gaming.leaderboard_changelog(s, p, g, blocks=6).collect()
     assert len(want) > 0 and diff(got, [tuple(r) for r in want]) == []
+
+
+def test_replay_positions_with_range_blocks(spark):
+    from eventide.plans import media
+    from eventide.sources.tables import read_table
+    from oracle import tables_dir
+    log = read_table(spark, tables_dir("sf0.01"), "media_log")
+    want = sorted(map(tuple, media.concat_titles_then_changes(log).collect()))
+    got = sorted(map(tuple, media.concat_titles_then_changes(log, blocks=7).drop("_block").collect()))
+    assert len(want) > 0 and got == want
