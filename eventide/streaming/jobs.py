@@ -133,7 +133,8 @@ def fraud_alert_stream(transactions: DataFrame, watermark: str = "1 minute") ->
 
     Event time drives the watermark and the state timeout, so a replay gives
     the same alerts. Transactions must arrive in order per account within
-    the watermark delay, as the reference detector assumes.
+    the watermark delay, since each transaction is compared with the one
+    received just before it.
     """
     t = (transactions.dropDuplicates(["accountId", "timestamp", "amount"])
          .withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", watermark))
