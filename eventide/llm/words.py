@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])  # white space included
 SLICE_BYTES = 2_000_000  # texts are hashed in slices of about this size, which bounds memory
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -76,13 +78,13 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def hash_words(column: pa.Array) -> Words:
-    """Hash every word of every text in a column."""
+def hash_words(column: pa.Array, between: np.ndarray = BLANKS) -> Words:
+    """Hash every word of every text in a column; ``between`` marks the bytes that separate words."""
     data, offsets = text_buffer(column)
     n = len(data)
     if not n:
         return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    space = between[data]
     filled = np.flatnonzero(np.diff(offsets))
     before, after = np.ones(n, bool), np.ones(n, bool)
     before[1:], after[:-1] = space[:-1], space[1:]
