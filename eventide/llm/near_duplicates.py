@@ -6,8 +6,8 @@ percentage. The join finds every such pair:
 1. Every set is put into size bands a factor of two apart; a set near the upper edge of a
    band also joins the next one, so linked sets always share a band.
 2. Within a band, two linked sets share one of their rarest shingles (prefix filtering with
-   the rarest first). Only sets that share one are compared. The sets that share the same
-   rare shingles form a tile.
+   the rarest first). Only sets that share one are compared. A tile holds a set together
+   with all those that it shares such shingles with.
 3. Within a tile, each set gets a bitmap of hashed shingles. Bits set on one side only
    bound the overlap from above; the pairs that pass are verified by intersecting the
    sorted arrays. Large tiles are cut into blocks, compared block by block in many tasks.
@@ -31,8 +31,10 @@ from eventide.sources.tables import read_table
 COUNT_BITS = 20       # shingle frequencies are kept in a fixed table of 2**20 counters
 BLOCK_SHINGLES = 400_000  # shingles in one block of a tile
 
+MARKS = 1 << 26  # bits of the tables that sort out what has no partner before it is shuffled
+
 KEYS = "doc_id bigint, n_shingles bigint, set_key bigint, tokens array<bigint>"
-SETS = "set_key bigint, shingle_set array<bigint>"
+SETS = "class_id bigint, shingle_set array<bigint>"
 
 
 def _sets(batch: pa.RecordBatch, words: int):
@@ -71,6 +73,22 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return table
 
 
+def marked(values: DataFrame, column: str) -> np.ndarray:
+    """A bit table of fixed size in which the lowest bits of all values are marked."""
+    bit = F.col(column).bitwiseAND(F.lit(MARKS - 1)) + 1
+    parts = values.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros((MARKS // 32_768, 4096), np.uint8)
+    for r in parts.collect():  # 8 MB at most, whatever the input
+        table[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return table.ravel()
+
+
+def is_marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value may be among the marked ones; never false for one that is."""
+    bit = values & (MARKS - 1)
+    return (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
 def _tokens(values: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a set, of which linked sets share one at least, by size band."""
     n = len(values)
@@ -149,35 +167,44 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 [ids, pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "tokens"])
 
-    def sets(batches):
-        for batch in batches:
-            key, values = batch.column("set_key"), [v.view(np.int64) for _, v in _sets(batch, words)]
-            yield pa.RecordBatch.from_arrays([key, pa.array(values, pa.list_(pa.int64()))], ["set_key", "shingle_set"])
-
     def compare(table: pa.Table) -> pa.Table:
         links = _links(table, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     keyed = written(docs.mapInArrow(keys, KEYS), "shingle-keys")
-    postings = keyed.select("set_key", "n_shingles", F.explode("tokens").alias("token"))
-    shared = (postings.groupBy("token").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-              .where("low <> high").select("token"))
-    members = written(postings.join(shared, "token").distinct(), "tile-members")
-    # tiles with the same members are compared once
-    tiles = (members.groupBy("token").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"),
-                                          F.bit_xor(F.xxhash64("set_key")).alias("who"))
-             .groupBy("n", "weight", "who").agg(F.min("token").alias("token"))
-             .select("token", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    shared = written(keyed.select("set_key", F.explode("tokens").alias("token")).groupBy("token")
+                     .agg(F.min("set_key").alias("tile"), F.max("set_key").alias("last")).where("tile <> last").select("token", "tile"), "shared-shingles")
+    tokens = spark.sparkContext.broadcast(marked(shared, "token"))
+
+    def partnered(batches):
+        for batch in batches:
+            column = batch.column("tokens")
+            values = column.flatten().to_numpy()
+            keep = np.flatnonzero(is_marked(tokens.value, values))
+            row = pa.array(np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[keep])
+            yield pa.RecordBatch.from_arrays([batch.column("set_key").take(row), batch.column("n_shingles").take(row), pa.array(values[keep])],
+                                             ["set_key", "n_shingles", "token"])
+
+    postings = keyed.select("set_key", "n_shingles", "tokens").mapInArrow(partnered, "set_key bigint, n_shingles bigint, token bigint")
+    members = written(postings.join(shared, "token").select("set_key", "n_shingles", "tile").distinct(), "tile-members")
+    tiles = members.groupBy("tile").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     classes = keyed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    compared = members.select("set_key").distinct().join(classes, "set_key")
-    shingle_sets = written(docs.join(compared, docs["doc_id"] == compared["class_id"]).select("set_key", "text")
-                           .mapInArrow(sets, SETS), "shingle-sets")
+    compared = written(members.select("set_key").distinct().join(classes, "set_key"), "compared-sets")
+    chosen = spark.sparkContext.broadcast(marked(compared.where("class_id is not null"), "class_id"))
+
+    def sets(batches):
+        for batch in batches:
+            batch = batch.take(pa.array(np.flatnonzero(is_marked(chosen.value, batch.column("doc_id").fill_null(-1).to_numpy()))))
+            values = [v.view(np.int64) for _, v in _sets(batch, words)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], ["class_id", "shingle_set"])
+
+    shingle_sets = docs.mapInArrow(sets, SETS).join(compared, "class_id").select("set_key", "shingle_set")
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    placed = (members.join(tiles, "token").withColumn("block", block)
+    placed = (members.join(tiles, "tile").withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("set_key", "token", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+              .select("set_key", "tile", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                       (F.col("block") <= F.col("other")).alias("left")))
-    links = (placed.join(shingle_sets, "set_key").groupBy("token", "first", "second")
+    links = (placed.join(shingle_sets, "set_key").groupBy("tile", "first", "second")
              .applyInArrow(compare, "a bigint, b bigint"))
     by_class = (links.join(classes.select(F.col("set_key").alias("a"), F.col("class_id").alias("x")), "a")
                 .join(classes.select(F.col("set_key").alias("b"), F.col("class_id").alias("y")), "b")
