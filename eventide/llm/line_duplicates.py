@@ -4,9 +4,9 @@ A line repeats another when both have the same words, ignoring case, or, for lin
 least eight words, when one word was replaced, added or removed. The earliest line, by
 doc_id and line number, stays.
 
-One changed word leaves the first or the last words of a line as they were. Only lines
-that share these with another line are looked at further. Each of them emits its deletion
-neighbourhood: the line without one of its words, for every word, as hashed keys. Lines
+One changed word leaves the first or the last half of a line as it was. Only lines that
+share a half with another line are looked at further. Each of them emits its deletion
+neighbourhood: the line without one word of its other half, for every word, as hashed keys. Lines
 with an equal variant are compared word by word. Of all lines with the same variant only
 the earliest matters, so no pairs within a group are built.
 """
@@ -23,19 +23,22 @@ LEAST_WORDS = 8  # shorter lines repeat only exactly
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), "[ \\t\\r\\f\\x0B]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(line), "[ \\t\\r\\f\\x0B]+"), "")
 
 
 def _edges(words: Column) -> Column:
-    """Hashes of the first and of the last words: as many as the largest power of two up to half the line.
+    """The first and the last half of a line, hashed: ``key, first, length``.
 
-    A line whose neighbour with one word less falls into the class below has the keys of both classes.
+    Lines with an even number of words also have the halves of a line with one word less.
     """
     n = F.size(words)
-    half = lambda m: F.pow(F.lit(2.0), F.floor(F.log2(m / 2))).cast("int")
-    keys = lambda k: F.array(F.xxhash64(F.lit("first"), k, F.slice(words, F.lit(1), k)), F.xxhash64(F.lit("last"), k, F.slice(words, -k, k)))
-    both = F.array_union(keys(half(n)), keys(half(n - 1)))
-    return F.when(n >= LEAST_WORDS, F.when(half(n) == half(n - 1), keys(half(n))).otherwise(both))
+
+    def halves(k):
+        k = F.floor(k).cast("int")
+        return F.array(F.struct(F.xxhash64(F.lit("first"), k, F.slice(words, F.lit(1), k)).alias("key"), F.lit(True).alias("first"), k.alias("length")),
+                       F.struct(F.xxhash64(F.lit("last"), k, F.slice(words, -k, k)).alias("key"), F.lit(False).alias("first"), k.alias("length")))
+
+    return F.when(n >= LEAST_WORDS, F.when(n % 2 == 1, halves(n / 2)).otherwise(F.concat(halves(n / 2), halves((n - 1) / 2))))
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -65,23 +68,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line_no")
     distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), F.first("edges").alias("edges")), "distinct-lines")
 
-    edges = distinct.where("edges is not null").select("at", F.explode("edges").alias("edge"))
-    shared = edges.groupBy("edge").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low <> high").select("edge")
-    close = edges.join(shared, "edge", "left_semi").select("at.*").distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
+    edges = distinct.where("edges is not null").select("at", F.explode("edges").alias("edge")).select("at", "edge.*")
+    shared = edges.groupBy("key").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low <> high").select("key")
+    close = edges.join(shared, "key", "left_semi").groupBy("at").agg(F.collect_list(F.struct("key", "first", "length")).alias("edges"))
+    close = close.groupBy("at.doc_id").agg(F.collect_list(F.struct(F.col("at.line_no").alias("line_no"), "edges")).alias("close"))
     # the lines of one document that need a closer look, with their words
     looked = written(
-        docs.join(close, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("numbers").alias("line_no"))
-        .select(place.alias("at"), _words(F.get("all", F.col("line_no"))).alias("words")), "close-lines")
+        docs.join(close, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("close").alias("close"))
+        .select(F.struct("doc_id", "close.line_no").alias("at"), _words(F.get("all", F.col("close.line_no"))).alias("words"), "close.edges"), "close-lines")
 
     # Lines of n words with an equal variant at the same position differ by one replaced word.
     # A variant that equals a whole line means one word added or removed.
-    n = F.size("words")
-    without = lambda i: F.concat(F.slice("words", F.lit(1), i), F.slice("words", i + 2, n))
-    variants = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.array(
-        F.struct(F.xxhash64(i, without(i)).alias("key"), F.lit("replaced").alias("role")),
-        F.struct(F.xxhash64(F.lit(-1), without(i)).alias("key"), F.lit("longer").alias("role")))))
-    whole = F.array(F.struct(F.xxhash64(F.lit(-1), "words").alias("key"), F.lit("shorter").alias("role")))
-    keyed = looked.select("at", F.explode(F.concat(variants, whole)).alias("v")).select("at", "v.*")
+    halved = looked.select("at", "words", F.explode("edges").alias("edge")).select(
+        "at", "edge.key", F.size("words").alias("n"),
+        F.when(F.col("edge.first"), F.slice("words", F.col("edge.length") + 1, F.size("words"))).otherwise(F.slice("words", F.lit(1), F.size("words") - F.col("edge.length"))).alias("rest"))
+    size = F.size("rest")
+    without = F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64("key", F.slice("rest", F.lit(1), i - 1), F.slice("rest", i + 1, size)))
+    removed = halved.select("at", "n", size.alias("size"), F.posexplode(F.concat(without, F.array(F.xxhash64("key", "rest")))).alias("place", "variant"))
+    replaced = F.struct(F.xxhash64("variant", "place", "n").alias("key"), F.lit("replaced").alias("role"))
+    either = F.struct(F.col("variant").alias("key"), F.when(F.col("place") == F.col("size"), "shorter").otherwise("longer").alias("role"))
+    roles = F.when(F.col("place") == F.col("size"), F.array(either)).otherwise(F.array(replaced, either))
+    keyed = written(removed.select("at", F.explode(roles).alias("v")).select("at", "v.*"), "line-variants")
     earliest = keyed.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("at"))).alias(r) for r in ("replaced", "longer", "shorter")], F.count("*").alias("n")).where("n > 1").drop("n")
     other = F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
     pairs = keyed.join(earliest, "key").select("at", other.alias("kept")).where("kept < at").distinct()
