@@ -28,7 +28,7 @@ from eventide.llm.components import connected_components, written
 from eventide.llm.words import STEP, hash_words, mix, shingles, slices
 from eventide.sources.tables import read_table
 
-COUNT_BITS = 20       # shingle frequencies are kept in a fixed table of 2**20 counters
+COUNT_BITS = 20       # word frequencies are kept in a fixed table of 2**20 counters
 BLOCK_SHINGLES = 400_000  # shingles in one block of a tile
 
 MARKS = 1 << 26  # bits of the tables that sort out what has no partner before it is shuffled
@@ -50,29 +50,42 @@ def _set_key(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur, in a table of fixed size, for ordering them by rarity.
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often words occur, in a table of fixed size, for ordering shingles by their rarest word.
 
-    Each task reports the counters that stand out; the others are as good as rare. The
-    table only decides which shingles are looked at first, never which pairs are found.
+    Each task reports the counters that it raised more than once. The table only decides
+    which shingles are looked at first, never which pairs are found.
     """
     def count(batches):
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             texts = batch.column("text")
             for start, end in slices(texts):
-                h = shingles(hash_words(texts.slice(start, end - start)), words).hashes
+                h = hash_words(texts.slice(start, end - start)).hashes
                 total += np.bincount((h >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
-        often = np.flatnonzero(total > 2 + 3 * total.mean())
+        often = np.flatnonzero(total > 1)
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["slot", "n"])
 
     found = docs.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
     table = np.zeros(1 << COUNT_BITS, np.int64)
-    rows = found.toPandas()  # at most 2**20 rows, whatever the input
-    table[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    rows = found.toArrow()  # at most 2**20 rows, whatever the input
+    table[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     return table
 
 
+def _ranked_sets(texts: pa.Array, words: int, counts: np.ndarray):
+    """The shingle set of every text, and how often the rarest word of each shingle occurs."""
+    for start, end in slices(texts):
+        own = hash_words(texts.slice(start, end - start))
+        found = shingles(own, words)
+        often = counts[(own.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+        rarest = np.lib.stride_tricks.sliding_window_view(often, words).min(1) if len(often) >= words else often[:0]
+        for i in range(end - start):
+            values, at = np.unique(found.hashes[found.first[i]:found.first[i + 1]], return_index=True)
+            short = own.first[i + 1] - own.first[i] < words
+            yield values, often[own.first[i]:own.first[i + 1]].min(initial=65_535, keepdims=True)[:len(at)] if short else rarest[own.first[i] + at]
+
+
 def marked(values: DataFrame, column: str) -> np.ndarray:
     """A bit table of fixed size in which the lowest bits of all values are marked."""
     bit = F.col(column).bitwiseAND(F.lit(MARKS - 1)) + 1
@@ -89,12 +102,12 @@ def is_marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def _tokens(values: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+def _tokens(values: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a set, of which linked sets share one at least, by size band."""
     n = len(values)
     if not n:
         return values.view(np.int64)
-    order = (ranks[(values >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(48)) | (mix(values) >> np.uint64(16))
+    order = (often << np.uint64(48)) | (mix(values) >> np.uint64(16))
     length = n + (-percent * n // 100) + 1
     rarest = np.partition(order, length - 1)[:length]
     bands = {n.bit_length(), (100 * n // percent).bit_length()}
@@ -153,16 +166,15 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    counts = shingle_counts(docs, words)
-    ranks = spark.sparkContext.broadcast(np.minimum(counts, 65_535).astype(np.uint64))
+    counts = spark.sparkContext.broadcast(np.minimum(word_counts(docs), 65_535).astype(np.uint64))
 
     def keys(batches):
         for batch in batches:
             ids, n, key, tokens = batch.column("doc_id"), [], [], []
-            for _, values in _sets(batch, words):
+            for values, often in _ranked_sets(batch.column("text"), words, counts.value):
                 n.append(len(values))
                 key.append(_set_key(values) if len(values) else None)
-                tokens.append(_tokens(values, ranks.value, percent))
+                tokens.append(_tokens(values, often, percent))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "tokens"])
