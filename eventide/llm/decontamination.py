@@ -59,7 +59,7 @@ def running_bits(values: np.ndarray, kind: type) -> np.ndarray:
     The counters may run into each other, but the difference of two sums is exact as
     long as the counts between them fit into ``kind``.
     """
-    bits = np.unpackbits(values.view(np.uint8)).astype(kind, copy=False).view(np.uint64).reshape(len(values), -1)
+    bits = np.unpackbits(values.view(np.uint8)).astype(kind, copy=False).view(np.uint64).reshape(-1, 8 * np.dtype(kind).itemsize)
     sums = np.zeros((len(values) + 1, bits.shape[1]), np.uint64)
     np.cumsum(bits, axis=0, out=sums[1:])
     return sums

@@ -62,8 +62,10 @@ def fit(features: np.ndarray, first: np.ndarray, grades: np.ndarray) -> Severity
     if len(levels) < 2:
         return SeverityModel(weights, np.empty(0), levels.astype(float))
     docs = np.bincount(features, minlength=size)
-    z = (np.bincount(features, y[owner], size) - docs * y.mean()) / np.sqrt(np.maximum(docs, 1) * y.var())
-    used = (docs >= LEAST_DOCS) & (np.abs(z) >= LEAST_Z)
+    used = np.zeros(size, bool)
+    for above in (y > k for k in range(len(levels) - 1)):  # a word may tell any two neighbouring grades apart
+        z = (np.bincount(features, above[owner], size) - docs * above.mean()) / np.sqrt(np.maximum(docs, 1) * above.var())
+        used |= (docs >= LEAST_DOCS) & (np.abs(z) >= LEAST_Z)
     keep = used[features]
     names, column = np.unique(features[keep], return_inverse=True)
     row = owner[keep]
