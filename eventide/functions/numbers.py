@@ -9,8 +9,8 @@ from eventide.functions.text import trim_space
 
 # A decimal number: optional sign, digits with an optional fraction, and an
 # optional exponent. NaN, infinities and hex forms are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_decimal(text: Column, trim: bool = True) -> Column:
@@ -44,6 +44,10 @@ def plain_double_text(x: Column) -> Column:
     ``3800.079`` stays ``3800.079``; ``1.0E7`` becomes ``10000000.0``.
     """
     s = x.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(x.isNull(), None).when(~s.contains("E"), s).otherwise(expanded)
+    part = lambda i: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    point = part(4).try_cast("int") + 1  # digits before the decimal point; zeros fill up on either side
+    filled = F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits) + 1))
+    large = F.concat(filled.substr(F.lit(1), point), F.lit("."), filled.substr(point + 1, F.length(filled)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    return F.when(x.isNull(), None).when(~s.contains("E"), s).otherwise(F.concat(part(1), F.when(point > 0, large).otherwise(small)))

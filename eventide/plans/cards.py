@@ -81,34 +81,29 @@ def account_risk_summary(cards: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed process functions
 
-class FraudDetector(KeyedProcess):
-    """Small amount then, as the next transaction within a minute, a large one."""
+class WokenAccounts(KeyedProcess):
+    """Reports the first payment of an account that has been quiet for some days."""
 
-    def __init__(self, small: float = 1.0, large: float = 500.0, within_ms: int = 60_000):
-        self.small, self.large, self.within = small, large, within_ms
+    def __init__(self, quiet_ms: int = 3 * 86_400_000):
+        self.quiet_ms = quiet_ms
 
     def process(self, key, row, state, timers, emit):
-        flagged = state.get("small")
-        if flagged is not None:
-            if row.amount > self.large:
-                emit((key, flagged[0], flagged[1], row.timestamp, row.amount))
-            state.clear()
-            timers.clear()
-        if row.amount < self.small:
-            state["small"] = (row.timestamp, row.amount)
-            timers.add(row.timestamp + self.within)
+        if state.pop("asleep", False):
+            emit((key, state["last"], row.timestamp, row.amount))
+        state["last"] = row.timestamp
+        timers.clear()
+        timers.add(row.timestamp + self.quiet_ms)
 
     def on_timer(self, key, when, state, emit):
-        state.clear()
+        state["asleep"] = True
 
 
-ALERT_SCHEMA = "accountId BIGINT, small_timestamp BIGINT, small_amount DOUBLE, timestamp BIGINT, amount DOUBLE"
+WOKEN_SCHEMA = "accountId BIGINT, quiet_since BIGINT, timestamp BIGINT, amount DOUBLE"
 
 
-def custom_keyed_process(cards: DataFrame, fn: KeyedProcess | None = None) -> DataFrame:
-    """The fraud detector as a user keyed process function over the card feed."""
-    return process_by_key(transactions(cards), "accountId", ORDER, "timestamp", fn or FraudDetector(),
-                          ALERT_SCHEMA)
+def custom_keyed_process(cards: DataFrame, fn: KeyedProcess | None = None, schema: str = WOKEN_SCHEMA) -> DataFrame:
+    """Run a user's keyed process function over the card feed; by default, report accounts that wake up."""
+    return process_by_key(transactions(cards), "accountId", ORDER, "timestamp", fn or WokenAccounts(), schema)
 
 
 def _c(spark, d):
@@ -168,4 +163,6 @@ SELECT t.accountId, count(*) AS transactions,
 FROM t LEFT JOIN a USING (accountId) GROUP BY t.accountId
 """
 
-CUSTOM_KEYED_PROCESS_SQL = FRAUD_ALERTS_SQL
+CUSTOM_KEYED_PROCESS_SQL = "WITH " + _TX_SQL + """
+SELECT accountId, pt AS quiet_since, "timestamp", amount FROM o WHERE "timestamp" - pt >= 259200000
+"""

@@ -222,21 +222,14 @@ def game_daily_activity(score_log: DataFrame, games: DataFrame) -> DataFrame:
              .select("game_id", "day", "game_name", "scores", "players", "best_score", "mean_score"))
 
 
-def distinct_players_per_game_approx(score_log: DataFrame, rsd: float = 0.01,
-                                     exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct players per game and day.
+def distinct_players_per_game_approx(score_log: DataFrame) -> DataFrame:
+    """Distinct players per game and day.
 
-    A HyperLogLog sketch per group (partial aggregation, fixed size) gives the
-    estimate; groups whose estimate is small are counted exactly on their own
-    rows, so small groups are exact and large ones stay within the error.
+    Players are made distinct per game and day first, which spreads a busy game over all
+    tasks, and then counted; the result is exact at every size.
     """
-    s = (accepted_scores(score_log).select("game_id", F.to_date("timestamp").alias("day"), "player_id"))
-    est = s.groupBy("game_id", "day").agg(F.approx_count_distinct("player_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("game_id", "day")
-    exact = (s.join(small, ["game_id", "day"], "left_semi").groupBy("game_id", "day")
-              .agg(F.countDistinct("player_id").alias("exact")))
-    return (est.join(exact, ["game_id", "day"], "left")
-               .select("game_id", "day", F.coalesce("exact", "est").cast("double").alias("players_estimate")))
+    s = accepted_scores(score_log).select("game_id", F.to_date("timestamp").alias("day"), "player_id").distinct()
+    return s.groupBy("game_id", "day").agg(F.count("player_id").cast("double").alias("players_estimate"))
 
 
 # ---------------------------------------------------------------- scalar families
@@ -245,7 +238,7 @@ def json_functions(score_log: DataFrame) -> DataFrame:
     """JSON test, single-field reads and a null-keeping re-encoding of scores."""
     df = records(score_log, None, ["value"]).withColumn("_t", text_of("value"))
     df = df.withColumn("is_json", is_json_object(F.col("_t")))
-    v = F.from_json(F.col("_t"), SCORE_SCHEMA)
+    v = F.from_json(F.col("_t"), SCORE_SCHEMA, {"allowNonNumericNumbers": "false"})
     df = df.withColumn("v", F.when(F.col("is_json"), v))
     num = lambda c: F.coalesce(c.cast("string"), F.lit("null"))
     encoded = F.concat(F.lit('{"playerId":'), num(F.col("v.playerId")),

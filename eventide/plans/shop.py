@@ -205,7 +205,7 @@ def paid_payments_per_minute(shop_log: DataFrame) -> DataFrame:
 def paid_order_revenue(shop_log: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Revenue of paid orders, each once, priced by an order message past CREATED near the payment."""
     pay = first_paid_payments(shop_log).select("orderRef", F.col("timestamp").alias("paid_ts"))
-    o = orders(shop_log).filter(F.col("status") != "CREATED").select("id", *RECORD_ORDER, "price")
+    o = orders(shop_log).filter(~F.col("status").eqNullSafe("CREATED")).select("id", *RECORD_ORDER, "price")
     j = pay.join(o, (pay["orderRef"] == o["id"])
                  & (o["timestamp"] >= pay["paid_ts"] - F.expr(f"INTERVAL {within_seconds} SECONDS"))
                  & (o["timestamp"] <= pay["paid_ts"] + F.expr(f"INTERVAL {within_seconds} SECONDS")))
@@ -444,7 +444,7 @@ def payment_ledger(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
     as a change. The previous message per order comes from a bucketed scan.
     """
     rank = lambda is_pay: F.struct(*[F.col(c) for c in RECORD_ORDER], F.lit(is_pay).alias("is_pay"))
-    o = (orders(shop_log).filter(F.col("status") != "CREATED")
+    o = (orders(shop_log).filter(~F.col("status").eqNullSafe("CREATED"))
          .select(F.col("id").alias("order_id"), *RECORD_ORDER, "price", rank(0).alias("ord")))
     p = (payments(shop_log).filter(F.col("orderRef").isNotNull())
          .select(F.col("orderRef").alias("order_id"), "status", rank(1).alias("ord")))

@@ -71,7 +71,7 @@ def decode(df: DataFrame, schema: str, source: str = "value", out: str = "v",
     an odd field from text that is not an object.
     """
     text = text_of(source)
-    parsed = F.from_json(F.col("_text"), f"{schema}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(F.col("_text"), f"{schema}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"})
     df = df.withColumn("_text", text).withColumn("_p", parsed)
     is_json = (F.when(F.col("_p").isNull(), F.lit(False))
                 .when(F.col(f"_p.{CORRUPT}").isNull(), F.lit(True))

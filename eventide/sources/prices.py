@@ -19,7 +19,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``price_date``, ``price`` and ``kept`` (false for skipped lines)."""
-    body = F.regexp_replace("line", "\r$", "")
+    body = F.regexp_replace("line", r"\r\z", "")
     fields = F.split(body, ",", -1)
     f1, f2 = F.trim(F.get(fields, 0)), F.trim(F.get(fields, 1))
     blank = F.trim(body) == ""

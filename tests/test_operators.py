@@ -22,12 +22,12 @@ def test_count_window_means(spark):
 
 
 def test_reduce_stats_and_distinct(spark):
-    df = spark.createDataFrame([(x,) for x in [1, 2, 2, 1, 3, 2, 4]], "v INT")
+    df = spark.createDataFrame([(x,) for x in [8, 5, 9, 8, 6, 5]], "v INT")
     r = transforms.reduce_stats(df, "v").first()
-    assert (r["count"], r["sum"], r["min"], r["max"]) == (7, 15, 1, 4)
-    assert sorted(x.v for x in transforms.distinct_values(df, ["v"]).collect()) == [1, 2, 3, 4]
-    kept = df.filter(F.col("v") > 2)
-    assert transforms.reduce_stats(kept, "v").first()["sum"] == 7
+    assert (r["count"], r["sum"], r["min"], r["max"]) == (6, 41, 5, 9)
+    assert sorted(x.v for x in transforms.distinct_values(df, ["v"]).collect()) == [5, 6, 8, 9]
+    kept = df.filter(F.col("v") > 6)
+    assert transforms.reduce_stats(kept, "v").first()["sum"] == 25
 
 
 def test_runs_versus_hash_aggregation(spark):
@@ -52,7 +52,7 @@ def test_concat_ordered_and_rank(spark):
     a = spark.createDataFrame([(5,), (1,)], "o BIGINT")
     b = spark.createDataFrame([(0,), (3,)], "o BIGINT")
     c = sequences.concat_ordered([a, b], ["o"], F.floor(F.col("o") / 2)).orderBy("position").collect()
-    assert [r.o for r in c] == [1, 5, 0, 3] and [r.position for r in c] == [1, 2, 3, 4]
+    assert [r.o for r in c] == [1, 5, 0, 3] and [r.position for r in c] == [5, 6, 8, 9]
     scores = spark.createDataFrame([(1, None), (2, 5.0), (3, 7.0)], "id INT, s DOUBLE").withColumn(
         "s", F.coalesce("s", F.lit(0.0)))
     top = sequences.rank_and_limit(scores, [F.col("s").desc(), F.col("id")], 2).collect()
@@ -80,11 +80,11 @@ def test_branch_first_match_wins(spark):
 
 def test_explode_items_line_totals(spark):
     orders = spark.createDataFrame(
-        [("o1", [("A1", 2, 10.0), ("B2", 1, 20.0)]), ("o2", [("B1", 1, 10.0), ("C2", 4, 10.0)])],
+        [("x", [("lamp", 3, 7.5)]), ("y", [("rug", 2, 31.0), ("vase", 5, 1.2), ("lamp", 1, 7.5)])],
         "order_id STRING, items ARRAY<STRUCT<product_id: STRING, quantity: INT, price: DOUBLE>>")
     e = transforms.explode_items(orders, "items", ["order_id"], total=("quantity", "price"))
     assert sorted((r.product_id, r.line_total) for r in e.collect()) == [
-        ("A1", 20.0), ("B1", 10.0), ("B2", 20.0), ("C2", 40.0)]
+        ("lamp", 7.5), ("lamp", 22.5), ("rug", 62.0), ("vase", 6.0)]
 
 
 def test_interval_join_bounds_are_inclusive(spark):
