@@ -180,7 +180,9 @@ def train_languages(texts: DataFrame) -> LanguageModels:
                 yield pa.RecordBatch.from_arrays([pa.array(entropy.argmin(1)), pa.array(entropy.min(1)), pa.array(number)], ["best", "entropy", "number"])
 
     if by_language:
-        sample = texts.orderBy(F.xxhash64("text")).limit(CALIBRATION)
+        hashed = F.xxhash64("text")
+        last = texts.select(hashed.alias("h")).distinct().orderBy("h").limit(CALIBRATION).agg(F.max("h")).first()[0]
+        sample = texts.where(hashed <= last)
         worst = (sample.mapInArrow(scores, "best bigint, entropy double, number bigint").where(F.col("number") >= LEAST_CHARS)
                  .groupBy("best").agg(F.max("entropy").alias("entropy")).collect())
         models.limits = np.full(len(models.languages), np.inf)
