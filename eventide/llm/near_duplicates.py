@@ -8,9 +8,10 @@ percentage. The join finds every such pair:
 2. Within a band, two linked sets share one of their rarest shingles (prefix filtering with
    the rarest first). Only sets that share one are compared. A tile holds a set together
    with all those that it shares such shingles with.
-3. Within a tile, each set gets a bitmap of hashed shingles. Bits set on one side only
-   bound the overlap from above; the pairs that pass are verified by intersecting the
-   sorted arrays. Large tiles are cut into blocks, compared block by block in many tasks.
+3. Within a tile, sets are first compared by bitmaps of hashed shingles. Bits set on one
+   side only bound the overlap from above. Only sets with a partner that passes are sent
+   whole, and the pairs that pass are verified by intersecting the sorted arrays. Large
+   tiles are cut into blocks, compared block by block in many tasks.
 
 Equal sets are one class and are compared once, however many documents share them.
 """
@@ -30,11 +31,12 @@ from eventide.sources.tables import read_table
 
 COUNT_BITS = 20       # word frequencies are kept in a fixed table of 2**20 counters
 BLOCK_SHINGLES = 400_000  # shingles in one block of a tile
+SIGNED_SHINGLES = 1_600_000  # the same while only bitmaps are compared
 
 MARKS = 1 << 26  # bits of the tables that sort out what has no partner before it is shuffled
 
 KEYS = "doc_id bigint, n_shingles bigint, set_key bigint, tokens array<bigint>"
-SETS = "class_id bigint, shingle_set array<bigint>"
+ARROW = {"binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
 
 
 def _sets(batch: pa.RecordBatch, words: int):
@@ -115,6 +117,49 @@ def _tokens(values: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([mix(rarest ^ salt) for salt in salts]).view(np.int64)
 
 
+def _signature(values: np.ndarray) -> bytes:
+    """A bitmap of the hashed shingles of a set, with two to four bits for each."""
+    bits = max(6, (2 * len(values)).bit_length())
+    marks = np.zeros(1 << bits, bool)
+    marks[(values & np.uint64((1 << bits) - 1)).astype(np.int64)] = True
+    return np.packbits(marks, bitorder="little").tobytes()
+
+
+def _with_partner(table: pa.Table, percent: int) -> np.ndarray:
+    """Rows of a tile, or of its two blocks, whose bitmap leaves room for a link with another row."""
+    sizes, side = table["n_shingles"].to_numpy(), table["left"].to_numpy(zero_copy_only=False)
+    signatures = table["signature"].to_pylist()
+    widths = np.array([len(s) for s in signatures])
+    between = not side.all()
+    found = np.zeros(len(sizes), bool)
+
+    def maps(rows):
+        return np.frombuffer(b"".join(signatures[i] for i in rows), np.uint64)
+
+    for width in np.unique(widths):  # linked sets have equally wide bitmaps, or one is twice as wide
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        rows = np.concatenate([own, wider])
+        folded = np.bitwise_or.reduce(maps(wider).reshape(len(wider), 2, -1), 1) if len(wider) else np.empty((0, width // 8), np.uint64)
+        bitmaps = np.concatenate([maps(own).reshape(len(own), -1), folded])
+        for i, row in enumerate(own):
+            others = np.arange(i + 1, len(rows))
+            if found[row]:  # only rows without a partner are still of interest
+                others = others[~found[rows[others]]]
+            if between:
+                others = others[side[rows[others]] != side[row]]
+            size = sizes[rows[others]]
+            need = -(-percent * (sizes[row] + size) // (100 + percent))
+            fits = need <= np.minimum(sizes[row], size)
+            others, size, need = others[fits], size[fits], need[fits]
+            mine = np.bitwise_count(bitmaps[i] & ~bitmaps[others]).sum(1, dtype=np.int64)
+            theirs = np.bitwise_count(bitmaps[others] & ~bitmaps[i]).sum(1, dtype=np.int64)
+            partners = others[np.minimum(sizes[row] - mine, size - theirs) >= need]
+            if len(partners):
+                found[row] = True
+                found[rows[partners]] = True
+    return found
+
+
 def _links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
     """Links between the sets of one tile, or between its two blocks; enough of them to connect all linked sets."""
     keys = table["set_key"].to_numpy()
@@ -199,24 +244,40 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     postings = keyed.select("set_key", "n_shingles", "tokens").mapInArrow(partnered, "set_key bigint, n_shingles bigint, token bigint")
     members = written(postings.join(shared, "token").select("set_key", "n_shingles", "tile").distinct(), "tile-members")
-    tiles = members.groupBy("tile").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     classes = keyed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    compared = written(members.select("set_key").distinct().join(classes, "set_key"), "compared-sets")
-    chosen = spark.sparkContext.broadcast(marked(compared.where("class_id is not null"), "class_id"))
 
-    def sets(batches):
-        for batch in batches:
-            batch = batch.take(pa.array(np.flatnonzero(is_marked(chosen.value, batch.column("doc_id").fill_null(-1).to_numpy()))))
-            values = [v.view(np.int64) for _, v in _sets(batch, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], ["class_id", "shingle_set"])
-
-    shingle_sets = docs.mapInArrow(sets, SETS).join(compared, "class_id").select("set_key", "shingle_set")
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    placed = (members.join(tiles, "tile").withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("set_key", "tile", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-                      (F.col("block") <= F.col("other")).alias("left")))
-    links = (placed.join(shingle_sets, "set_key").groupBy("tile", "first", "second")
+    def described(members: DataFrame, describe, column: str, kind: str) -> DataFrame:
+        """Every member's ``set_key`` and a description of its set, computed anew from one document each."""
+        wanted = written(members.select("set_key").distinct().join(classes, "set_key"), "compared-sets")
+        chosen = spark.sparkContext.broadcast(marked(wanted.where("class_id is not null"), "class_id"))
+
+        def sets(batches):
+            for batch in batches:
+                batch = batch.take(pa.array(np.flatnonzero(is_marked(chosen.value, batch.column("doc_id").fill_null(-1).to_numpy()))))
+                found = [(_set_key(v), describe(v)) for _, v in _sets(batch, words)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array([k for k, _ in found], pa.int64()), pa.array([d for _, d in found], ARROW[kind])],
+                    ["class_id", "set_key", column])
+
+        return docs.mapInArrow(sets, f"class_id bigint, set_key bigint, {column} {kind}").join(wanted, ["class_id", "set_key"]).drop("class_id")
+
+    def placed(members: DataFrame, block_shingles: int) -> DataFrame:
+        """Members with the pairs of blocks of their tile in which they are compared."""
+        tiles = members.groupBy("tile").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
+        block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+        return (members.join(tiles, "tile").withColumn("block", block)
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                .select("set_key", "n_shingles", "tile", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                        (F.col("block") <= F.col("other")).alias("left")))
+
+    def likely(table: pa.Table) -> pa.Table:
+        return table.select(["set_key", "n_shingles", "tile"]).filter(pa.array(_with_partner(table, percent)))
+
+    signed = placed(members, SIGNED_SHINGLES).join(described(members, _signature, "signature", "binary"), "set_key")
+    members = written(signed.groupBy("tile", "first", "second").applyInArrow(likely, "set_key bigint, n_shingles bigint, tile bigint")
+                      .distinct(), "likely-members")
+    shingle_sets = described(members, lambda v: v.view(np.int64), "shingle_set", "array<bigint>")
+    links = (placed(members, BLOCK_SHINGLES).join(shingle_sets, "set_key").groupBy("tile", "first", "second")
              .applyInArrow(compare, "a bigint, b bigint"))
     by_class = (links.join(classes.select(F.col("set_key").alias("a"), F.col("class_id").alias("x")), "a")
                 .join(classes.select(F.col("set_key").alias("b"), F.col("class_id").alias("y")), "b")
