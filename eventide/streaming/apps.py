@@ -52,9 +52,13 @@ def start_leaderboard(spark: SparkSession, source: str, tables_dir: str, out: st
 
 
 def start_vitals(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:
-    """Vital alerts with the default thresholds (90 beats per minute, 38 degrees, one minute)."""
+    """Vital alerts with the default thresholds (90 beats per minute, 38 degrees, one minute).
+
+    Alerts are appended to the topic ``vital-alerts`` under ``out``, as JSON records keyed by patient.
+    """
     v = jobs.vitals_stream(jobs.read_stream(spark, source, jobs.LOG_SCHEMA))
-    return _start(jobs.vital_alert_stream(v), out, "vital_alerts", available_now=available_now)
+    return jobs.write_alert_topic(jobs.vital_alert_stream(v), "patient", f"{out}/vital_alerts", f"{out}/_checkpoints/vital_alerts",
+                                  "vital-alerts", available_now)
 
 
 def start_fraud(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:

@@ -91,37 +91,42 @@ def orders_latest_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stateful fraud detection
 
-FRAUD_STATE = "small_ts BIGINT, small_amount DOUBLE, last_ts BIGINT, last_amount DOUBLE"
+FRAUD_STATE = "timestamps ARRAY<BIGINT>, amounts ARRAY<DOUBLE>, last_timestamp BIGINT, last_amount DOUBLE"
 FRAUD_OUT = "accountId BIGINT, small_timestamp BIGINT, small_amount DOUBLE, timestamp BIGINT, amount DOUBLE"
 
 
 def fraud_state_fn(small: float = 1.0, large: float = 500.0, within_ms: int = 60_000):
-    """State function: per account, the pending small amount and the last transaction seen.
+    """State function: per account, the transactions not yet judged and the last one judged.
 
-    Rows of a micro-batch are sorted by (timestamp, amount); a transaction
-    is checked against its predecessor, which is either earlier in the batch
-    or the last transaction kept in state. The state expires through an
-    event-time timeout one minute after the last transaction.
+    Transactions wait until the watermark passes them. No earlier one can
+    arrive after that, so they are judged in the order (timestamp, amount),
+    however they were spread over micro-batches. Exact copies count once.
+    The state expires when a new transaction could no longer follow the last
+    one within ``within_ms``.
     """
+    def order(row):
+        return row[0], row[1] is not None, row[1] or 0.0
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (acct,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get if state.exists else None
-        rows = pd.concat(list(pdfs)).sort_values(["timestamp", "amount"])
+        (account,) = key
+        waiting, last = set(), (None, None)
+        if state.exists:
+            timestamps, amounts, *last = state.get
+            waiting = set(zip(timestamps, amounts))
+        for rows in pdfs:
+            waiting.update((int(t), None if pd.isna(a) else float(a)) for t, a in zip(rows["timestamp"], rows["amount"]))
+        passed = state.getCurrentWatermarkMs()
         out = []
-        prev = (last[2], last[3]) if last else None
-        for ts, amt in zip(rows["timestamp"], rows["amount"]):
-            if prev is not None and prev[0] is not None and (ts, amt) <= prev:
-                continue
-            if prev is not None and prev[1] is not None and prev[1] < small and amt > large \
-                    and ts - prev[0] < within_ms:
-                out.append((acct, int(prev[0]), float(prev[1]), int(ts), float(amt)))
-            prev = (int(ts), float(amt))
-        if prev is not None:
-            state.update((None, None, prev[0], prev[1]))
-            state.setTimeoutTimestamp(prev[0] + within_ms)
+        for row in sorted((r for r in waiting if r[0] <= passed), key=order):
+            if (None not in (*last, *row) and last[1] < small and row[1] > large and row[0] - last[0] < within_ms):
+                out.append((account, *last, *row))
+            last = row
+        waiting = sorted((r for r in waiting if r[0] > passed), key=order)
+        if waiting or last[0] + within_ms > passed:
+            state.update(([t for t, _ in waiting], [a for _, a in waiting], *last))
+            state.setTimeoutTimestamp(waiting[0][0] if waiting else last[0] + within_ms)
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame(out, columns=["accountId", "small_timestamp", "small_amount", "timestamp", "amount"])
 
@@ -131,12 +136,11 @@ def fraud_state_fn(small: float = 1.0, large: float = 500.0, within_ms: int = 60
 def fraud_alert_stream(transactions: DataFrame, watermark: str = "1 minute") -> DataFrame:
     """Fraud alerts as a stream keyed by account with expiring state.
 
-    Event time drives the watermark and the state timeout, so a replay gives
-    the same alerts. Transactions must arrive in order per account within
-    the watermark delay, since each transaction is compared with the one
-    received just before it.
+    An alert is raised once the watermark has passed its transaction, so a
+    replay gives the same alerts. Transactions may arrive in any order within
+    the watermark delay.
     """
-    t = (transactions.dropDuplicates(["accountId", "timestamp", "amount"])
+    t = (transactions.where("timestamp IS NOT NULL")
          .withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", watermark))
     return t.groupBy("accountId").applyInPandasWithState(
         fraud_state_fn(), FRAUD_OUT, FRAUD_STATE, "append", GroupStateTimeout.EventTimeTimeout)
@@ -156,8 +160,12 @@ def cpu_alert_stream(broker_stream: DataFrame, limit: float = 0.8) -> DataFrame:
 
 
 def dedupe_stream(log_stream: DataFrame) -> DataFrame:
-    """First arrival of every distinct (topic, key, value); the memory never expires."""
-    return log_stream.dropDuplicates(["topic", "key", "value"])
+    """The first record, in record order, of every distinct (topic, key, value).
+
+    In update mode a row replaces the one emitted before for the same message
+    if an earlier record arrives late. The memory never expires.
+    """
+    return shop.dedupe_redelivered_messages(log_stream)
 
 
 # ---------------------------------------------------------------- vitals
@@ -188,15 +196,19 @@ def vital_alert_stream(vitals: DataFrame, min_beats: int = 90, min_temperature:
     Pulse windows are emitted once final (the watermark passes window end
     plus grace), then joined with high temperatures of the same patient. The
     join also bounds temperatures by the window itself, so both join states
-    expire with the watermarks.
+    expire with the watermarks. Every temperature moves its side's time
+    forward, not only the high ones. A record that lands again counts once.
     """
-    pulses = (vitals.filter(F.col("topic") == "pulse-events").withWatermark("event_time", grace)
+    def once(topic: str) -> DataFrame:
+        return (vitals.filter(F.col("topic") == topic).withWatermark("event_time", grace)
+                .dropDuplicates(["partition", "offset", "event_time"]))
+
+    pulses = (once("pulse-events")
               .groupBy("patient", F.window("event_time", "60 seconds").alias("w"))
               .agg(F.count(F.lit(1)).alias("beats"), F.max("event_time").alias("last_pulse"))
               .filter(F.col("beats") >= min_beats))
-    temps = (vitals.filter((F.col("topic") == "body-temp-events") & (F.col("temperature") >= min_temperature))
-             .select(F.col("patient").alias("t_patient"), "temperature", F.col("event_time").alias("temperature_time"))
-             .withWatermark("temperature_time", grace))
+    temps = (once("body-temp-events").filter(F.col("temperature") >= min_temperature)
+             .select(F.col("patient").alias("t_patient"), "temperature", F.col("event_time").alias("temperature_time")))
     lo = F.make_dt_interval(secs=F.lit(within_seconds))
     cond = ((F.col("patient") == F.col("t_patient"))
             & (F.col("temperature_time") >= F.col("w.start") - lo)
@@ -253,12 +265,13 @@ def watch_duration_stream(log_stream: DataFrame, within: str = "1 hour") -> Data
         (F.unix_seconds("stopped_at") - F.unix_seconds("started_at")).alias("duration_seconds"))
 
 
-def write_alert_topic(alerts: DataFrame, key: str, path: str, checkpoint: str, topic: str = "alerts"):
+def write_alert_topic(alerts: DataFrame, key: str, path: str, checkpoint: str, topic: str = "alerts",
+                      available_now: bool = True):
     """Continuously append keyed JSON alert records (nulls kept) to a topic folder."""
     from eventide.sources.topics import keyed_records
     recs = keyed_records(alerts, key, alerts.columns, topic)
-    return (recs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .partitionBy("topic").trigger(availableNow=True).start())
+    w = recs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).partitionBy("topic")
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 # ---------------------------------------------------------------- leaderboard

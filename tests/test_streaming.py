@@ -1,5 +1,7 @@
 """Streams give the batch result, across many micro-batches, restarts and replays."""
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.plans import cards, gaming, shop
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
+from eventide.streaming.apps import start_fraud, start_vitals
 from eventide.streaming.upsert import UpsertTable
 from oracle import diff, tables_dir
 
@@ -52,31 +55,44 @@ def test_order_upsert_matches_batch(spark):
 
 def test_fraud_stream_matches_batch(spark, tmp_path):
     tx = read_table(spark, tables_dir("sf0.01"), "card_transactions")
+    later = spark.createDataFrame([(-1, 4_000_000_000_000, 1.0)], jobs.CARD_SCHEMA)  # moves time past all others
     src = str(tmp_path / "tx")
-    (tx.withColumn("_h", F.floor(F.col("timestamp") / (86_400_000 * 7))).repartition("_h")
-       .sortWithinPartitions("timestamp").drop("_h").write.parquet(src))
+    cuts = [0, *tx.approxQuantile("timestamp", [0.3, 0.6], 0.01), 5e12]
+    for lo, hi in zip(cuts, cuts[1:]):  # in time order between files, in none within a file
+        part = tx.unionByName(later).where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+        part.orderBy(F.rand(1)).coalesce(1).write.mode("append").parquet(src)
     s = spark.readStream.schema(jobs.CARD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
     q = (jobs.fraud_alert_stream(s).writeStream.format("memory").queryName("fraud_out")
          .option("checkpointLocation", str(tmp_path / "ck")).outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     got = spark.sql("SELECT * FROM fraud_out").collect()
     want = cards.fraud_alerts(tx).collect()
+    assert len(want) > 0
     assert diff(got, [tuple(r) for r in want]) == []
 
 
+def test_fraud_stream_judges_late_transactions_in_time_order(spark, tmp_path):
+    # made-up transactions: the small one arrives a file after the large one that follows it
+    src, out = str(tmp_path / "tx"), str(tmp_path / "out")
+    for rows in ([(1, 30_000, 600.0), (2, 5_000, 0.5), (2, 9_000, 700.0)], [(1, 10_000, 0.5), (1, 30_000, 600.0), (2, 7_000, None)],
+                 [(3, 900_000, 5.0)]):
+        spark.createDataFrame(rows, jobs.CARD_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        start_fraud(spark, src, out).awaitTermination()
+    got = spark.read.parquet(f"{out}/fraud_alerts").collect()
+    assert [tuple(r) for r in got] == [(1, 10_000, 0.5, 30_000, 600.0)]
+
+
 def test_dedupe_stream_matches_batch(spark, tmp_path):
     log = read_table(spark, tables_dir("sf0.01"), "shop_log")
     src = str(tmp_path / "shop")
-    (log.withColumn("_d", F.to_date("timestamp")).repartition("_d").sortWithinPartitions("timestamp", "partition",
-                                                                                         "offset")
-        .drop("_d").write.parquet(src))
-    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA)
-    q = (jobs.dedupe_stream(s).writeStream.format("memory").queryName("dedupe_out")
+    log.repartition(4).write.parquet(src)  # in no order of time
+    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
+    q = (jobs.dedupe_stream(s).writeStream.format("memory").queryName("dedupe_out").outputMode("complete")
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
-    got = spark.sql("SELECT topic, key, value FROM dedupe_out").collect()
-    want = shop.dedupe_redelivered_messages(log).select("topic", "key", "value").collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    want = shop.dedupe_redelivered_messages(log)
+    got = spark.table("dedupe_out").select(want.columns).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want.collect()))
 
 
 def test_message_counts_stream_matches_batch(spark, tmp_path):
@@ -95,7 +111,6 @@ def test_message_counts_stream_matches_batch(spark, tmp_path):
 
 def _far_future(spark, log, topic_values):
     """Append rows far in the future so every window and join state is final."""
-    import datetime as dt
     rows = [(t, 99, 0, dt.datetime(2030, 1, 1), b"ZZ", v.encode()) for t, v in topic_values]
     return log.unionByName(spark.createDataFrame(rows, jobs.LOG_SCHEMA))
 
@@ -111,7 +126,7 @@ def test_vital_alert_stream_matches_batch(spark, tmp_path):
                                    ("body-temp-events", '{"timestamp":"2030-01-01T00:00:00.000Z","temperature":36.0}')])
     src = str(tmp_path / "vitals")
     log.coalesce(1).write.parquet(src)
-    s = jobs.vitals_stream(jobs.read_stream(spark, src, jobs.LOG_SCHEMA).dropDuplicates(["topic", "partition", "offset"]))
+    s = jobs.vitals_stream(jobs.read_stream(spark, src, jobs.LOG_SCHEMA))
     q = (jobs.vital_alert_stream(s).writeStream.format("memory").queryName("vitals_out").outputMode("append")
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -121,6 +136,32 @@ def test_vital_alert_stream_matches_batch(spark, tmp_path):
     assert diff(got, [tuple(r) for r in want]) == []
 
 
+def _vitals(spark, pulses, temperatures):
+    """Made-up vitals of one patient: pulses and temperatures at the given seconds after midnight."""
+    midnight = dt.datetime(2024, 1, 1)
+
+    def record(topic, offset, second, **more):
+        at = midnight + dt.timedelta(seconds=second)
+        value = json.dumps({"timestamp": f"{at:%Y-%m-%dT%H:%M:%S}.000Z", **more})
+        return topic, 0, offset, at, b"P1", value.encode()
+
+    rows = [record("pulse-events", i, s) for i, s in enumerate(pulses)]
+    rows += [record("body-temp-events", i, s, temperature=t, unit="C") for i, (s, t) in enumerate(temperatures)]
+    return spark.createDataFrame(rows, jobs.LOG_SCHEMA)
+
+
+def test_vitals_job_counts_relanded_pulses_once_and_needs_no_later_fever(spark, tmp_path):
+    calm = [(5, 39.0), (600, 36.5)]
+    for name, pulses, copies, alerts in (("again", 60, 2, 0), ("fast", 95, 1, 1)):
+        src, out = str(tmp_path / name), str(tmp_path / f"{name}-out")
+        log = _vitals(spark, [i * 59 / pulses for i in range(pulses)] + [600], calm)
+        for _ in range(copies):
+            log.coalesce(1).write.mode("append").parquet(src)
+        start_vitals(spark, src, out).awaitTermination()
+        got = spark.read.schema("key STRING, value STRING, topic STRING").parquet(f"{out}/vital_alerts").collect()
+        assert [(r["topic"], r["key"], json.loads(r["value"])["beats"]) for r in got] == [("vital-alerts", "P1", pulses)] * alerts
+
+
 def test_season_changes_derived_with_sql(spark, tmp_path):
     from eventide.plans import media
     log = read_table(spark, tables_dir("sf0.01"), "media_log")
@@ -243,7 +284,8 @@ def test_apps_start_and_finish(spark, tmp_path):
     for q in apps.start_shop_analytics(spark, src, folder, str(tmp_path / "out")):
         q.awaitTermination()
         assert q.exception() is None
-    assert spark.read.parquet(str(tmp_path / "out" / "paid_orders")).count() >= 0
+    want = shop.paid_payment_count(read_table(spark, folder, "shop_log")).first()
+    assert spark.read.parquet(str(tmp_path / "out" / "paid_orders")).count() == want["paid_orders"] > 0
 
 
 def test_order_status_stream_matches_batch(spark, tmp_path):
