@@ -1,61 +1,84 @@
 """Removal of repeated lines across documents, in DataFrame functions only.
 
 A line repeats another when both have the same words, ignoring case, or, for lines of at
-least eight words, when one word was replaced, added or removed. The earliest line, by
-doc_id and line number, stays.
-
-One changed word leaves the first or the last half of a line as it was. Only lines that
-share a half with another line are looked at further. Each of them emits its deletion
-neighbourhood: the line without one word of its other half, for every word, as hashed keys. Lines
-with an equal variant are compared word by word. Of all lines with the same variant only
-the earliest matters, so no pairs within a group are built.
+least five words, when few words were replaced, added or removed: one word in ten of the
+longer line, and one in lines under twenty words. The earliest line, by doc_id and line
+number, stays.
+
+``k`` changed words leave at least one run of a line's words as it was, and the number of
+words gives the least length of the longest such run. Every line therefore has as keys the
+smallest hash of four words in each window of that length: two lines with a common run
+choose the same one in it, wherever it stands. Lines under ten words have their deletion
+neighbourhood as keys: the line without one word, for every word. Lines with a common key
+are compared word by word, first with the earliest line of each key. Most copies match that
+one, so the pairs within a large group of copies are not built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import written
 from eventide.sources.tables import read_table
 
-LEAST_WORDS = 8  # shorter lines repeat only exactly
+LEAST_WORDS = 5  # shorter lines repeat only exactly
+WORDS_PER_EDIT = 10
+GRAM = 4  # words hashed together as a key
 
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), "[ \\t\\r\\f\\x0B]+"), "")
 
 
-def _edges(words: Column) -> Column:
-    """The first and the last half of a line, hashed: ``key, first, length``.
+def _edits_allowed(n: Column) -> Column:
+    """How many words may differ when the longer line has n words."""
+    return F.greatest(F.lit(1), F.floor(n / WORDS_PER_EDIT).cast("int"))
 
-    Lines with an even number of words also have the halves of a line with one word less.
-    """
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once even if a lambda in it reads it for every element."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _keys(words: Column) -> Column:
+    """Hashes of which two lines within the allowed edits have at least one in common."""
     n = F.size(words)
+    k = _edits_allowed(n)
+    run = F.ceil((WORDS_PER_EDIT - 1) * k / (k + 1)).cast("int")  # the least that k edits leave whole in 10 k words
+    window = run - (GRAM - 1)
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    grams = _let(hashes, lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - (GRAM - 1)), lambda i: F.xxhash64(F.slice(h, i, GRAM))))
+    chosen = _let(grams, lambda g: F.transform(F.sequence(F.lit(1), F.size(g) - window + 1), lambda i: F.array_min(F.slice(g, i, window))))
+    without = _let(hashes, lambda h: F.transform(F.sequence(F.lit(0), F.size(h)), lambda i: F.xxhash64(F.lit("short"), F.filter(h, lambda _, j: j != i))))
+    return F.array_distinct(F.when(n >= WORDS_PER_EDIT, chosen).when(n == WORDS_PER_EDIT - 1, F.concat(chosen, without)).when(n >= LEAST_WORDS, without))
 
-    def halves(k):
-        k = F.floor(k).cast("int")
-        return F.array(F.struct(F.xxhash64(F.lit("first"), k, F.slice(words, F.lit(1), k)).alias("key"), F.lit(True).alias("first"), k.alias("length")),
-                       F.struct(F.xxhash64(F.lit("last"), k, F.slice(words, -k, k)).alias("key"), F.lit(False).alias("first"), k.alias("length")))
 
-    return F.when(n >= LEAST_WORDS, F.when(n % 2 == 1, halves(n / 2)).otherwise(F.concat(halves(n / 2), halves((n - 1) / 2))))
+def _coded(words: Column, seed: int) -> Column:
+    """A string with one character for each word, chosen by hash, so string distances count words."""
+    point = lambda w: F.lpad(F.hex(F.xxhash64(F.lit(seed), w).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, point), "")), "UTF-32")
 
 
-def _one_edit(a: Column, b: Column) -> Column:
-    """Whether two word arrays differ by at most one replaced, added or removed word."""
-    def same(x, y):
-        first = F.array_position(F.zip_with(x, y, lambda v, w: v.eqNullSafe(w)), False)
-        return F.when(first > 0, first - 1).otherwise(F.size(x))
+def _near(pairs: DataFrame, coded: DataFrame) -> DataFrame:
+    """The pairs ``at, kept`` within the allowed edits, as ``at, near`` with the earliest kept line and its edits.
 
-    longest = F.greatest(F.size(a), F.size(b))
-    return same(a, b) + same(F.reverse(a), F.reverse(b)) >= longest - 1
+    Two words may have the same character in one coding, but hardly in both.
+    """
+    both = pairs.join(coded, "at").join(coded.select(F.col("at").alias("kept"), *[F.col(c).alias(f"kept_{c}") for c in ("n", "one", "two")]), "kept")
+    allowed = _edits_allowed(F.greatest("n", "kept_n"))
+    edits = [F.call_function("levenshtein", F.col(c), F.col(f"kept_{c}"), allowed) for c in ("one", "two")]  # -1 above the limit
+    return (both.select("at", "kept", F.when(F.least(*edits) >= 0, F.greatest(*edits)).alias("edits")).where("edits is not null")
+            .groupBy("at").agg(F.min(F.struct("kept", "edits")).alias("near")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id, line_no, kept_doc_id, kept_line_no, edits``.
 
     Reads ``doc_id, text``. Lines end with a line feed and are numbered from 0. ``edits`` is
-    0 for the same words and 1 for one changed word; the kept columns name the earliest such
+    the number of changed words, 0 for the same words; the kept columns name the earliest such
     line, which may itself repeat a still earlier one. Blank lines and null texts
     give no rows. ``doc_id`` must identify a row; rows without one are left out.
     """
@@ -63,45 +86,37 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = written(
         split.select("doc_id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
-        .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), _edges(F.col("words")).alias("edges")),
+        .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), F.size("words").alias("n_words"), _keys(F.col("words")).alias("keys")),
         "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), F.first("edges").alias("edges")), "distinct-lines")
+    distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), F.first("n_words").alias("n_words"), F.first("keys").alias("keys")), "distinct-lines")
 
-    edges = distinct.where("edges is not null").select("at", F.explode("edges").alias("edge")).select("at", "edge.*")
-    shared = edges.groupBy("key").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low <> high").select("key")
-    close = edges.join(shared, "key", "left_semi").groupBy("at").agg(F.collect_list(F.struct("key", "first", "length")).alias("edges"))
-    close = close.groupBy("at.doc_id").agg(F.collect_list(F.struct(F.col("at.line_no").alias("line_no"), "edges")).alias("close"))
+    keyed = distinct.where("keys is not null").select(F.explode("keys").alias("key"), "at.doc_id", "at.line_no", "n_words")
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    held = written(keyed.join(shared, "key", "left_semi").select("key", place.alias("at"), "n_words"), "shared-keys")
+    close = held.select("at").distinct().groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("close"))
     # the lines of one document that need a closer look, with their words
-    looked = written(
-        docs.join(close, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("close").alias("close"))
-        .select(F.struct("doc_id", "close.line_no").alias("at"), _words(F.get("all", F.col("close.line_no"))).alias("words"), "close.edges"), "close-lines")
-
-    # Lines of n words with an equal variant at the same position differ by one replaced word.
-    # A variant that equals a whole line means one word added or removed.
-    halved = looked.select("at", "words", F.explode("edges").alias("edge")).select(
-        "at", "edge.key", F.size("words").alias("n"),
-        F.when(F.col("edge.first"), F.slice("words", F.col("edge.length") + 1, F.size("words"))).otherwise(F.slice("words", F.lit(1), F.size("words") - F.col("edge.length"))).alias("rest"))
-    size = F.size("rest")
-    without = F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64("key", F.slice("rest", F.lit(1), i - 1), F.slice("rest", i + 1, size)))
-    removed = halved.select("at", "n", size.alias("size"), F.posexplode(F.concat(without, F.array(F.xxhash64("key", "rest")))).alias("place", "variant"))
-    replaced = F.struct(F.xxhash64("variant", "place", "n").alias("key"), F.lit("replaced").alias("role"))
-    either = F.struct(F.col("variant").alias("key"), F.when(F.col("place") == F.col("size"), "shorter").otherwise("longer").alias("role"))
-    roles = F.when(F.col("place") == F.col("size"), F.array(either)).otherwise(F.array(replaced, either))
-    keyed = written(removed.select("at", F.explode(roles).alias("v")).select("at", "v.*"), "line-variants")
-    earliest = keyed.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("at"))).alias(r) for r in ("replaced", "longer", "shorter")], F.count("*").alias("n")).where("n > 1").drop("n")
-    other = F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
-    pairs = keyed.join(earliest, "key").select("at", other.alias("kept")).where("kept < at").distinct()
-    near = (pairs.join(looked, "at").join(looked.select(F.col("at").alias("kept"), F.col("words").alias("kept_words")), "kept")
-            .where(_one_edit(F.col("words"), F.col("kept_words"))).groupBy("at").agg(F.min("kept").alias("near")))
+    looked = docs.join(close, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("close").alias("line_no"))
+    looked = looked.select(place.alias("at"), _words(F.get("all", F.col("line_no"))).alias("words"))
+    coded = written(looked.select("at", F.size("words").alias("n"), _coded(F.col("words"), 1).alias("one"), _coded(F.col("words"), 2).alias("two")), "close-lines")
+
+    earliest = held.groupBy("key").agg(F.min("at").alias("kept"))
+    firsts = written(held.join(earliest, "key").where("kept < at").select("at", "kept").distinct(), "first-pairs")
+    found = written(_near(firsts, coded), "first-matches")
+    # Only lines that share a key with a line before their match, or have none, can have an earlier one.
+    open_lines = (firsts.groupBy("at").agg(F.min("kept").alias("lowest")).join(found, "at", "left")
+                  .where("near is null or lowest < near.kept").select("at", F.coalesce("near.kept", "at").alias("before")))
+    others = held.select("key", F.col("at").alias("kept"), F.col("n_words").alias("kept_words"))
+    rest = (held.join(open_lines, "at").join(others, "key").where("kept < before")
+            .where(F.abs(F.col("n_words") - F.col("kept_words")) <= _edits_allowed(F.greatest("n_words", "kept_words")))
+            .select("at", "kept").distinct().join(firsts, ["at", "kept"], "left_anti"))
+    near = found.unionByName(_near(rest, coded)).groupBy("at").agg(F.min("near").alias("near"))
 
     repeated = distinct.join(near, "at", "left").where("n > 1 or near is not null").select("h1", "h2", "at", "near")
-    here = F.struct(F.col("doc_id"), F.col("line_no"))
-    kept = F.when(here == F.col("at"), F.col("near")).otherwise(F.least("at", "near"))
-    return (lines.join(repeated, ["h1", "h2"]).select("doc_id", "line_no", kept.alias("kept"), F.col("at"))
-            .where("kept is not null")
-            .select("doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"),
-                    F.when(F.col("kept") == F.col("at"), 0).otherwise(1).alias("edits")))
+    first = F.struct(F.col("at").alias("kept"), F.lit(0).alias("edits"))
+    kept = F.when(place == F.col("at"), F.col("near")).otherwise(F.coalesce("near", first))
+    return (lines.join(repeated, ["h1", "h2"]).select("doc_id", "line_no", kept.alias("found")).where("found is not null")
+            .select("doc_id", "line_no", F.col("found.kept.doc_id").alias("kept_doc_id"), F.col("found.kept.line_no").alias("kept_line_no"), "found.edits"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -66,6 +66,38 @@ def test_lines_with_one_changed_word_repeat(spark):
     assert kept == {0: f"short one\n{line}\n\n", 1: "", 2: "short two", 3: None}
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_repeated_lines_equal_all_pairs(spark):
+    r = random.Random(5)
+    lines = []
+    for i in range(240):  # invented lines of 4 to 63 words, each in four versions with up to a tenth of the words changed, or a few more
+        words = prose(100 + i // 4, 4 + i // 4).split()
+        for _ in range(r.randrange(len(words) // 10 + 3) if i % 4 else 0):
+            at = r.randrange(len(words))
+            words[at:at + r.randrange(2)] = r.choice([[], ["new"], [r.choice(WORDS)]])
+        lines.append(words)
+    expected = {}
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longest = max(len(a), len(b))
+            edits = word_edits(a, b) if abs(len(a) - len(b)) <= longest // 10 + 1 else longest
+            if a == b or min(len(a), len(b)) >= 5 and edits <= max(1, longest // 10):
+                expected[i] = (j, edits)
+                break
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id bigint, text string")
+    assert {x.doc_id: (x.kept_doc_id, x.edits) for x in line_duplicates.repeated_lines(df).collect()} == expected
+    assert {edits for _, edits in expected.values()} >= {0, 1, 2, 3, 4, 5}
+    assert any(edits == 1 and len(lines[i]) < 8 for i, (_, edits) in expected.items())
+
+
 def test_benchmark_items_are_found_whole_and_slightly_changed(spark, docs):
     items = spark.createDataFrame([(7, prose(9, 30)), (8, prose(77, 30)), (9, None), (10, "")], "item_id bigint, text string")
     assert [(r.doc_id, r.item_id, r.start_word, r.similarity) for r in decontamination.leaked_items(docs, items).collect()] == [(8, 7, 60, 1.0)]
