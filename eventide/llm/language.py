@@ -24,9 +24,9 @@ from eventide.sources.tables import read_table
 ORDER = 4
 DISCOUNT = 0.75
 LEAST_SHARE = 1e-6   # n-grams rarer than this in a language are left out, so a model has at most a million
-CALIBRATION = 5_000  # learning documents scored to set the limits of rejection
 LEAST_CHARS = 20     # shorter texts are not rejected for their cross-entropy
-MARGIN = 1.0         # nats a character above the worst calibration text
+USUAL = 0.99         # share of a language's learning texts that counts as usual; the rest may be junk
+MARGIN = 0.9         # nats a character above the usual texts; clean texts not learned from lie within 0.8, almost all in other languages above 0.9
 UNKNOWN = "und"
 
 
@@ -138,7 +138,7 @@ def kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMode
 def train_languages(texts: DataFrame) -> LanguageModels:
     """Learn from all rows of ``text, lang``; rows without either are ignored.
 
-    Counts come from all texts; only the limits of rejection are set on a sample of ``CALIBRATION`` texts.
+    Counts and the limits of rejection come from all texts.
     """
     texts = texts.where("text is not null and lang is not null").select("text", "lang")
 
@@ -177,17 +177,18 @@ def train_languages(texts: DataFrame) -> LanguageModels:
         for batch in batches:
             for start, end in slices(batch.column("text")):
                 entropy, number = shared.value.cross_entropy(batch.column("text").slice(start, end - start))
-                yield pa.RecordBatch.from_arrays([pa.array(entropy.argmin(1)), pa.array(entropy.min(1)), pa.array(number)], ["best", "entropy", "number"])
+                langs = batch.column("lang").slice(start, end - start)
+                own = np.array([place.get(lang, 0) for lang in langs.to_pylist()], int)
+                yield pa.RecordBatch.from_arrays([langs, pa.array(entropy[np.arange(len(own)), own]), pa.array(number)], ["lang", "entropy", "number"])
 
     if by_language:
-        hashed = F.xxhash64("text")
-        last = texts.select(hashed.alias("h")).distinct().orderBy("h").limit(CALIBRATION).agg(F.max("h")).first()[0]
-        sample = texts.where(hashed <= last)
-        worst = (sample.mapInArrow(scores, "best bigint, entropy double, number bigint").where(F.col("number") >= LEAST_CHARS)
-                 .groupBy("best").agg(F.max("entropy").alias("entropy")).collect())
-        models.limits = np.full(len(models.languages), np.inf)
-        for r in worst:
-            models.limits[r["best"]] = r["entropy"] + MARGIN
+        place = {lang: j for j, lang in enumerate(models.languages)}
+        usual = lambda texts: F.percentile_approx(F.when(texts, F.col("entropy")), USUAL, 10_000)
+        limits = (texts.mapInArrow(scores, "lang string, entropy double, number bigint").where("number > 0").groupBy("lang")
+                  .agg(F.coalesce(usual(F.col("number") >= LEAST_CHARS), usual(F.lit(True))).alias("entropy")).collect())
+        models.limits = np.empty(len(models.languages))
+        for r in limits:
+            models.limits[place[r["lang"]]] = r["entropy"] + MARGIN
     return models
 
 

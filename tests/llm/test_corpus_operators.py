@@ -168,6 +168,18 @@ def test_languages_are_told_apart(spark):
     assert all(found[i].lang_pred == "und" and found[i].rejected for i in (900, 901))
 
 
+def test_foreign_text_is_rejected_despite_junk_among_the_learning_texts(spark):
+    junk = "token = " + "".join(random.Random(1).choice("bcdfghjkqvwxz") for _ in range(60))  # made up for this test, no real key
+    learnt = [(i, prose(i, 40), "xx") for i in range(400)] + [(400, junk, "xx")] + [(500 + i, prose(500 + i, 3), "yy") for i in range(3)]
+    models = language.train_languages(spark.createDataFrame(learnt, "doc_id bigint, text string, lang string"))
+    assert np.isfinite(models.limits).all()  # also for a language with short texts only
+    foreign = ["Все люди рождаются свободными и равными в своём достоинстве и правах", "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności"]
+    clean = [prose(1000 + i, 10 + i) for i in range(100)]
+    found = language.languages(spark.createDataFrame(list(enumerate(foreign + clean)), "doc_id bigint, text string"), models).collect()
+    assert sorted(r.doc_id for r in found if r.rejected) == [0, 1, 2]
+
+
 def test_vector_links_equal_all_pairs(spark):
     r = np.random.default_rng(3)
     centres = r.normal(size=(40, 16))
