@@ -32,8 +32,15 @@ UNKNOWN = "und"
 
 @lru_cache(maxsize=1)
 def letters() -> np.ndarray:
-    """For every character of the basic plane, its lower-case letter, or 0 for what is no letter."""
-    return np.array([ord(chr(c).lower()[0]) if not 0xD800 <= c < 0xE000 and chr(c).isalpha() else 0 for c in range(65_536)], np.uint64)
+    """For every character, a code of 16 bits for its lower-case letter, or 0 for what is no letter.
+
+    Letters above the basic plane share the codes from 0xD800 to 0xF8FF, which no letter has.
+    """
+    def code(c):
+        letter = ord(chr(c).lower()[0]) if chr(c).isalpha() else 0
+        return letter if letter < 65_536 else 0xD800 + letter % 0x2100
+
+    return np.array([code(c) for c in range(0x110000)], np.uint64)
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +52,7 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     own = [t or "" for t in texts.to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(t) + 1 for t in own])])
     codes = np.frombuffer("\n".join([*own, ""]).encode("utf-32-le", "replace"), np.uint32)
-    chars = letters()[np.where(codes < 65_536, codes, 0x4E00)]
+    chars = letters()[codes]
     later = lambda x: np.concatenate([np.zeros(1, np.uint64), x[:-1]])
     before = later(chars)
     inside = before > 0

@@ -162,10 +162,11 @@ def test_severity_rises_with_the_grade(spark):
 
 def test_languages_are_told_apart(spark):
     make = lambda lang, i: re.sub("[aeiou]", lambda m: {"xx": m[0], "yy": "öüäßy"["aeiou".index(m[0])]}[lang], prose(i, 40))
-    rows = [(i, make(("xx", "yy")[i % 2], i), ("xx", "yy")[i % 2]) for i in range(200)] + [(900, None, "xx"), (901, "12 !?", None)]
+    rows = [(i, make(("xx", "yy")[i % 2], i), ("xx", "yy")[i % 2]) for i in range(200)] + [(900, None, "xx"), (901, "12 !?", None), (902, "😀🎉 12 👍🏽!", None), (903, "🚀" * 50, None)]
     found = {r.doc_id: r for r in language.identify_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
     assert all(found[i].lang_pred == lang and not found[i].rejected for i, _, lang in rows[:200])
-    assert all(found[i].lang_pred == "und" and found[i].rejected for i in (900, 901))
+    assert all(found[i].lang_pred == "und" and found[i].rejected for i in (900, 901, 902, 903))
+    assert language.letters()[ord("𐐀")] == language.letters()[ord("𐐨")] > 0  # letters of any plane count
 
 
 def test_foreign_text_is_rejected_despite_junk_among_the_learning_texts(spark):
