@@ -22,6 +22,7 @@ from eventide.operators.joins import asof_join, versions_from_changelog
 from eventide.session import materialize, new_work_dir
 from eventide.sources.logs import RECORD_ORDER, decode, is_json_object, key_number, records, text_of
 from eventide.sources.tables import read_table
+from eventide.sources.topics import write_topic
 
 SCORE_SCHEMA = "playerId BIGINT, productId BIGINT, score DOUBLE"
 PLAYER_SCHEMA = "id BIGINT, name STRING"
@@ -30,27 +31,30 @@ BOARD_SCHEMA = "partition INT, offset BIGINT, game_id BIGINT, place INT, score D
 
 # ---------------------------------------------------------------- inputs
 
-def decoded_scores(score_log: DataFrame) -> DataFrame:
-    """Distinct score records that are JSON objects, with typed fields."""
-    df = records(score_log, "score-events", ["timestamp", "value"])
+def decoded_scores(score_log: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Distinct score records that are JSON objects, with typed fields.
+
+    ``with_copies`` leaves records that landed twice to the caller.
+    """
+    df = score_log.filter(F.col("topic") == "score-events") if with_copies else records(score_log, "score-events", ["timestamp", "value"])
     return (decode(df, SCORE_SCHEMA)
             .select("partition", "offset", "timestamp",
                     F.col("v.playerId").alias("player_id"), F.col("v.productId").alias("game_id"),
                     F.col("v.score").alias("score")))
 
 
-def accepted_scores(score_log: DataFrame) -> DataFrame:
+def accepted_scores(score_log: DataFrame, with_copies: bool = False) -> DataFrame:
     """Score records with a player, a game and a non-null score."""
-    return decoded_scores(score_log).filter(
+    return decoded_scores(score_log, with_copies).filter(
         F.col("player_id").isNotNull() & F.col("game_id").isNotNull() & F.col("score").isNotNull())
 
 
-def player_changelog(player_log: DataFrame) -> DataFrame:
+def player_changelog(player_log: DataFrame, with_copies: bool = False) -> DataFrame:
     """Player records keyed by id; ``present`` is false for tombstones.
 
     Records whose non-null value is not JSON are ignored.
     """
-    df = records(player_log, "players", ["timestamp", "key", "value"])
+    df = player_log.filter(F.col("topic") == "players") if with_copies else records(player_log, "players", ["timestamp", "key", "value"])
     text = text_of("value")
     return (df.withColumn("_t", text)
               .filter(F.col("value").isNull() | is_json_object(F.col("_t")))
@@ -211,6 +215,31 @@ def score_chunks_per_player(score_log: DataFrame, n: int = 3, bucket: str = "hou
                          F.avg("score").alias("score_mean")])
 
 
+def rekeyed_scores(score_log: DataFrame, partitions: int = 10, bucket: str = "hour") -> DataFrame:
+    """The score feed as records of a topic keyed by player: its log columns, and where each record came from.
+
+    Equal keys share a partition. New offsets number each partition's records from 0 in record
+    order; the numbering is a bucketed scan, so one player's scores are numbered by many tasks.
+    """
+    log = records(score_log, "score-events", ["timestamp", "value"])
+    player = decode(log, SCORE_SCHEMA).select(*RECORD_ORDER, "value", F.col("v.playerId").cast("string").alias("record_key"))
+    keyed = player.filter(F.col("record_key").isNotNull()).withColumn("new_partition", F.pmod(F.xxhash64("record_key"), F.lit(partitions)).cast("int"))
+    numbered = scans.sequence_number(keyed, ["new_partition"], RECORD_ORDER, F.date_trunc(bucket, "timestamp"), out="new_offset")
+    return numbered.withColumn("new_offset", F.col("new_offset") - 1)
+
+
+def write_scores_by_player(score_log: DataFrame, path: str, topic: str = "scores-by-player", partitions: int = 10) -> None:
+    """Land the re-keyed scores as a topic, values unchanged."""
+    r = rekeyed_scores(score_log, partitions)
+    write_topic(r.select(F.lit(topic).alias("topic"), F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"), "timestamp",
+                         F.col("record_key").cast("binary").alias("key"), "value"), path)
+
+
+def scores_keyed_by_player(score_log: DataFrame) -> DataFrame:
+    """Where each score record goes in the topic keyed by player."""
+    return rekeyed_scores(score_log).select("partition", "offset", "record_key", "new_partition", "new_offset")
+
+
 def game_daily_activity(score_log: DataFrame, games: DataFrame) -> DataFrame:
     """Per game and UTC day: scores, distinct players, best and mean score."""
     s = accepted_scores(score_log)
@@ -240,7 +269,7 @@ def json_functions(score_log: DataFrame) -> DataFrame:
     df = df.withColumn("is_json", is_json_object(F.col("_t")))
     v = F.from_json(F.col("_t"), SCORE_SCHEMA, {"allowNonNumericNumbers": "false"})
     df = df.withColumn("v", F.when(F.col("is_json"), v))
-    num = lambda c: F.coalesce(c.cast("string"), F.lit("null"))
+    num = lambda c: F.coalesce(c.cast("string"), F.lit("null"))
     encoded = F.concat(F.lit('{"playerId":'), num(F.col("v.playerId")),
                        F.lit(',"productId":'), num(F.col("v.productId")),
                        F.lit(',"score":'), F.coalesce(plain_double_text(F.col("v.score")), F.lit("null")),
@@ -351,6 +380,10 @@ def score_chunks_per_player_job(spark: SparkSession, tables_dir: str) -> DataFra
     return score_chunks_per_player(read_table(spark, tables_dir, "score_log"))
 
 
+def scores_keyed_by_player_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scores_keyed_by_player(read_table(spark, tables_dir, "score_log"))
+
+
 def game_daily_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return game_daily_activity(*_logs(spark, tables_dir, "score_log", "games"))
 

@@ -41,13 +41,14 @@ def record_order():
     return F.struct(*[F.col(c) for c in RECORD_ORDER])
 
 
-def feed(shop_log: DataFrame, topic: str) -> DataFrame:
+def feed(shop_log: DataFrame, topic: str, with_copies: bool = False) -> DataFrame:
     """Decoded records of one shop topic: partition, offset, timestamp and the message fields.
 
     Only the columns the decoding needs are read; the record key is not (the
-    messages carry their ids).
+    messages carry their ids). ``with_copies`` leaves records that landed twice to the caller.
     """
-    df = records(shop_log, topic, ["timestamp", "value"])
+    columns = ["topic", "partition", "offset", "timestamp", "value"]
+    df = shop_log.filter(F.col("topic") == topic).select(*columns) if with_copies else records(shop_log, topic, columns)
     d = decode(df, SCHEMAS[topic])
     return d.select("partition", "offset", "timestamp", "v.*")
 
@@ -436,14 +437,12 @@ def order_status(shop_log: DataFrame) -> DataFrame:
                     F.col("a.city").alias("city"), F.coalesce(last["timestamp"], "first_at").alias("updated_at"))
 
 
-def payment_ledger(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
-    """One payment per order: order messages set price and PAYABLE, a paid payment makes it PAYED for good.
+def _payment_events(shop_log: DataFrame, bucket: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What sets an order's payment: all order ids, the payment that paid each, and order messages before it.
 
-    The first PAYED payment fixes the outcome; order messages before it set
-    the price, and each one that changes the price (or the first one) counts
-    as a change. The previous message per order comes from a bucketed scan.
+    Each order message carries the one before it as ``prev``, found with a bucketed scan.
     """
-    rank = lambda is_pay: F.struct(*[F.col(c) for c in RECORD_ORDER], F.lit(is_pay).alias("is_pay"))
+    rank = lambda is_pay: F.struct(*[F.col(c) for c in RECORD_ORDER], F.lit(is_pay).alias("is_pay"))
     o = (orders(shop_log).filter(~F.col("status").eqNullSafe("CREATED"))
          .select(F.col("id").alias("order_id"), *RECORD_ORDER, "price", rank(0).alias("ord")))
     p = (payments(shop_log).filter(F.col("orderRef").isNotNull())
@@ -453,6 +452,17 @@ def payment_ledger(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
     before = o.join(paid, "order_id", "left").filter(F.col("tpay").isNull() | (F.col("ord") < F.col("tpay")))
     before = scans.previous_row(before, ["order_id"], RECORD_ORDER, F.date_trunc(bucket, "timestamp"), ["price"],
                                 out="prev")
+    return ids, paid, before
+
+
+def payment_ledger(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
+    """One payment per order: order messages set price and PAYABLE, a paid payment makes it PAYED for good.
+
+    The first PAYED payment fixes the outcome; order messages before it set
+    the price, and each one that changes the price (or the first one) counts
+    as a change.
+    """
+    ids, paid, before = _payment_events(shop_log, bucket)
     changed = F.when(F.col("prev").isNull() | ~F.col("prev.price").eqNullSafe(F.col("price")), 1).otherwise(0)
     per = before.groupBy("order_id").agg(F.max(F.struct("ord", "price")).alias("last"),
                                          F.sum(changed).alias("n"))
@@ -464,6 +474,25 @@ def payment_ledger(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
                     F.col("tpay.timestamp").alias("paid_at"), changes.cast("int").alias("changes"))
 
 
+def payment_status_changes(shop_log: DataFrame, bucket: str = "day") -> DataFrame:
+    """Every record that changed an order's payment, with the status before it.
+
+    An order message changes the payment when it is the order's first or brings another
+    price; the first PAYED payment is the last change.
+    """
+    _, paid, before = _payment_events(shop_log, bucket)
+    by_order = before.filter(F.col("prev").isNull() | ~F.col("prev.price").eqNullSafe(F.col("price"))).select(
+        "order_id", F.lit("order").alias("topic"), "partition", "offset",
+        F.when(F.col("prev").isNull(), "CREATED").otherwise("PAYABLE").alias("status_before"), F.lit("PAYABLE").alias("status"),
+        "price", F.col("timestamp").alias("changed_at"))
+    last = before.groupBy("order_id").agg(F.max(F.struct("ord", "price")).alias("last"))
+    by_payment = paid.join(last, "order_id", "left").select(
+        "order_id", F.lit("payment").alias("topic"), "tpay.partition", "tpay.offset",
+        F.when(F.col("last").isNull(), "CREATED").otherwise("PAYABLE").alias("status_before"), F.lit("PAYED").alias("status"),
+        F.col("last.price").alias("price"), F.col("tpay.timestamp").alias("changed_at"))
+    return by_order.unionByName(by_payment)
+
+
 def shipments(shop_log: DataFrame) -> DataFrame:
     """One shipment per order: latest count per article ever listed, latest city, shipped flag."""
     o = orders(shop_log)
@@ -481,14 +510,62 @@ def shipments(shop_log: DataFrame) -> DataFrame:
                       F.when(F.col("shipped"), F.lit("SHIPPED")).otherwise(F.lit("CREATED")).alias("status"))
 
 
+def picked_items(shop_log: DataFrame) -> DataFrame:
+    """One row per item of a shipping message: its place, time, warehouse topic and count."""
+    s = feed(shop_log, "shipping").filter(F.col("orderRef").isNotNull())
+    e = s.select(*RECORD_ORDER, F.posexplode("items").alias("pos", "it")).filter(F.col("it.article").isNotNull())
+    return e.select(*RECORD_ORDER, (F.col("pos") + 1).cast("int").alias("position"),
+                    F.concat(F.lit("article/"), F.col("it.article"), F.lit("/picked")).alias("out_topic"), F.col("it.count").alias("count"))
+
+
 def picked_item_messages(shop_log: DataFrame) -> DataFrame:
     """Warehouse pick messages ``article/<id>/picked`` carrying each item count."""
-    s = feed(shop_log, "shipping").filter(F.col("orderRef").isNotNull())
-    e = s.select("partition", "offset", F.posexplode("items").alias("pos", "it")).filter(
-        F.col("it.article").isNotNull())
-    return e.select("partition", "offset", (F.col("pos") + 1).cast("int").alias("position"),
-                    F.concat(F.lit("article/"), F.col("it.article"), F.lit("/picked")).alias("out_topic"),
-                    F.coalesce(F.col("it.count").cast("string"), F.lit("null")).alias("payload"))
+    return picked_items(shop_log).select("partition", "offset", "position", "out_topic",
+                                         F.coalesce(F.col("count").cast("string"), F.lit("null")).alias("payload"))
+
+
+def articles_bought_together(shop_log: DataFrame, block: int = 64) -> DataFrame:
+    """For each pair of articles, the paid orders that hold both, and those that hold each.
+
+    An order's sorted articles are cut into blocks, and pairs of blocks are spread over the
+    cluster before they are paired, so an order with very many articles is worked on by
+    many tasks.
+    """
+    held = F.array_sort(F.array_distinct(F.filter(F.transform("items", lambda i: i["article"]), lambda a: a.isNotNull())))
+    baskets = first_paid_orders(shop_log).select("id", held.alias("articles")).filter(F.size("articles") > 0)
+    orders_of = baskets.select(F.explode("articles").alias("article")).groupBy("article").agg(F.count(F.lit(1)).alias("n"))
+    last = F.floor((F.size("articles") - 1) / block).cast("int")
+    tiles = (baskets.filter(F.size("articles") > 1).withColumn("i", F.explode(F.sequence(F.lit(0), last)))
+             .withColumn("j", F.explode(F.sequence(F.col("i"), last))))
+    part = lambda k: F.slice("articles", F.col(k) * block + 1, F.lit(block))
+    tiles = tiles.select("id", "i", "j", part("i").alias("a"), part("j").alias("b")).repartition("id", "i", "j")
+    pairs = tiles.select(F.explode("a").alias("article_a"), "b").select("article_a", F.explode("b").alias("article_b"))
+    pairs = pairs.filter("article_a < article_b").groupBy("article_a", "article_b").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders_of.select(F.col("article").alias(f"article_{side}"), F.col("n").alias(f"orders_{side}")), f"article_{side}")
+    return pairs.select("article_a", "article_b", "orders", "orders_a", "orders_b")
+
+
+def order_reconciliation(shop_log: DataFrame) -> DataFrame:
+    """Per order, the status last published next to the one that all services' messages add up to.
+
+    The three feeds are merged and aggregated once by order, so an order known to a single
+    service appears too.
+    """
+    null = F.lit(None).cast("string")
+    o = orders(shop_log).select(F.col("id").alias("order_id"), F.lit("order").alias("service"), "status", *RECORD_ORDER)
+    for topic in ("payment", "shipping"):
+        f = feed(shop_log, topic).filter(F.col("orderRef").isNotNull())
+        o = o.unionByName(f.select(F.col("orderRef").alias("order_id"), F.lit(topic).alias("service"), "status", *RECORD_ORDER))
+    reached = lambda service, status: F.coalesce(F.bool_or((F.col("service") == service) & (F.col("status") == status)), F.lit(False))
+    g = o.groupBy("order_id").agg(
+        F.max(F.when((F.col("service") == "order") & F.col("status").isNotNull(), F.struct(*RECORD_ORDER, "status")))["status"].alias("published_status"),
+        F.bool_or(F.col("service") == "order").alias("ordered"), reached("order", "PLACED").alias("placed"),
+        reached("payment", "PAYED").alias("paid"), reached("shipping", "SHIPPED").alias("shipped"))
+    expected = (F.when(~F.col("ordered"), null).when(~F.col("placed"), "CREATED").when(~F.col("paid"), "PLACED")
+                .when(~F.col("shipped"), "PAYED").otherwise("SHIPPED"))
+    g = g.select("order_id", "published_status", expected.alias("expected_status"))
+    return g.withColumn("agrees", F.coalesce(F.col("published_status") == F.col("expected_status"), F.lit(False)))
 
 
 def fulfilment_latency(shop_log: DataFrame) -> DataFrame:
@@ -500,7 +577,7 @@ def fulfilment_latency(shop_log: DataFrame) -> DataFrame:
     shipped = (feed(shop_log, "shipping").filter(F.col("status") == "SHIPPED")
                .groupBy(F.col("orderRef").alias("order_id")).agg(F.min("timestamp").alias("shipped_at")))
     j = placed.join(paid, "order_id", "left").join(shipped, "order_id", "left")
-    secs = lambda c: F.floor((F.unix_micros(c) - F.unix_micros("placed_at")) / 1_000_000).cast("bigint")
+    secs = lambda c: F.floor((F.unix_micros(c) - F.unix_micros("placed_at")) / 1_000_000).cast("bigint")
     return j.select("order_id", "placed_at", "paid_at", "shipped_at", secs(F.col("paid_at")).alias("pay_seconds"),
                     secs(F.col("shipped_at")).alias("ship_seconds"))
 
@@ -606,6 +683,18 @@ def payment_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_ledger(_s(spark, tables_dir))
 
 
+def payment_status_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_status_changes(_s(spark, tables_dir))
+
+
+def articles_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return articles_bought_together(_s(spark, tables_dir))
+
+
+def order_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_reconciliation(_s(spark, tables_dir))
+
+
 def shipments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipments(_s(spark, tables_dir))
 
@@ -735,6 +824,25 @@ FROM shp, LATERAL (SELECT unnest(items) AS it, generate_subscripts(items, 1) AS
 WHERE orderRef IS NOT NULL AND u.it.article IS NOT NULL
 """
 
+ARTICLES_BOUGHT_TOGETHER_SQL = "WITH " + _SHOP_SQL + """,
+h AS (SELECT DISTINCT id, u.it.article AS article FROM fpo, LATERAL (SELECT unnest(items) AS it) AS u WHERE u.it.article IS NOT NULL),
+n AS (SELECT article, count(*) AS n FROM h GROUP BY 1)
+SELECT a.article AS article_a, b.article AS article_b, count(*) AS orders, any_value(na.n) AS orders_a, any_value(nb.n) AS orders_b
+FROM h a JOIN h b ON a.id = b.id AND a.article < b.article JOIN n na ON na.article = a.article JOIN n nb ON nb.article = b.article
+GROUP BY 1, 2
+"""
+ORDER_RECONCILIATION_SQL = "WITH " + _SHOP_SQL + """,
+ids AS (SELECT id FROM ord WHERE id IS NOT NULL UNION SELECT orderRef FROM pay WHERE orderRef IS NOT NULL
+        UNION SELECT orderRef FROM shp WHERE orderRef IS NOT NULL),
+pub AS (SELECT id, arg_max(status, ("timestamp", partition, "offset")) AS status FROM ord WHERE status IS NOT NULL GROUP BY 1),
+e AS (SELECT id, CASE WHEN id NOT IN (SELECT id FROM ord WHERE id IS NOT NULL) THEN NULL
+                      WHEN id NOT IN (SELECT id FROM ord WHERE status = 'PLACED' AND id IS NOT NULL) THEN 'CREATED'
+                      WHEN id NOT IN (SELECT orderRef FROM pay WHERE status = 'PAYED' AND orderRef IS NOT NULL) THEN 'PLACED'
+                      WHEN id NOT IN (SELECT orderRef FROM shp WHERE status = 'SHIPPED' AND orderRef IS NOT NULL) THEN 'PAYED'
+                      ELSE 'SHIPPED' END AS expected FROM ids)
+SELECT id AS order_id, status AS published_status, expected AS expected_status, coalesce(status = expected, false) AS agrees
+FROM e LEFT JOIN pub USING (id)
+"""
 SHIPMENTS_SQL = "WITH " + _SHOP_SQL + """,
 li AS (SELECT id, u.it.article AS article, u.it.count AS cnt, "timestamp", partition, "offset"
        FROM ord, LATERAL (SELECT unnest(items) AS it) AS u WHERE id IS NOT NULL AND u.it.article IS NOT NULL),
@@ -883,16 +991,18 @@ SELECT f.id AS order_id,
 FROM f LEFT JOIN t1 USING (id) LEFT JOIN t2 USING (id) LEFT JOIN t3 USING (id) LEFT JOIN ad USING (id)
 """
 
-PAYMENT_LEDGER_SQL = "WITH " + _SHOP_SQL + """,
+_PAYMENT_EVENTS_SQL = "WITH " + _SHOP_SQL + """,
 ev AS (SELECT id AS order_id, ("timestamp", partition, "offset", 0) AS ord, "timestamp", false AS is_pay,
-              status, price FROM ord WHERE status <> 'CREATED' AND id IS NOT NULL
+              status, price FROM ord WHERE status IS DISTINCT FROM 'CREATED' AND id IS NOT NULL
        UNION ALL
        SELECT orderRef, ("timestamp", partition, "offset", 1), "timestamp", true, status, NULL FROM pay
        WHERE orderRef IS NOT NULL),
 tp AS (SELECT order_id, min(ord) AS tpay FROM ev WHERE is_pay AND status = 'PAYED' GROUP BY 1),
 b AS (SELECT ev.*, lag(price) OVER (PARTITION BY order_id ORDER BY ord) AS prev_price,
              row_number() OVER (PARTITION BY order_id ORDER BY ord) AS rn
-      FROM ev LEFT JOIN tp USING (order_id) WHERE NOT is_pay AND (tpay IS NULL OR ord < tpay)),
+      FROM ev LEFT JOIN tp USING (order_id) WHERE NOT is_pay AND (tpay IS NULL OR ord < tpay))
+"""
+PAYMENT_LEDGER_SQL = _PAYMENT_EVENTS_SQL + """,
 per AS (SELECT order_id, arg_max(price, ord) AS price,
                sum(CASE WHEN rn = 1 OR prev_price IS DISTINCT FROM price THEN 1 ELSE 0 END) AS n FROM b GROUP BY 1),
 ids AS (SELECT DISTINCT order_id FROM ev)
@@ -903,6 +1013,16 @@ SELECT ids.order_id, CASE WHEN tpay IS NOT NULL THEN 'PAYED' WHEN per.order_id I
 FROM ids LEFT JOIN tp USING (order_id) LEFT JOIN per USING (order_id)
 """
 
+PAYMENT_STATUS_CHANGES_SQL = _PAYMENT_EVENTS_SQL + """,
+last AS (SELECT order_id, arg_max(struct_pack(p := price), ord).p AS price FROM b GROUP BY 1)
+SELECT order_id, 'order' AS topic, ord[2] AS partition, ord[3] AS "offset",
+       CASE WHEN rn = 1 THEN 'CREATED' ELSE 'PAYABLE' END AS status_before, 'PAYABLE' AS status, price, "timestamp" AS changed_at
+FROM b WHERE rn = 1 OR prev_price IS DISTINCT FROM price
+UNION ALL
+SELECT tp.order_id, 'payment', tpay[2], tpay[3], CASE WHEN last.order_id IS NULL THEN 'CREATED' ELSE 'PAYABLE' END, 'PAYED',
+       last.price, tpay[1]
+FROM tp LEFT JOIN last USING (order_id) WHERE tpay IS NOT NULL
+"""
 ARTICLE_SALES_VS_STOCK_SQL = "WITH " + _SHOP_SQL + """,
 it AS (SELECT unnest(items) AS e FROM fpo),
 sold AS (SELECT e.article, CAST(sum(e.count) AS BIGINT) AS units FROM it

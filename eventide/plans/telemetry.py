@@ -219,30 +219,19 @@ def distinct_broker_topics(broker: DataFrame) -> DataFrame:
     return broker.select("topic").distinct()
 
 
-def sensor_measurements(broker: DataFrame, first_metric: str = "cpu-usage",
-                        second_metric: str = "freemem-percentage", period_seconds: int = 10) -> DataFrame:
-    """Joint measurements of two polled series of the same source.
+def sensor_measurements(responses: DataFrame) -> DataFrame:
+    """Temperature and humidity measured in the same second at the same station.
 
-    Each series is reduced to one reading per source and polling period (the
-    latest), and readings of the two series in the same period are paired, as
-    overlapping responses of two pollers.
+    Each sensor is polled at its own pace and answers with its last readings, so answers
+    overlap and a second can come many times; the last answer with a value for it counts.
+    Both series are rebuilt in one aggregation. Seconds that only one sensor covers are
+    left out.
     """
-    pat = r"^servers/([^/]+)/(.+)$"
-    m = messages(broker).filter(F.col("topic").rlike(pat))
-    r = m.select(F.regexp_extract("topic", pat, 1).alias("source"),
-                 F.regexp_extract("topic", pat, 2).alias("metric"),
-                 F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / period_seconds) * period_seconds)
-                  .alias("period_start"),
-                 "received_at", payload_number().alias("x")).filter(F.col("x").isNotNull())
-
-    def series(name, alias):
-        return (r.filter(F.col("metric") == name).groupBy("source", "period_start")
-                 .agg(F.max(F.struct("received_at", "x")).alias("l"))
-                 .select("source", "period_start", F.col("l.x").alias(alias),
-                         F.col("l.received_at").alias(f"{alias}_at")))
-
-    a, b = series(first_metric, "first_value"), series(second_metric, "second_value")
-    return a.join(b, ["source", "period_start"], "inner")
+    r = responses.select("station", "sensor", "polled_at", F.inline("readings")).filter("time IS NOT NULL AND value IS NOT NULL")
+    of = lambda sensor: F.max(F.when(F.col("sensor") == sensor, F.struct("polled_at", "value")))["value"].alias(sensor)
+    both = r.filter(F.col("sensor").isin("temperature", "humidity")).groupBy("station", "time").agg(of("temperature"), of("humidity"))
+    return both.filter("temperature IS NOT NULL AND humidity IS NOT NULL").select(
+        "station", F.timestamp_seconds("time").alias("measured_at"), "temperature", "humidity")
 
 
 # ---------------------------------------------------------------- jobs on a folder of tables
@@ -300,7 +289,7 @@ def distinct_broker_topics_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sensor_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sensor_measurements(_b(spark, tables_dir))
+    return sensor_measurements(read_table(spark, tables_dir, "sensor_responses"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -418,3 +407,9 @@ STOCK_CHANGE_RECORDS_SQL = "WITH " + _STOCK_SQL + """
 SELECT article AS record_key, '{"value":' || CAST(stock AS VARCHAR) || '}' AS record_value, received_at
 FROM st WHERE stock IS NOT NULL
 """
+SENSOR_MEASUREMENTS_SQL = """
+WITH r AS (SELECT station, sensor, polled_at, unnest(readings) AS r FROM sensor_responses),
+s AS (SELECT station, sensor, r.time AS t, arg_max(r.value, (polled_at, r.value)) AS v FROM r WHERE r.value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.station, make_timestamptz(a.t * 1000000) AS measured_at, a.v AS temperature, b.v AS humidity
+FROM s a JOIN s b ON a.station = b.station AND a.t = b.t AND a.sensor = 'temperature' AND b.sensor = 'humidity'
+"""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from eventide.plans import gaming
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
 
@@ -40,17 +39,6 @@ def _land_batches(out: str, name: str):
     return land
 
 
-def start_leaderboard(spark: SparkSession, source: str, tables_dir: str, out: str, k: int = 3,
-                      available_now: bool = True) -> StreamingQuery:
-    """Per-game top-k boards from the score stream, joined to players and games from ``tables_dir``."""
-    scores = jobs.read_stream(spark, source, jobs.LOG_SCHEMA)
-    versions = gaming.player_versions(read_table(spark, tables_dir, "player_log"), numbered=False)
-    boards = jobs.leaderboard_stream(scores, versions, read_table(spark, tables_dir, "games"), k)
-    w = (boards.writeStream.queryName("leaderboard").outputMode("update").foreachBatch(_land_batches(out, "leaderboard"))
-         .option("checkpointLocation", f"{out}/_checkpoints/leaderboard"))
-    return (w.trigger(availableNow=True) if available_now else w).start()
-
-
 def start_vitals(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:
     """Vital alerts with the default thresholds (90 beats per minute, 38 degrees, one minute).
 

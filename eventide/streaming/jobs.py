@@ -274,55 +274,6 @@ def write_alert_topic(alerts: DataFrame, key: str, path: str, checkpoint: str, t
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-# ---------------------------------------------------------------- leaderboard
-
-BOARD_STATE = "scores ARRAY<DOUBLE>, players ARRAY<BIGINT>, names ARRAY<STRING>"
-BOARD_OUT = "game_id BIGINT, place INT, score DOUBLE, player_id BIGINT, player_name STRING"
-
-
-def board_state_fn(k: int = 3):
-    """State function: per game, the k highest distinct scores seen so far.
-
-    State holds at most k entries per game; rows of a micro-batch are applied
-    in record order, so a tied score stays with its first arrival.
-    """
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (game,) = key
-        board = []
-        if state.exists:
-            s, p, n = state.get
-            board = list(zip(s, p, n))
-        rows = pd.concat(list(pdfs)).sort_values(["event_time", "partition", "offset"])
-        for sc, pl, nm in zip(rows["score"], rows["player_id"], rows["player_name"]):
-            if any(b[0] == sc for b in board):
-                continue
-            board = sorted([*board, (float(sc), int(pl), nm)], key=lambda b: -b[0])[:k]
-        state.update(([b[0] for b in board], [b[1] for b in board], [b[2] for b in board]))
-        yield pd.DataFrame([(game, i + 1, b[0], b[1], b[2]) for i, b in enumerate(board)],
-                           columns=["game_id", "place", "score", "player_id", "player_name"])
-
-    return fn
-
-
-def leaderboard_stream(score_stream: DataFrame, versions: DataFrame, games: DataFrame, k: int = 3) -> DataFrame:
-    """Per-game boards maintained from a score stream (update mode, one board per game and batch).
-
-    Scores join a player-version table (a stream-static join on player id and
-    validity interval) and the game catalogue; the boards live in state, k
-    entries per game, never a list of all scores.
-    """
-    s = gaming.accepted_scores(score_stream)
-    v = versions.select(F.col("player_id").alias("_pid"), F.col("name").alias("player_name"), "valid_from",
-                        "valid_to")
-    j = s.join(v, (s["player_id"] == v["_pid"]) & (v["valid_from"] <= s["timestamp"])
-               & (v["valid_to"].isNull() | (s["timestamp"] < v["valid_to"])), "inner")
-    j = j.join(games.select(F.col("id").alias("game_id")), "game_id", "left_semi")
-    j = j.select("game_id", F.col("timestamp").alias("event_time"), "partition", "offset", "score", "player_id",
-                 "player_name")
-    return j.groupBy("game_id").applyInPandasWithState(
-        board_state_fn(k), BOARD_OUT, BOARD_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
 # ---------------------------------------------------------------- shop
 
 def paid_message_count_stream(log_stream: DataFrame) -> DataFrame:

@@ -203,32 +203,6 @@ def test_cpu_alerts_land_as_keyed_records(spark, tmp_path):
     assert got.filter(F.col("value").contains('"cpu_usage"')).count() == got.count()
 
 
-def test_leaderboard_stream_final_board_matches_batch(spark, tmp_path):
-    folder = tables_dir("sf0.01")
-    scores, players, games = (read_table(spark, folder, n) for n in ("score_log", "player_log", "games"))
-    src, out = str(tmp_path / "scores"), str(tmp_path / "boards")
-    # land the log as five files in time order, as a stream would receive it
-    days = F.dayofmonth("timestamp")
-    for lo in range(0, 35, 7):
-        scores.filter((days >= lo) & (days < lo + 7)).coalesce(1).write.mode("append").parquet(src)
-    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1).dropDuplicates(
-        ["topic", "partition", "offset"])
-
-    def land(batch, batch_id):
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(out)
-
-    q = (jobs.leaderboard_stream(s, gaming.player_versions(players), games).writeStream.foreachBatch(land)
-         .outputMode("update").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    boards = spark.read.parquet(out)
-    assert boards.select("batch").distinct().count() > 1
-    latest = boards.groupBy("game_id").agg(F.max("batch").alias("batch"))
-    final = boards.join(latest, ["game_id", "batch"]).select("game_id", "place", "score", "player_id", "player_name")
-    want = gaming.leaderboard_top3(scores, players, games).select("game_id", "place", "score", "player_id",
-                                                                 "player_name")
-    assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
-
-
 def _land_in_time_order(df, path, days=7):
     """Write a log as files that arrive in time order, as a stream would receive it."""
     d = F.dayofmonth("timestamp")
