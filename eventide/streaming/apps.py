@@ -11,32 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from eventide.plans import cards
 from eventide.sources.tables import read_table
-from eventide.streaming import jobs
+from eventide.streaming import carts, jobs
+from eventide.streaming.outbox import state_on_disk
+from eventide.streaming.process import process_stream_by_key
+from eventide.streaming.tables import keep_table
 
 
-def _start(df: DataFrame, out: str, name: str, mode: str = "append", available_now: bool = True,
-           fmt: str = "parquet") -> StreamingQuery:
-    w = (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", f"{out}/_checkpoints/{name}"))
-    w = w.trigger(availableNow=True) if available_now else w
-    if fmt == "parquet":
-        return w.format("parquet").option("path", f"{out}/{name}").start()
-    return w.format(fmt).start()
-
-
-def _land_batches(out: str, name: str):
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # one folder per micro-batch, written once: a replayed batch (same input
-        # after a restart) finds its folder committed and adds nothing
-        target = f"{out}/{name}/batch={batch_id}"
-        try:
-            batch.sparkSession.read.parquet(target)
-            return
-        except AnalysisException:
-            batch.write.mode("errorifexists").parquet(target)
-    return land
+def _start(df: DataFrame, out: str, name: str, available_now: bool = True) -> StreamingQuery:
+    w = (df.writeStream.queryName(name).format("parquet").option("path", f"{out}/{name}")
+         .option("checkpointLocation", f"{out}/_checkpoints/{name}"))
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def start_vitals(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:
@@ -55,21 +42,30 @@ def start_fraud(spark: SparkSession, source: str, out: str, available_now: bool
     return _start(jobs.fraud_alert_stream(tx), out, "fraud_alerts", available_now=available_now)
 
 
+def start_woken_accounts(spark: SparkSession, source: str, out: str, available_now: bool = True, lateness: str = "1 minute") -> StreamingQuery:
+    """Accounts that pay again after three quiet days."""
+    tx = spark.readStream.schema(jobs.CARD_SCHEMA).parquet(source)
+    woken = process_stream_by_key(tx, "accountId", cards.ORDER, "timestamp", cards.WokenAccounts(), cards.WOKEN_SCHEMA, lateness)
+    with state_on_disk(spark):
+        return _start(woken, out, "woken_accounts", available_now)
+
+
+def start_cpu_alerts(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:
+    """CPU alerts above 0.8, appended to the topic ``cpu-alerts`` under ``out`` and keyed by host."""
+    broker = jobs.read_stream(spark, source, jobs.BROKER_SCHEMA)
+    return jobs.write_alert_topic(jobs.cpu_alert_stream(broker), "host", f"{out}/cpu_alerts", f"{out}/_checkpoints/cpu_alerts", "cpu-alerts",
+                                  available_now)
+
+
 def start_shop_analytics(spark: SparkSession, source: str, tables_dir: str, out: str,
                          available_now: bool = True) -> list[StreamingQuery]:
-    """The shop's continuous jobs together: paid orders, paid message count, cart lines and the order table."""
+    """The shop's continuous jobs together: paid orders, the paid message count, cart lines and the order table.
+
+    Read the last three with ``tables.current_rows``.
+    """
     log = jobs.read_stream(spark, source, jobs.LOG_SCHEMA)
-    queries = [
-        _start(jobs.paid_orders_stream(log), out, "paid_orders", available_now=available_now),
-        _start(jobs.paid_message_count_stream(log), out, "paid_messages", mode="complete",
-               available_now=available_now, fmt="memory"),
-    ]
-    lines = jobs.cart_lines_stream(log, read_table(spark, tables_dir, "articles"))
-    w = (lines.writeStream.queryName("cart_lines").outputMode("update").foreachBatch(_land_batches(out, "cart_lines"))
-         .option("checkpointLocation", f"{out}/_checkpoints/cart_lines"))
-    queries.append((w.trigger(availableNow=True) if available_now else w).start())
-    table = jobs.UpsertTable(f"{out}/orders", **jobs.ORDER_TABLE)
-    w = (log.writeStream.queryName("orders_table").foreachBatch(table.foreach_batch(jobs.order_changes))
-         .option("checkpointLocation", f"{out}/_checkpoints/orders_table"))
-    queries.append((w.trigger(availableNow=True) if available_now else w).start())
-    return queries
+    keep = lambda df, name: keep_table(df, f"{out}/{name}", f"{out}/_checkpoints/{name}", name, available_now)
+    return [_start(jobs.paid_orders_stream(log), out, "paid_orders", available_now),
+            keep(jobs.paid_message_count_stream(log), "paid_messages"),
+            carts.start_cart_lines(spark, source, read_table(spark, tables_dir, "articles"), out, available_now),
+            keep(jobs.current_orders_stream(log), "orders")]

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.plans import gaming, shop, telemetry
+from eventide.plans import gaming, prices, shop, telemetry
 from eventide.session import new_work_dir, prepare
 from eventide.sources.logs import RECORD_ORDER
-from eventide.streaming.upsert import UpsertTable
+from eventide.streaming.tables import current_rows, keep_table, latest_rows
 
 LOG_SCHEMA = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
 CARD_SCHEMA = "accountId BIGINT, timestamp BIGINT, amount DOUBLE"
@@ -44,49 +44,46 @@ def _run(query) -> None:
         raise query.exception()
 
 
-# ---------------------------------------------------------------- keyed upserts
+# ---------------------------------------------------------------- tables of current rows
 
-PLAYER_TABLE = dict(keys=["player_id"], order=RECORD_ORDER, values=["name"])
-ORDER_TABLE = dict(keys=["order_id"], order=RECORD_ORDER, values=["status", "price", "item_count", "city"])
+def current_players_stream(player_stream: DataFrame) -> DataFrame:
+    """The last record of every player; ``present`` is false once the player is deleted."""
+    return latest_rows(gaming.player_changelog(player_stream, with_copies=True), ["player_id"], RECORD_ORDER, ["present", "name"])
 
 
-def player_changes(batch: DataFrame) -> DataFrame:
-    """Change rows of the players table from raw player-log rows."""
-    return gaming.player_changelog(batch).select("player_id", *RECORD_ORDER, "present", "name")
+def current_orders_stream(shop_stream: DataFrame) -> DataFrame:
+    """The last version of every order."""
+    o = shop.feed(shop_stream, "order", with_copies=True).filter(F.col("id").isNotNull())
+    o = o.withColumn("item_count", F.when(F.col("items").isNotNull(), F.size("items")).cast("int")).withColumnRenamed("id", "order_id")
+    return latest_rows(o, ["order_id"], RECORD_ORDER, ["status", "price", "item_count", "city"])
 
 
-def order_changes(batch: DataFrame) -> DataFrame:
-    """Change rows of the orders table from raw shop-log rows."""
-    o = shop.orders(batch)
-    return o.select(F.col("id").alias("order_id"), *RECORD_ORDER, F.lit(True).alias("present"), "status", "price",
-                    F.when(F.col("items").isNotNull(), F.size("items")).cast("int").alias("item_count"), "city")
-
-
-def run_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str, spec: dict, changes,
-               files_per_trigger: int | None = None) -> UpsertTable:
-    table = UpsertTable(table_path, **spec)
-    s = read_stream(spark, source, LOG_SCHEMA, files_per_trigger)
-    q = (s.writeStream.foreachBatch(table.foreach_batch(changes))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-    return table
+def _kept(spark: SparkSession, results: DataFrame, name: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Run a stream over what has landed, keep its results in a new table, and read that."""
+    root = new_work_dir(spark, name)
+    _run(keep_table(results, f"{root}/table", f"{root}/checkpoint", name))
+    return current_rows(spark, f"{root}/table", keys, order)
 
 
 def current_players_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the players changelog into the upsert table and read the table."""
-    root = new_work_dir(spark, "players-table")
-    t = run_upsert(spark, table_glob(tables_dir, "player_log"), f"{root}/table", f"{root}/checkpoint",
-                   PLAYER_TABLE, player_changes)
-    return t.read(spark).select("player_id", "name", F.col("timestamp").alias("updated_at"))
+    """Stream the players changelog into a table of current players and read the table."""
+    players = current_players_stream(read_stream(spark, table_glob(tables_dir, "player_log"), LOG_SCHEMA))
+    return _kept(spark, players, "players-table", ["player_id"], RECORD_ORDER).filter("present").select(
+        "player_id", "name", F.col("timestamp").alias("updated_at"))
 
 
 def orders_latest_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the order topic into the upsert table and read the table."""
-    root = new_work_dir(spark, "orders-table")
-    t = run_upsert(spark, table_glob(tables_dir, "shop_log"), f"{root}/table", f"{root}/checkpoint",
-                   ORDER_TABLE, order_changes)
-    return t.read(spark).select("order_id", "status", "price", "item_count", "city",
-                                F.col("timestamp").alias("updated_at"))
+    """Stream the order topic into a table of current orders and read the table."""
+    orders = current_orders_stream(read_stream(spark, table_glob(tables_dir, "shop_log"), LOG_SCHEMA))
+    return _kept(spark, orders, "orders-table", ["order_id"], RECORD_ORDER).select(
+        "order_id", "status", "price", "item_count", "city", F.col("timestamp").alias("updated_at"))
+
+
+def price_files_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream price lines into a table of monthly means and read the table."""
+    lines = read_stream(spark, table_glob(tables_dir, "price_lines"), "file STRING, line_no BIGINT, line STRING")
+    means = _kept(spark, prices.monthly_average_price(lines), "price-means", ["file", "month"], ["days"])
+    return means.select("file", "month", "avg_price", "days")
 
 
 # ---------------------------------------------------------------- stateful fraud detection
@@ -289,46 +286,6 @@ def paid_orders_stream(log_stream: DataFrame) -> DataFrame:
              .dropDuplicates(["orderRef"]).select("orderRef", "timestamp"))
 
 
-CART_STATE = "articles ARRAY<STRING>, counts ARRAY<BIGINT>"
-CART_OUT = "cart_id STRING, article STRING, count BIGINT"
-
-
-def cart_state_fn():
-    """State function: per cart, the count of each line; adds raise a line by one, deletes remove it.
-
-    The state of a cart holds one entry per line, bounded by the catalogue.
-    Each micro-batch emits the cart's current lines plus a zero-count row for
-    every line it removed, so an upsert sink can delete them.
-    """
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (cart,) = key
-        lines = dict(zip(*state.get)) if state.exists else {}
-        before = set(lines)
-        rows = pd.concat(list(pdfs)).sort_values(["timestamp", "partition", "offset"])
-        for kind, art in zip(rows["type"], rows["article"]):
-            if kind == "added-to-cart":
-                lines[art] = lines.get(art, 0) + 1
-            else:
-                lines.pop(art, None)
-        state.update((list(lines), [int(c) for c in lines.values()]))
-        gone = [(cart, a, 0) for a in before - set(lines)]
-        yield pd.DataFrame([(cart, a, int(c)) for a, c in lines.items()] + gone, columns=["cart_id", "article", "count"])
-
-    return fn
-
-
-def cart_lines_stream(log_stream: DataFrame, articles: DataFrame) -> DataFrame:
-    """Cart lines kept in per-cart state (update mode); adds of unknown articles are rejected."""
-    c = shop.feed(log_stream, "cart").filter(
-        F.col("id").isNotNull() & F.col("article").isNotNull()
-        & F.col("type").isin("added-to-cart", "deleted-from-cart"))
-    known = c.join(articles.select(F.col("id").alias("article")), "article", "left_semi")
-    c = c.filter(F.col("type") == "deleted-from-cart").unionByName(known.filter(F.col("type") == "added-to-cart"))
-    c = c.select(F.col("id").alias("cart_id"), "article", "type", *RECORD_ORDER)
-    return c.groupBy("cart_id").applyInPandasWithState(cart_state_fn(), CART_OUT, CART_STATE, "update",
-                                                       GroupStateTimeout.NoTimeout)
-
-
 ORDER_STATE = ("status STRING, first_name STRING, last_name STRING, street STRING, zip_code STRING, city STRING, "
                "changed_at TIMESTAMP, first_at TIMESTAMP")
 ORDER_OUT = ("order_id STRING, status STRING, first_name STRING, last_name STRING, street STRING, zip_code STRING, "
@@ -415,7 +372,7 @@ def _same(a, b) -> bool:
 
 def payment_ledger_stream(log_stream: DataFrame) -> DataFrame:
     """State changes of every order's payment, with the status before each change (append mode)."""
-    o = (shop.orders(log_stream).filter(F.col("status") != "CREATED")
+    o = (shop.orders(log_stream).filter(~F.col("status").eqNullSafe("CREATED"))
          .select(F.col("id").alias("order_id"), *RECORD_ORDER, F.lit(False).alias("is_pay"), "status", "price"))
     p = (shop.payments(log_stream).filter(F.col("orderRef").isNotNull())
          .select(F.col("orderRef").alias("order_id"), *RECORD_ORDER, F.lit(True).alias("is_pay"), "status",

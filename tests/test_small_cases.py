@@ -49,10 +49,14 @@ def test_fraud_pattern(spark):
     tx = spark.createDataFrame(rows, "accountId BIGINT, timestamp BIGINT, amount DOUBLE")
     got = sorted((r.accountId, r.small_timestamp, r.timestamp) for r in cards.fraud_alerts(tx).collect())
     assert got == [(1, 0, 10_000), (6, 50_000, 61_000)]
-    got2 = sorted((r.accountId, r.small_timestamp, r.timestamp) for r in cards.custom_keyed_process(tx).collect())
-    assert got2 == got
-    got3 = sorted((r.accountId, r.small_timestamp, r.timestamp) for r in cards.fraud_alerts(tx, blocks=4).collect())
-    assert got3 == got
+
+
+def test_accounts_wake_up_after_three_quiet_days(spark):
+    day = 86_400_000
+    rows = [(1, 0, 5.0), (1, 3 * day, 6.0), (1, 3 * day + 1, 7.0), (2, 0, 5.0), (2, 3 * day - 1, 6.0), (3, 10 * day, 1.0), (3, 0, 1.0), (3, 20 * day, 1.0)]
+    tx = spark.createDataFrame(rows, "accountId BIGINT, timestamp BIGINT, amount DOUBLE")
+    got = sorted(tuple(r) for r in cards.custom_keyed_process(tx).collect())
+    assert got == [(1, 0, 3 * day, 6.0), (3, 0, 10 * day, 1.0), (3, 10 * day, 20 * day, 1.0)]
 
 
 def test_stock_ledger_caps_restocks(spark):

@@ -6,12 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventide.plans import cards, gaming, shop
+from eventide.plans import cards, gaming, prices, shop
 from eventide.sources.tables import read_table
-from eventide.streaming import jobs
-from eventide.streaming.apps import start_fraud, start_vitals
-from eventide.streaming.upsert import UpsertTable
-from oracle import diff, tables_dir
+from eventide.streaming import carts, jobs
+from eventide.streaming.apps import start_fraud, start_vitals, start_woken_accounts
+from eventide.streaming.tables import current_rows, keep_table
+from oracle import diff, duck_rows, tables_dir
 
 
 def _split(df, path, parts):
@@ -20,39 +20,48 @@ def _split(df, path, parts):
        .write.mode("overwrite").parquet(path))
 
 
-def test_player_upsert_survives_restart_and_replay(spark, tmp_path):
+def test_table_of_players_survives_restart_and_replay(spark, tmp_path):
     log = read_table(spark, tables_dir("sf0.01"), "player_log")
-    src = str(tmp_path / "src")
-    # land the log as six files in offset order; the first file is the first micro-batch
-    slices = [log.filter(F.pmod(F.col("offset"), F.lit(6)) == i) for i in range(6)]
-    for part in slices:
-        part.coalesce(1).write.mode("append").parquet(src)
-    table_path, ck = str(tmp_path / "table"), str(tmp_path / "ck")
-    spec = jobs.PLAYER_TABLE
-    # first run stops after two batches
-    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
-    t = UpsertTable(table_path, **spec)
-    q = (s.writeStream.foreachBatch(t.foreach_batch(jobs.player_changes)).option("checkpointLocation", ck)
-         .trigger(processingTime="0 seconds").start())
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
-        q.awaitTermination(0.5)
-    q.stop()
-    # restart from the checkpoint and finish
-    jobs.run_upsert(spark, src, table_path, ck, spec, jobs.player_changes, files_per_trigger=1)
-    # run the first batch again, as after a lost commit
-    t.merge_batch(jobs.player_changes(slices[0]), 0)
-    got = t.read(spark).select("player_id", "name", F.col("timestamp").alias("updated_at")).collect()
+    src, table, ck = (str(tmp_path / name) for name in ("src", "table", "ck"))
+    for i in (1, 0, 2):  # later records land before earlier ones
+        log.filter(F.pmod(F.col("offset"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(src)
+        players = jobs.current_players_stream(jobs.read_stream(spark, src, jobs.LOG_SCHEMA))
+        keep_table(players, table, ck, "players").awaitTermination()
+        if i == 0:  # as if the query had stopped after writing its batch but before noting that it had
+            for name in ("1", ".1.crc"):
+                os.remove(f"{ck}/commits/{name}")
+    got = current_rows(spark, table, ["player_id"], jobs.RECORD_ORDER).filter("present")
     want = gaming.current_players(log).collect()
-    assert len(os.listdir(table_path + "/data")) >= 2
-    assert diff(got, [tuple(r) for r in want]) == []
+    assert diff(got.select("player_id", "name", F.col("timestamp").alias("updated_at")).collect(), [tuple(r) for r in want]) == []
 
 
-def test_order_upsert_matches_batch(spark):
+def test_order_table_matches_batch(spark):
     got = jobs.orders_latest_upsert_job(spark, tables_dir("sf0.01")).collect()
     want = shop.orders_latest(read_table(spark, tables_dir("sf0.01"), "shop_log")).collect()
     assert diff(got, [tuple(r) for r in want]) == []
 
 
+def test_price_table_matches_batch(spark):
+    got = jobs.price_files_stream_job(spark, tables_dir("sf0.01")).collect()
+    assert diff(got, duck_rows(prices.MONTHLY_AVERAGE_PRICE_SQL, tables_dir("sf0.01"))) == []
+
+
+def test_process_function_gives_the_same_rows_as_in_batch(spark, tmp_path):
+    """Card payments land in three files, each in no order and some a file late."""
+    tx = read_table(spark, tables_dir("sf0.01"), "card_transactions")
+    src, out = str(tmp_path / "tx"), str(tmp_path / "out")
+    lo, hi = tx.agg(F.min("timestamp"), F.max("timestamp")).first()
+    late = F.when(F.xxhash64("accountId", "timestamp") % 10 == 0, 6 * 3600_000).otherwise(0)
+    parts = tx.withColumn("file", F.floor((F.col("timestamp") + late - lo) * 3 / (hi - lo + 1)))
+    for part in (parts.filter("file = 0"), parts.filter("file = 1"), parts.filter("file > 1"),
+                 spark.createDataFrame([(-1, hi + 86_400_000, 1.0)], jobs.CARD_SCHEMA)):  # the last one only moves time forward
+        part.select("accountId", "timestamp", "amount").orderBy(F.rand(1)).coalesce(1).write.mode("append").parquet(src)
+        start_woken_accounts(spark, src, out, lateness="12 hours").awaitTermination()
+    want = cards.custom_keyed_process(tx).collect()
+    assert len(want) > 10
+    assert diff(spark.read.parquet(f"{out}/woken_accounts").collect(), [tuple(r) for r in want]) == []
+
+
 def test_fraud_stream_matches_batch(spark, tmp_path):
     tx = read_table(spark, tables_dir("sf0.01"), "card_transactions")
     later = spark.createDataFrame([(-1, 4_000_000_000_000, 1.0)], jobs.CARD_SCHEMA)  # moves time past all others
@@ -229,25 +238,18 @@ def test_paid_counts_stream_restart_without_double_counting(spark, tmp_path):
     assert spark.sql("SELECT paid_messages FROM paid_msgs").first()[0] == want.paid_messages
 
 
-def test_cart_lines_stream_matches_batch(spark, tmp_path):
+def test_cart_lines_are_counted_in_record_order_across_batches(spark, tmp_path):
+    """The feed lands in three files; a tenth of the records, deletes among them, comes a file late."""
     folder = tables_dir("sf0.01")
-    log, articles = read_table(spark, folder, "shop_log"), read_table(spark, folder, "articles")
-    src, out = str(tmp_path / "shop"), str(tmp_path / "lines")
-    _land_in_time_order(log.dropDuplicates(["topic", "partition", "offset"]), src)
-
-    def land(batch, batch_id):
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(out)
-
-    s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
-    q = (jobs.cart_lines_stream(s, articles).writeStream.foreachBatch(land).outputMode("update")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    lines = spark.read.parquet(out)
-    latest = lines.groupBy("cart_id", "article").agg(F.max("batch").alias("batch"))
-    final = lines.join(latest, ["cart_id", "article", "batch"]).filter("count > 0").select("cart_id", "article",
-                                                                                         "count")
-    want = shop.cart_contents(log, articles).select("cart_id", "article", "count")
-    assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
+    log, articles = read_table(spark, folder, "shop_log").filter("topic = 'cart'"), read_table(spark, folder, "articles")
+    src, out = str(tmp_path / "shop"), str(tmp_path / "out")
+    late = F.when(F.xxhash64("partition", "offset") % 10 == 0, F.expr("INTERVAL 20 HOURS")).otherwise(F.expr("INTERVAL 0 HOURS"))
+    day = F.dayofmonth(F.col("timestamp") + late)
+    for lo, hi in ((0, 10), (10, 20), (20, 40)):
+        log.filter((day >= lo) & (day < hi)).coalesce(1).write.mode("append").parquet(src)
+        carts.start_cart_lines(spark, src, articles, out).awaitTermination()
+    want = shop.cart_contents(log, articles).select("cart_id", "article", "count").collect()
+    assert diff(carts.current_cart_lines(spark, out).collect(), [tuple(r) for r in want]) == []
 
 
 def test_apps_start_and_finish(spark, tmp_path):
@@ -260,6 +262,7 @@ def test_apps_start_and_finish(spark, tmp_path):
         assert q.exception() is None
     want = shop.paid_payment_count(read_table(spark, folder, "shop_log")).first()
     assert spark.read.parquet(str(tmp_path / "out" / "paid_orders")).count() == want["paid_orders"] > 0
+    assert current_rows(spark, str(tmp_path / "out" / "paid_messages"), [], ["paid_messages"]).first()[0] == want["paid_messages"]
 
 
 def test_order_status_stream_matches_batch(spark, tmp_path):
