@@ -18,6 +18,7 @@ from eventide.streaming import carts, jobs
 from eventide.streaming.outbox import state_on_disk
 from eventide.streaming.process import process_stream_by_key
 from eventide.streaming.tables import keep_table
+from eventide.streaming.vitals import vital_alert_stream
 
 
 def _start(df: DataFrame, out: str, name: str, available_now: bool = True) -> StreamingQuery:
@@ -26,14 +27,14 @@ def _start(df: DataFrame, out: str, name: str, available_now: bool = True) -> St
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def start_vitals(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:
+def start_vitals(spark: SparkSession, source: str, out: str, available_now: bool = True, lateness: str = "5 minutes") -> StreamingQuery:
     """Vital alerts with the default thresholds (90 beats per minute, 38 degrees, one minute).
 
     Alerts are appended to the topic ``vital-alerts`` under ``out``, as JSON records keyed by patient.
     """
-    v = jobs.vitals_stream(jobs.read_stream(spark, source, jobs.LOG_SCHEMA))
-    return jobs.write_alert_topic(jobs.vital_alert_stream(v), "patient", f"{out}/vital_alerts", f"{out}/_checkpoints/vital_alerts",
-                                  "vital-alerts", available_now)
+    alerts = vital_alert_stream(jobs.read_stream(spark, source, jobs.LOG_SCHEMA), lateness=lateness)
+    with state_on_disk(spark):
+        return jobs.write_alert_topic(alerts, "patient", f"{out}/vital_alerts", f"{out}/_checkpoints/vital_alerts", "vital-alerts", available_now)
 
 
 def start_fraud(spark: SparkSession, source: str, out: str, available_now: bool = True) -> StreamingQuery:

@@ -165,58 +165,6 @@ def dedupe_stream(log_stream: DataFrame) -> DataFrame:
     return shop.dedupe_redelivered_messages(log_stream)
 
 
-# ---------------------------------------------------------------- vitals
-
-def vitals_stream(log_stream: DataFrame) -> DataFrame:
-    """Decoded vitals records of a log stream.
-
-    Event time is the payload's ISO instant; a stream cannot look back to
-    earlier offsets, so a record without one falls back to its own record
-    timestamp.
-    """
-    from eventide.plans.health import ISO_INSTANT, TEMPS, VITAL_SCHEMA
-    from eventide.sources.logs import decode, key_text
-    d = decode(log_stream, VITAL_SCHEMA, objects_only=False)
-    text = F.col("v.timestamp")
-    is_temp = F.col("topic") == TEMPS
-    return d.select("topic", "partition", "offset", key_text("key").alias("patient"),
-                    F.coalesce(F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text)), F.col("timestamp"))
-                    .alias("event_time"),
-                    F.when(is_temp, F.col("v.temperature")).alias("temperature"),
-                    F.when(is_temp, F.col("v.unit")).alias("unit"))
-
-
-def vital_alert_stream(vitals: DataFrame, min_beats: int = 90, min_temperature: float = 38.0,
-                       within_seconds: int = 60, grace: str = "5 seconds") -> DataFrame:
-    """Vital alerts as one streaming plan (append mode).
-
-    Pulse windows are emitted once final (the watermark passes window end
-    plus grace), then joined with high temperatures of the same patient. The
-    join also bounds temperatures by the window itself, so both join states
-    expire with the watermarks. Every temperature moves its side's time
-    forward, not only the high ones. A record that lands again counts once.
-    """
-    def once(topic: str) -> DataFrame:
-        return (vitals.filter(F.col("topic") == topic).withWatermark("event_time", grace)
-                .dropDuplicates(["partition", "offset", "event_time"]))
-
-    pulses = (once("pulse-events")
-              .groupBy("patient", F.window("event_time", "60 seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("beats"), F.max("event_time").alias("last_pulse"))
-              .filter(F.col("beats") >= min_beats))
-    temps = (once("body-temp-events").filter(F.col("temperature") >= min_temperature)
-             .select(F.col("patient").alias("t_patient"), "temperature", F.col("event_time").alias("temperature_time")))
-    lo = F.make_dt_interval(secs=F.lit(within_seconds))
-    cond = ((F.col("patient") == F.col("t_patient"))
-            & (F.col("temperature_time") >= F.col("w.start") - lo)
-            & (F.col("temperature_time") <= F.col("w.end") + lo)
-            & (F.col("temperature_time") >= F.col("last_pulse") - lo)
-            & (F.col("temperature_time") <= F.col("last_pulse") + lo))
-    return pulses.join(temps, cond, "inner").select(
-        "patient", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "beats",
-        "temperature", "temperature_time")
-
-
 # ---------------------------------------------------------------- media
 
 SEASON_LENGTH_SQL = """

@@ -125,22 +125,18 @@ def _far_future(spark, log, topic_values):
 
 
 def test_vital_alert_stream_matches_batch(spark, tmp_path):
+    """The feed lands in two files, with records that have no time of their own, late pulses and copies."""
     from eventide.plans import health
-    from eventide.sources.logs import text_of
-    log = read_table(spark, tables_dir("sf0.01"), "vitals_log")
-    # the stream falls back to the record time where the payload has no time; keep timed payloads only
-    ts = F.get_json_object(text_of("value"), "$.timestamp")
-    log = log.filter(ts.rlike(health.ISO_INSTANT))
-    log = _far_future(spark, log, [("pulse-events", '{"timestamp":"2030-01-01T00:00:00.000Z"}'),
-                                   ("body-temp-events", '{"timestamp":"2030-01-01T00:00:00.000Z","temperature":36.0}')])
-    src = str(tmp_path / "vitals")
-    log.coalesce(1).write.parquet(src)
-    s = jobs.vitals_stream(jobs.read_stream(spark, src, jobs.LOG_SCHEMA))
-    q = (jobs.vital_alert_stream(s).writeStream.format("memory").queryName("vitals_out").outputMode("append")
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.sql("SELECT * FROM vitals_out").collect()
-    want = health.vital_alerts_from(health.vitals_event_time(log), drop_late=False).collect()
+    log = _far_future(spark, read_table(spark, tables_dir("sf0.01"), "vitals_log"),
+                      [("pulse-events", '{"timestamp":"2030-01-01T00:00:00.000Z"}')])
+    src, out = str(tmp_path / "vitals"), str(tmp_path / "out")
+    arrived = log.withColumn("arrived", F.expr("max(timestamp) OVER (PARTITION BY topic, partition ORDER BY offset)"))
+    for later in (False, True):
+        arrived.filter((F.col("arrived") > dt.datetime(2026, 3, 16)) == later).drop("arrived").coalesce(1).write.mode("append").parquet(src)
+        start_vitals(spark, src, out).awaitTermination()
+    alert = F.from_json("value", "patient STRING, window_start TIMESTAMP, window_end TIMESTAMP, beats BIGINT, temperature DOUBLE, temperature_time TIMESTAMP")
+    got = spark.read.parquet(f"{out}/vital_alerts").select(alert.alias("a")).select("a.*").collect()
+    want = health.vital_alerts(log).collect()
     assert len(want) > 0
     assert diff(got, [tuple(r) for r in want]) == []
 
