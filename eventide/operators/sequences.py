@@ -24,23 +24,6 @@ def count_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: in
     return s.groupBy(*keys, "chunk").agg(*aggs)
 
 
-def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                      value: str, prefix: str = "running_") -> DataFrame:
-    """The changelog of a count and sum: their values after each row."""
-    s = scans.sequence_number(df, keys, order, bucket, out=f"{prefix}count")
-    return scans.running_sum(s, keys, order, bucket, value, f"{prefix}sum")
-
-
-def sample_last(df: DataFrame, keys: Sequence[str], ts: str, period: str, cols: Sequence[str],
-                tiebreak: Sequence[str] = ()) -> DataFrame:
-    """The last row of each key and period; periods without rows emit nothing."""
-    last = F.max(F.struct(F.col(ts), *[F.col(c) for c in tiebreak], *[F.col(c).alias(f"_{c}") for c in cols]))
-    return (df.groupBy(*keys, F.window(ts, period).alias("period"))
-              .agg(last.alias("_l"))
-              .select(*keys, F.col("period.start").alias("period_start"), F.col(f"_l.{ts}").alias(ts),
-                      *[F.col(f"_l._{c}").alias(c) for c in cols]))
-
-
 def aggregate_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, run_key: Column,
                    aggs: Sequence[Column]) -> DataFrame:
     """One row per run of consecutive rows with an equal ``run_key`` (a value that recurs later starts a new run).
@@ -129,10 +112,3 @@ def followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
     d = scans.previous_row(d, keys, list(order), bucket, ["_first", *cols], out="prev")
     gap_ok = (F.col(ts) - F.col(f"prev.{ts}")) < within
     return d.filter(then & F.col("prev._first") & gap_ok).drop("_first")
-
-
-def collect_and_count(df: DataFrame, keys: Sequence[str], member: str, sort: bool = True) -> DataFrame:
-    """Members and their count per group (the group's list is bounded by its definition, e.g. an hour)."""
-    members = F.collect_list(member)
-    return df.groupBy(*keys).agg((F.sort_array(members) if sort else members).alias("members"),
-                                 F.count(F.lit(1)).alias("count"))

@@ -1,8 +1,8 @@
-"""Row-wise operators: branching, re-keying, splitting, exploding, lookups, unions."""
+"""Row-wise operators: branching, splitting, exploding, unions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,6 @@ def branch(df: DataFrame, cases: Sequence[tuple[str, Column]], default: str = "d
     return df.withColumn(out, label)
 
 
-def rekey(df: DataFrame, key: Column, partitions: int | None = None, out: str = "key") -> DataFrame:
-    """Derive a key column; with ``partitions``, co-locate equal keys (for output layout)."""
-    d = df.withColumn(out, key)
-    return d.repartition(partitions, out) if partitions else d
-
-
 def split_tokens(df: DataFrame, col: str, sep: str = ",", trim: bool = True) -> DataFrame:
     """One row per token (with 1-based ``position``), trailing empty tokens dropped as Java does."""
     t = df.select("*", F.posexplode(split_keep_inner(F.col(col), sep)).alias("_pos", "token"))
@@ -45,13 +39,6 @@ def explode_items(df: DataFrame, col: str, keep: Sequence[str], total: tuple[str
     return e
 
 
-def lookup(df: DataFrame, key: str, ids: Iterable | DataFrame) -> DataFrame:
-    """Rows whose key is among ``ids`` (a literal list, or a table joined as a semi-join)."""
-    if isinstance(ids, DataFrame):
-        return df.join(ids.select(F.col(ids.columns[0]).alias(key)).distinct(), key, "left_semi")
-    return df.filter(F.col(key).isin(list(ids)))
-
-
 def merge(*dfs: DataFrame) -> DataFrame:
     """Union by column name keeping duplicates; missing columns are null."""
     out = dfs[0]

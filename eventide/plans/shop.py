@@ -248,6 +248,7 @@ def income_per_order_window(shop_log: DataFrame, size: str = "60 seconds", grace
     p = p.filter(F.col("_st").isNull()
                  | (F.col("_st") < F.col("w.end") + F.expr(f"INTERVAL {grace_seconds} SECONDS")))
     o = orders(shop_log).select(F.col("id").alias("oid"), *RECORD_ORDER, "price")
+    o = o.join(payments(shop_log).filter(F.col("status") == "PAYED").select(F.col("orderRef").alias("oid")), "oid", "left_semi")
     versions = versions_from_changelog(o.withColumn("present", F.lit(True)), "oid", RECORD_ORDER,
                                        "timestamp", "present", ["price"], numbered=False)
     j = asof_join(p.select("orderRef", *RECORD_ORDER, "w"), versions.withColumnRenamed("price", "oprice"),
@@ -324,6 +325,21 @@ def abandoned_orders_per_article(shop_log: DataFrame, timeout: str = "1 hour") -
     return arts.groupBy("article").agg(F.countDistinct("id").alias("abandoned_orders"))
 
 
+def payment_reminders(shop_log: DataFrame, wait: str = "1 hour") -> DataFrame:
+    """A reminder for every placed order still unpaid after ``wait``, with what the message needs.
+
+    Orders placed less than ``wait`` before the end of the log are left for later.
+    """
+    end = shop_log.select(F.max("timestamp")).scalar()
+    details = {"firstName": "first_name", "lastName": "last_name", "street": "street", "zipCode": "zip_code", "city": "city", "price": "price"}
+    placed = (orders(shop_log).filter(F.col("status") == "PLACED").groupBy(F.col("id").alias("order_id"))
+              .agg(F.min(F.struct(*RECORD_ORDER, *details)).alias("p")))
+    due = placed.withColumn("due_at", F.col("p.timestamp") + F.expr(f"INTERVAL {wait}")).filter(F.col("due_at") <= end)
+    paid = first_paid_payments(shop_log).select(F.col("orderRef").alias("order_id"), F.col("timestamp").alias("paid_at"))
+    unpaid = due.join(paid, "order_id", "left").filter(F.col("paid_at").isNull() | (F.col("paid_at") > F.col("due_at")))
+    return unpaid.select("order_id", "due_at", *[F.col(f"p.{c}").alias(name) for c, name in details.items()])
+
+
 def shop_daily_kpis(shop_log: DataFrame) -> DataFrame:
     """Per UTC day: active carts, orders placed, orders paid and paid revenue."""
     # the set of days is the same with or without re-landed copies
@@ -359,20 +375,24 @@ def cart_contents(shop_log: DataFrame, articles: DataFrame) -> DataFrame:
     """Cart lines as the shopping service keeps them.
 
     Each accepted add raises a line by one and a delete removes it, so a
-    line's count is the number of catalogue adds after its last delete: one
-    aggregation for the last delete and one count, both combined map-side.
+    line's count is the number of catalogue adds after its last delete. Adds are
+    counted by hour; only those in the hour of the last delete are compared with
+    it one by one, so a cart with a large share of the feed is spread over its hours.
     """
     c = (feed(shop_log, "cart")
          .filter(F.col("id").isNotNull() & F.col("article").isNotNull()
                  & F.col("type").isin("added-to-cart", "deleted-from-cart"))
-         .select(F.col("id").alias("cart_id"), "article", "type", record_order().alias("ord")))
+         .select(F.col("id").alias("cart_id"), "article", "type", record_order().alias("ord"), F.date_trunc("hour", "timestamp").alias("hour")))
     dels = (c.filter(F.col("type") == "deleted-from-cart").groupBy("cart_id", "article")
-             .agg(F.max("ord").alias("last_del")))
+             .agg(F.max("ord").alias("last_del"))).withColumn("del_hour", F.date_trunc("hour", "last_del.timestamp"))
     cat = articles.select(F.col("id").alias("article"), "price")
     adds = c.filter(F.col("type") == "added-to-cart").join(cat.select("article"), "article", "left_semi")
-    counted = (adds.join(dels, ["cart_id", "article"], "left")
-               .filter(F.col("last_del").isNull() | (F.col("ord") > F.col("last_del")))
-               .groupBy("cart_id", "article").agg(F.count(F.lit(1)).alias("count")))
+    line = ["cart_id", "article"]
+    later = (adds.groupBy(*line, "hour").agg(F.count(F.lit(1)).alias("n")).join(dels, line, "left")
+             .filter(F.col("del_hour").isNull() | (F.col("hour") > F.col("del_hour"))))
+    same_hour = (adds.join(dels.withColumnRenamed("del_hour", "hour"), [*line, "hour"]).filter(F.col("ord") > F.col("last_del"))
+                 .groupBy(*line).agg(F.count(F.lit(1)).alias("n")))
+    counted = later.select(*line, "n").unionByName(same_hour).groupBy(*line).agg(F.sum("n").alias("count"))
     lines = (counted.join(cat, "article")
              .withColumn("line_total", (F.col("count").cast("decimal(20,0)") * cents(F.col("price")))
                          .cast("decimal(20,2)")))
@@ -406,28 +426,22 @@ def orders_from_cart(shop_log: DataFrame) -> DataFrame:
 def order_status(shop_log: DataFrame) -> DataFrame:
     """Final status and address per order under CREATED, PLACED, PAYED, SHIPPED.
 
-    The state machine is solved with aggregations instead of a per-order
-    replay: the first PLACED record advances the order, then the first PAYED
-    record after it, then the first SHIPPED record after that; the address is
-    the last one sent while the order was still CREATED (up to and including
-    the record that placed it). Each step is a partial aggregation joined on
-    the order id, so an order republished any number of times is never
-    gathered in one place.
+    The first PLACED record advances the order, then the first PAYED record after it, then the
+    first SHIPPED record after that; the address is the last one sent while the order was
+    still CREATED (up to and including the record that placed it). Each step is a minimum over
+    the order's records, so the feed is exchanged by order once.
     """
-    o = (orders(shop_log).withColumn("ord", record_order())
-         .withColumn("has_addr", F.col("street").isNotNull() | F.col("zipCode").isNotNull()
-                     | F.col("city").isNotNull()))
-    first_at = o.groupBy("id").agg(F.min("timestamp").alias("first_at"))
-    t1 = o.filter(F.col("status") == "PLACED").groupBy("id").agg(F.min("ord").alias("t1"))
-    t2 = (o.filter(F.col("status") == "PAYED").join(t1, "id").filter(F.col("ord") > F.col("t1"))
-           .groupBy("id").agg(F.min("ord").alias("t2")))
-    t3 = (o.filter(F.col("status") == "SHIPPED").join(t2, "id").filter(F.col("ord") > F.col("t2"))
-           .groupBy("id").agg(F.min("ord").alias("t3")))
-    addr = (o.filter("has_addr").join(t1, "id", "left")
-             .filter(F.col("t1").isNull() | (F.col("ord") <= F.col("t1")))
-             .groupBy("id").agg(F.max(F.struct("ord", "firstName", "lastName", "street", "zipCode", "city"))
-                                .alias("a")))
-    j = first_at.join(t1, "id", "left").join(t2, "id", "left").join(t3, "id", "left").join(addr, "id", "left")
+    details = ["firstName", "lastName", "street", "zipCode", "city"]
+    o = orders(shop_log).select("id", "timestamp", record_order().alias("ord"), "status", *details)
+    order = Window.partitionBy("id")
+    reached = F.lit(True)
+    for step, status in (("t1", "PLACED"), ("t2", "PAYED"), ("t3", "SHIPPED")):
+        o = o.withColumn(step, F.min(F.when((F.col("status") == status) & reached, F.col("ord"))).over(order))
+        reached = F.col("ord") > F.col(step)
+    has_address = F.col("street").isNotNull() | F.col("zipCode").isNotNull() | F.col("city").isNotNull()
+    open_still = F.col("t1").isNull() | (F.col("ord") <= F.col("t1"))
+    j = o.groupBy("id").agg(F.min("timestamp").alias("first_at"), *[F.min(t).alias(t) for t in ("t1", "t2", "t3")],
+                            F.max(F.when(has_address & open_still, F.struct("ord", *details))).alias("a"))
     status = (F.when(F.col("t3").isNotNull(), "SHIPPED").when(F.col("t2").isNotNull(), "PAYED")
                .when(F.col("t1").isNotNull(), "PLACED").otherwise("CREATED"))
     last = F.greatest(F.col("t1"), F.col("t2"), F.col("t3"), F.col("a.ord"))
@@ -695,6 +709,10 @@ def order_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_reconciliation(_s(spark, tables_dir))
 
 
+def payment_reminders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_reminders(_s(spark, tables_dir))
+
+
 def shipments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipments(_s(spark, tables_dir))
 
@@ -843,6 +861,13 @@ e AS (SELECT id, CASE WHEN id NOT IN (SELECT id FROM ord WHERE id IS NOT NULL) T
 SELECT id AS order_id, status AS published_status, expected AS expected_status, coalesce(status = expected, false) AS agrees
 FROM e LEFT JOIN pub USING (id)
 """
+PAYMENT_REMINDERS_SQL = "WITH " + _SHOP_SQL + """,
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", partition, "offset") AS rn
+                     FROM ord WHERE id IS NOT NULL AND status = 'PLACED') WHERE rn = 1)
+SELECT id AS order_id, "timestamp" + INTERVAL 1 HOUR AS due_at, fn AS first_name, ln AS last_name, street, zip AS zip_code, city, price
+FROM p WHERE "timestamp" + INTERVAL 1 HOUR <= (SELECT max("timestamp") FROM shop_log)
+  AND NOT EXISTS (SELECT 1 FROM pay WHERE orderRef = p.id AND pay.status = 'PAYED' AND pay."timestamp" <= p."timestamp" + INTERVAL 1 HOUR)
+"""
 SHIPMENTS_SQL = "WITH " + _SHOP_SQL + """,
 li AS (SELECT id, u.it.article AS article, u.it.count AS cnt, "timestamp", partition, "offset"
        FROM ord, LATERAL (SELECT unnest(items) AS it) AS u WHERE id IS NOT NULL AND u.it.article IS NOT NULL),

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.plans import gaming, prices, shop, telemetry
+from eventide.plans import gaming, media, prices, shop, telemetry
 from eventide.session import new_work_dir, prepare
-from eventide.sources.logs import RECORD_ORDER
+from eventide.sources.logs import RECORD_ORDER, decode, key_text
+from eventide.sources.topics import declare_stream, derive_stream, keyed_records
 from eventide.streaming.tables import current_rows, keep_table, latest_rows
 
 LOG_SCHEMA = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
@@ -168,34 +169,31 @@ def dedupe_stream(log_stream: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- media
 
 SEASON_LENGTH_SQL = """
-SELECT partition, offset, change_key, title_id,
-       coalesce(after.season_id, before.season_id) AS season_id,
-       before.episode_count AS old_episode_count, after.episode_count AS new_episode_count, created
-FROM production_changes
-WHERE change_type = 'season_length' AND created IS NOT NULL
+SELECT c.partition, c.offset, c.change_key, c.title_id, t.title, coalesce(c.after.season_id, c.before.season_id) AS season_id,
+       c.before.episode_count AS old_episode_count, c.after.episode_count AS new_episode_count, c.created AS created_at
+FROM production_changes c JOIN title_versions t
+  ON t.id = c.title_id AND t.valid_from <= c.created AND (t.valid_to IS NULL OR c.created < t.valid_to)
+WHERE c.change_type = 'season_length'
 """
 
 
-def season_changes_stream(spark: SparkSession, log_stream: DataFrame, path: str, checkpoint: str):
-    """Declare the change feed by name and derive the season-length stream with SQL.
+def season_changes_stream(spark: SparkSession, log_stream: DataFrame, title_log: DataFrame, path: str, checkpoint: str, lateness: str = "1 day"):
+    """Declare the change feed and the titles by name and derive the season-length stream with SQL.
 
-    Returns the started query; the derived stream lands in ``path``.
+    Titles come from the landed ``title_log``. Copies of a record that land within ``lateness``
+    count once. Returns the started query; the derived stream lands in ``path``.
     """
-    from eventide.plans.media import CHANGE_SCHEMA, created
-    from eventide.sources.logs import decode, key_text
-    from eventide.sources.topics import declare_stream, derive_stream
-    ch = decode(log_stream.filter(F.col("topic") == "production_changes"), CHANGE_SCHEMA)
-    ch = ch.select("partition", "offset", "timestamp", key_text("key").alias("change_key"), "v.*") \
-        .withColumn("created", created())
+    log = log_stream.filter(F.col("topic") == "production_changes").withWatermark("timestamp", lateness)
+    ch = decode(log.dropDuplicates(["partition", "offset", "timestamp"]), media.CHANGE_SCHEMA)
+    ch = ch.select("partition", "offset", key_text("key").alias("change_key"), "v.*").withColumn("created", media.created())
     declare_stream(ch, "production_changes")
+    declare_stream(media.title_versions(title_log), "title_versions")
     return derive_stream(spark, "season_length_changes", SEASON_LENGTH_SQL, path, checkpoint)
 
 
 def watch_duration_stream(log_stream: DataFrame, within: str = "1 hour") -> DataFrame:
     """Starts joined to stops of the same session within the bound, with watermarks bounding both states."""
-    from eventide.plans.media import WATCH_SCHEMA, created
-    from eventide.sources.logs import decode
-    w = decode(log_stream, WATCH_SCHEMA).select("topic", "v.*").withColumn("created", created()) \
+    w = decode(log_stream, media.WATCH_SCHEMA).select("topic", "v.*").withColumn("created", media.created()) \
         .filter(F.col("created").isNotNull() & F.col("session_id").isNotNull())
     st = (w.filter(F.col("topic") == "start_watching_events")
            .select("session_id", "title_id", F.col("created").alias("started_at"))
@@ -213,7 +211,6 @@ def watch_duration_stream(log_stream: DataFrame, within: str = "1 hour") -> Data
 def write_alert_topic(alerts: DataFrame, key: str, path: str, checkpoint: str, topic: str = "alerts",
                       available_now: bool = True):
     """Continuously append keyed JSON alert records (nulls kept) to a topic folder."""
-    from eventide.sources.topics import keyed_records
     recs = keyed_records(alerts, key, alerts.columns, topic)
     w = recs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).partitionBy("topic")
     return (w.trigger(availableNow=True) if available_now else w).start()

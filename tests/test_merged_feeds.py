@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import gaming, media, shop, telemetry
 from eventide.sources.tables import read_table
+from eventide.sources.topics import read_topic
 from helpers import at, log
 from oracle import tables_dir
 
@@ -68,7 +69,7 @@ def test_rekeyed_scores_have_gapless_offsets(spark, tmp_path):
     scores = read_table(spark, tables_dir("sf0.01"), "score_log")
     hot = F.when(F.col("offset") % 3 > 0, F.lit(b'{"playerId":5}')).otherwise(F.col("value"))
     gaming.write_scores_by_player(scores.withColumn("value", hot), str(tmp_path / "topic"))
-    rows = spark.read.parquet(str(tmp_path / "topic")).collect()
+    rows = read_topic(spark, str(tmp_path / "topic"), ["scores-by-player"]).collect()
     source = scores.withColumn("value", hot).select("partition", "offset", "timestamp", "value").distinct()
     assert len(rows) == source.filter("get_json_object(cast(value AS string), '$.playerId') IS NOT NULL").count() > 2000
     offsets = {}

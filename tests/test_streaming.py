@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import cards, gaming, prices, shop
 from eventide.sources.tables import read_table
-from eventide.streaming import carts, jobs
+from eventide.streaming import carts, deadlines, jobs
 from eventide.streaming.apps import start_fraud, start_vitals, start_woken_accounts
 from eventide.streaming.tables import current_rows, keep_table
 from oracle import diff, duck_rows, tables_dir
@@ -173,11 +173,25 @@ def test_season_changes_derived_with_sql(spark, tmp_path):
     src = str(tmp_path / "media")
     log.repartition(3).write.parquet(src)
     s = jobs.read_stream(spark, src, jobs.LOG_SCHEMA, files_per_trigger=1)
-    q = jobs.season_changes_stream(spark, s, str(tmp_path / "out"), str(tmp_path / "ck"))
+    q = jobs.season_changes_stream(spark, s, log, str(tmp_path / "out"), str(tmp_path / "ck"), lateness="40 days")  # files in no order
     q.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).dropDuplicates(["partition", "offset"]).drop("timestamp")
-    want = media.season_changes(log).drop("timestamp")
-    assert diff(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()]) == []
+    want = media.season_length_changes(log)
+    assert diff(spark.read.parquet(str(tmp_path / "out")).select(want.columns).collect(), [tuple(r) for r in want.collect()]) == []
+
+
+def test_unpaid_orders_match_batch_on_files_out_of_order(spark, tmp_path):
+    log = _far_future(spark, read_table(spark, tables_dir("sf0.01"), "shop_log"), [("payment", '{"orderRef":"later","status":"PAYED"}')])
+    src, out = str(tmp_path / "shop"), str(tmp_path / "out")
+    late = F.when(F.xxhash64("partition", "offset") % 4 == 0, F.expr("INTERVAL 20 HOURS")).otherwise(F.expr("INTERVAL 0 HOURS"))
+    at = F.col("timestamp") + late
+    for lo, hi in ((dt.datetime(2020, 1, 1), dt.datetime(2026, 3, 15)), (dt.datetime(2026, 3, 15), dt.datetime(2031, 1, 1))):
+        log.filter((at >= lo) & (at < hi)).coalesce(1).write.mode("append").parquet(src)
+        for q in deadlines.start_unpaid_orders(spark, src, out):
+            q.awaitTermination()
+    for got, want in ((deadlines.reminders(spark, out), shop.payment_reminders(log)),
+                      (deadlines.abandoned_per_article(spark, out), shop.abandoned_orders_per_article(log))):
+        want_rows = [tuple(r) for r in want.collect()]
+        assert len(want_rows) > 10 and diff(got.select(want.columns).collect(), want_rows) == []
 
 
 def test_watch_duration_stream_matches_batch(spark, tmp_path):
