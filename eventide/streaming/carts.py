@@ -35,7 +35,7 @@ class CartLine(StatefulProcessor):
         adds = {tuple(a) for a in adds}
         last = tuple(deleted) if deleted is not None else None
         for pdf in rows:
-            places = list(zip(pdf["timestamp"].dt.to_pydatetime(), pdf["partition"].tolist(), pdf["offset"].tolist()))
+            places = list(zip(pdf["timestamp"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()))
             for place, kind in zip(places, pdf["type"]):
                 if kind == "added-to-cart":
                     adds.add(place)
