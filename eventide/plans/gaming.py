@@ -187,6 +187,25 @@ def leaderboard_changelog(score_log: DataFrame, player_log: DataFrame, games: Da
                 .mapInPandas(replay, BOARD_SCHEMA))
 
 
+def player_standings(score_log: DataFrame, player_log: DataFrame, games: DataFrame, width: float = 100.0) -> DataFrame:
+    """Every player's best score and place in each game; equal scores share a place.
+
+    Players are first counted by game and score. The running count over these is a
+    bucketed scan in steps of ``width`` points, so a game with very many players is
+    ranked by many tasks.
+    """
+    e = enriched_scores(score_log, player_log, games)
+    best = (e.groupBy("game_id", "player_id").agg(F.max(F.struct("score", (-F.unix_micros("event_time")).alias("earlier")))
+                                                  .alias("b")).select("game_id", "player_id", F.col("b.score").alias("best_score"),
+                                                                      F.timestamp_micros(-F.col("b.earlier")).alias("reached_at")))
+    counts = best.groupBy("game_id", "best_score").agg(F.count(F.lit(1)).alias("n")).withColumn("below", -F.col("best_score"))
+    places = scans.running_sum(counts, ["game_id"], ["below"], F.floor(F.col("below") / width), "n", "reached")
+    places = places.select("game_id", "best_score", (F.col("reached") - F.col("n") + 1).alias("place"))
+    players = counts.groupBy("game_id").agg(F.sum("n").alias("players"))
+    return best.join(places, ["game_id", "best_score"]).join(players, "game_id").select(
+        "game_id", "player_id", "best_score", "reached_at", "place", "players")
+
+
 def top_scores_ranked(score_log: DataFrame, n: int = 10) -> DataFrame:
     """The n highest score events overall, null scores counted as zero."""
     s = (decoded_scores(score_log)
@@ -380,6 +399,10 @@ def score_chunks_per_player_job(spark: SparkSession, tables_dir: str) -> DataFra
     return score_chunks_per_player(read_table(spark, tables_dir, "score_log"))
 
 
+def player_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_standings(*_logs(spark, tables_dir, "score_log", "player_log", "games"))
+
+
 def scores_keyed_by_player_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores_keyed_by_player(read_table(spark, tables_dir, "score_log"))
 
@@ -497,6 +520,13 @@ SELECT a.game_id, CAST(timezone('UTC', a."timestamp") AS DATE) AS day, g.name AS
 FROM acc a JOIN games g ON g.id = a.game_id GROUP BY 1, 2, 3
 """
 
+PLAYER_STANDINGS_SQL = "WITH " + _SCORES_SQL + """,
+b AS (SELECT game_id, player_id, max(score) AS best FROM enr GROUP BY 1, 2)
+SELECT b.game_id, b.player_id, best AS best_score,
+       (SELECT min(event_time) FROM enr e WHERE e.game_id = b.game_id AND e.player_id = b.player_id AND e.score = b.best) AS reached_at,
+       rank() OVER (PARTITION BY b.game_id ORDER BY best DESC) AS place, count(*) OVER (PARTITION BY b.game_id) AS players
+FROM b
+"""
 LEADERBOARD_CHANGELOG_SQL = "WITH " + _SCORES_SQL + """,
 e AS (SELECT game_id, event_time, partition, "offset", score, player_id FROM enr),
 pairs AS (SELECT a.partition AS tp, a."offset" AS toff, a.game_id, b.score, b.player_id,

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from eventide.plans import gaming, media, shop, telemetry
+from eventide.plans import gaming, health, media, shop, telemetry
 from eventide.sources.tables import read_table
 from eventide.sources.topics import read_topic
 from helpers import at, log
@@ -65,6 +65,14 @@ def test_season_fields_come_from_their_own_latest_change(spark):
     assert got == {7: (None, 9, dt.date(2026, 5, 1), 3), 8: (None, None, None, 4)}
 
 
+def test_incidents_join_minutes_without_a_gap(spark):
+    minutes = [("p", 1438, 90), ("p", 1439, 120), ("p", 1440, 95), ("p", 1440, 95), ("p", 1442, 99), ("P", 1441, 91)]
+    rows = [(p, at(60 * m), at(60 * m + 60), beats) for p, m, beats in minutes]
+    found = health.incidents(spark.createDataFrame(rows, "patient string, window_start timestamp, window_end timestamp, beats bigint"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("P", at(60 * 1441), at(60 * 1442), 1, 91, 1), ("p", at(60 * 1438), at(60 * 1441), 3, 120, 4), ("p", at(60 * 1442), at(60 * 1443), 1, 99, 1)]
+
+
 def test_rekeyed_scores_have_gapless_offsets(spark, tmp_path):
     scores = read_table(spark, tables_dir("sf0.01"), "score_log")
     hot = F.when(F.col("offset") % 3 > 0, F.lit(b'{"playerId":5}')).otherwise(F.col("value"))
