@@ -423,6 +423,19 @@ def orders_from_cart(shop_log: DataFrame) -> DataFrame:
                       F.coalesce("articles", F.array().cast("array<string>")).alias("articles"))
 
 
+def with_steps(order_records: DataFrame) -> DataFrame:
+    """Order records (``id, ord, status``) with the places ``t1, t2, t3`` of those that placed, paid and shipped the order.
+
+    Each step is a minimum over the order's records that follow the step before.
+    """
+    order = Window.partitionBy("id")
+    reached = F.lit(True)
+    for step, status in (("t1", "PLACED"), ("t2", "PAYED"), ("t3", "SHIPPED")):
+        order_records = order_records.withColumn(step, F.min(F.when((F.col("status") == status) & reached, F.col("ord"))).over(order))
+        reached = F.col("ord") > F.col(step)
+    return order_records
+
+
 def order_status(shop_log: DataFrame) -> DataFrame:
     """Final status and address per order under CREATED, PLACED, PAYED, SHIPPED.
 
@@ -432,12 +445,7 @@ def order_status(shop_log: DataFrame) -> DataFrame:
     the order's records, so the feed is exchanged by order once.
     """
     details = ["firstName", "lastName", "street", "zipCode", "city"]
-    o = orders(shop_log).select("id", "timestamp", record_order().alias("ord"), "status", *details)
-    order = Window.partitionBy("id")
-    reached = F.lit(True)
-    for step, status in (("t1", "PLACED"), ("t2", "PAYED"), ("t3", "SHIPPED")):
-        o = o.withColumn(step, F.min(F.when((F.col("status") == status) & reached, F.col("ord"))).over(order))
-        reached = F.col("ord") > F.col(step)
+    o = with_steps(orders(shop_log).select("id", "timestamp", record_order().alias("ord"), "status", *details))
     has_address = F.col("street").isNotNull() | F.col("zipCode").isNotNull() | F.col("city").isNotNull()
     open_still = F.col("t1").isNull() | (F.col("ord") <= F.col("t1"))
     j = o.groupBy("id").agg(F.min("timestamp").alias("first_at"), *[F.min(t).alias(t) for t in ("t1", "t2", "t3")],
@@ -451,6 +459,30 @@ def order_status(shop_log: DataFrame) -> DataFrame:
                     F.col("a.city").alias("city"), F.coalesce(last["timestamp"], "first_at").alias("updated_at"))
 
 
+def order_backlog_daily(shop_log: DataFrame) -> DataFrame:
+    """How many orders, worth how much, stood at each step at the end of every day with order records.
+
+    Each order gives one row per day on which it has records, with its step and last known price at
+    the end of it. Its changes from day to day are added up by day and step, and their running sum is
+    the backlog, so no order is repeated for the days on which nothing happens to it.
+    """
+    o = with_steps(orders(shop_log).select("id", "timestamp", record_order().alias("ord"), "status", "price"))
+    done = lambda t: F.coalesce(F.to_date(F.col(t)["timestamp"]) <= F.col("day"), F.lit(False)).cast("int")
+    ends = (o.groupBy("id", F.to_date("timestamp").alias("day"))
+            .agg(*[F.first(t).alias(t) for t in ("t1", "t2", "t3")], F.max(F.when(F.col("price").isNotNull(), F.struct("ord", "price")))["price"].alias("price"))
+            .withColumn("step", done("t1") + done("t2") + done("t3")))
+    by_day = Window.partitionBy("id").orderBy("day")
+    ends = ends.withColumn("value", F.coalesce(cents(F.last("price", ignorenulls=True).over(by_day)), F.lit(0).cast("decimal(20,2)")))
+    before = F.struct(F.lag("step").over(by_day).alias("step"), F.lit(-1).alias("n"), (-F.lag("value").over(by_day)).cast("decimal(20,2)").alias("value"))
+    moves = ends.withColumn("before", before).select(
+        "day", F.explode(F.array(F.struct("step", F.lit(1).alias("n"), "value"), "before")).alias("m")).select("day", "m.*")
+    moves = moves.filter(F.col("step").isNotNull()).groupBy("day", "step").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    grid = moves.select("day").distinct().select("day", F.posexplode(F.array(*map(F.lit, ORDER_STEPS))).alias("step", "status"))
+    so_far = Window.partitionBy("status").orderBy("day")  # one row a day
+    running = lambda c, kind: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind).alias({"n": "orders"}.get(c, c))
+    return grid.join(moves, ["day", "step"], "left").select("day", "status", running("n", "bigint"), running("value", "decimal(22,2)"))
+
+
 def _payment_events(shop_log: DataFrame, bucket: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What sets an order's payment: all order ids, the payment that paid each, and order messages before it.
 
@@ -713,6 +745,10 @@ def payment_reminders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_reminders(_s(spark, tables_dir))
 
 
+def order_backlog_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_backlog_daily(_s(spark, tables_dir))
+
+
 def shipments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipments(_s(spark, tables_dir))
 
@@ -868,6 +904,21 @@ SELECT id AS order_id, "timestamp" + INTERVAL 1 HOUR AS due_at, fn AS first_name
 FROM p WHERE "timestamp" + INTERVAL 1 HOUR <= (SELECT max("timestamp") FROM shop_log)
   AND NOT EXISTS (SELECT 1 FROM pay WHERE orderRef = p.id AND pay.status = 'PAYED' AND pay."timestamp" <= p."timestamp" + INTERVAL 1 HOUR)
 """
+ORDER_BACKLOG_DAILY_SQL = "WITH " + _SHOP_SQL + """,
+e AS (SELECT id, ("timestamp", partition, "offset") AS o, CAST("timestamp" AS DATE) AS day, status, price FROM ord WHERE id IS NOT NULL),
+a1 AS (SELECT id, min(o) AS t1 FROM e WHERE status = 'PLACED' GROUP BY 1),
+a2 AS (SELECT id, min(o) AS t2 FROM e JOIN a1 USING (id) WHERE status = 'PAYED' AND o > t1 GROUP BY 1),
+a3 AS (SELECT id, min(o) AS t3 FROM e JOIN a2 USING (id) WHERE status = 'SHIPPED' AND o > t2 GROUP BY 1),
+d AS (SELECT DISTINCT day FROM e),
+f AS (SELECT id, min(day) AS first_day FROM e GROUP BY 1),
+x AS (SELECT d.day, f.id, CASE WHEN CAST(t3[1] AS DATE) <= d.day THEN 'SHIPPED' WHEN CAST(t2[1] AS DATE) <= d.day THEN 'PAYED'
+                               WHEN CAST(t1[1] AS DATE) <= d.day THEN 'PLACED' ELSE 'CREATED' END AS status
+      FROM d JOIN f ON f.first_day <= d.day LEFT JOIN a1 USING (id) LEFT JOIN a2 USING (id) LEFT JOIN a3 USING (id)),
+p AS (SELECT d.day, id, arg_max(price, o) AS price FROM d JOIN e ON e.day <= d.day WHERE price IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT unnest(['CREATED', 'PLACED', 'PAYED', 'SHIPPED']) AS status)
+SELECT d.day, s.status, count(x.id) AS orders, CAST(coalesce(sum(""" + _cents_sql("price") + """), 0) AS DECIMAL(22,2)) AS value
+FROM d CROSS JOIN s LEFT JOIN x ON x.day = d.day AND x.status = s.status LEFT JOIN p ON p.day = x.day AND p.id = x.id GROUP BY 1, 2
+"""
 SHIPMENTS_SQL = "WITH " + _SHOP_SQL + """,
 li AS (SELECT id, u.it.article AS article, u.it.count AS cnt, "timestamp", partition, "offset"
        FROM ord, LATERAL (SELECT unnest(items) AS it) AS u WHERE id IS NOT NULL AND u.it.article IS NOT NULL),
