@@ -194,11 +194,12 @@ def start_outbox(spark: SparkSession, shop_source: str, broker_source: str, out:
         return (w.trigger(availableNow=True) if available_now else w).start()
 
     with state_on_disk(spark):
-        queries = [start(order_records(log, clock, lateness), "orders"), start(message_records(log, broker, lateness), "messages")]
-        if available_now:
-            queries[0].awaitTermination()
-        first_paid = spark.readStream.schema(f"{RECORD}, feed STRING").parquet(f"{out}/orders").where(F.col("feed") == FIRST_PAID)
-        return [*queries, start(paid_per_minute(first_paid, clock), "paid")]
+        queries = [start(order_records(log, clock, lateness), "orders")]
+    queries.append(start(message_records(log, broker, lateness), "messages"))
+    if available_now:
+        queries[0].awaitTermination()
+    first_paid = spark.readStream.schema(f"{RECORD}, feed STRING").parquet(f"{out}/orders").where(F.col("feed") == FIRST_PAID)
+    return [*queries, start(paid_per_minute(first_paid, clock), "paid")]
 
 
 def published(spark: SparkSession, out: str) -> DataFrame:
