@@ -8,7 +8,7 @@ from helpers import at, log
 from eventide.functions.text import split_keep_inner
 from eventide.functions.topics import filter_matches
 from eventide.operators.joins import asof_join
-from eventide.plans import cards, gaming, health, prices, shop, warehouse
+from eventide.plans import cards, gaming, health, prices, shop, telemetry, warehouse
 
 
 def test_top_k_keeps_first_arrival_of_a_tied_score(spark):
@@ -209,3 +209,15 @@ def test_order_state_jobs_match_sequential_models(spark):
         assert len(got) > 0 and diff(got, [tuple(r) for r in want]) == []
         got, want = shop.payment_ledger(log).collect(), payment_ledger_model(log).collect()
         assert len(got) > 0 and diff(got, [tuple(r) for r in want]) == []
+
+
+def test_overlapping_subscriptions_deliver_once_without_moving_deliveries(spark):
+    sent = [("a/b", b"x", 0, False, at(s)) for s in (0, 10, 20, 30, 40, 50)]
+    broker = spark.createDataFrame([*sent, sent[1]], "topic string, payload binary, qos int, retained boolean, received_at timestamp")
+    periods = [("ann", "a/b", 5, 20), ("ann", "a/+", 10, 15), ("ann", "#", 20, 30), ("ann", "a/#", 40, None), ("ann", "a/b", 45, 50),
+               ("bob", "a/b", 30, 30), ("bob", "a/b", 50, None), ("bob", "a/b", 50, None), ("cid", "b/#", 0, None)]
+    subscriptions = spark.createDataFrame([(who, f, at(a), None if b is None else at(b)) for who, f, a, b in periods],
+                                          "subscriber string, topic_filter string, valid_from timestamp, valid_to timestamp")
+    found = telemetry.deliver_to_subscribers(broker, subscriptions)
+    assert sorted((r.subscriber, r.received_at) for r in found.collect()) == [*(("ann", at(s)) for s in (10, 20, 40, 50)), ("bob", at(50))]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[0]
