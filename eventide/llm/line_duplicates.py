@@ -5,19 +5,19 @@ least five words, when few words were replaced, added or removed: one word in te
 longer line, and one in lines under twenty words. The earliest line, by doc_id and line
 number, stays.
 
-``k`` changed words leave at least one run of a line's words as it was, and the number of
-words gives the least length of the longest such run. Every line therefore has as keys the
-smallest hash of four words in each window of that length: two lines with a common run
-choose the same one in it, wherever it stands. Lines under ten words have their deletion
-neighbourhood as keys: the line without one word, for every word. Lines with a common key
-are compared word by word, first with the earliest line of each key. Most copies match that
-one, so the pairs within a large group of copies are not built.
+``k`` changed words leave all but ``k`` of a line's words in the other line. Ordered from rare to
+frequent, the first word that both lines have is thus among the first ``k + 1`` of each, and
+every line has these few words as keys. Lines under ten words have their deletion
+neighbourhood as keys: the line without one word, for every word. Of the lines with a common
+key, only those with about the same number of words and nearly the same word bits, a
+signature in which a changed word changes two bits at most, are compared word by word, first
+with the earliest line of each key. Most copies match that one, so the pairs within a large
+group of copies are not built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from eventide.sources.tables import read_table
 
 LEAST_WORDS = 5  # shorter lines repeat only exactly
 WORDS_PER_EDIT = 10
-GRAM = 4  # words hashed together as a key
+FREQUENCIES = 1 << 18  # words are counted in so many groups, chosen by hash
 
 
 def _words(line: Column) -> Column:
@@ -38,28 +38,45 @@ def _edits_allowed(n: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(n / WORDS_PER_EDIT).cast("int"))
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with the value computed once even if a lambda in it reads it for every element."""
-    return F.transform(F.array(value), then)[0]
+def _frequencies(docs: DataFrame) -> bytes:
+    """A byte for every group of words, which rises with the logarithm of their number in all texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), "[ \\t\\r\\f\\x0B\\n]+")).alias("word"))
+    counted = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(FREQUENCIES)).cast("int").alias("place")).count().toArrow()
+    table = np.zeros(FREQUENCIES, np.uint8)
+    table[counted["place"].to_numpy()] = np.minimum(127, 3 * np.log2(counted["count"].to_numpy() + 1))
+    return table.tobytes()
+
+
+def _keys(hashes: Column, frequencies: bytes) -> Column:
+    """Keys of which two lines within the allowed edits have at least one in common."""
+    n = F.size(hashes)
+    edits = F.greatest(F.lit(1), F.floor(n / (WORDS_PER_EDIT - 1)).cast("int"))  # as many as a longer line may allow
+    frequency = lambda h: F.ascii(F.substring(F.lit(frequencies), F.pmod(h, F.lit(FREQUENCIES)).cast("int") + 1, 1).cast("string"))
+    ordered = F.sort_array(F.transform(hashes, lambda h: F.shiftleft(frequency(h).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
+    rarest = F.transform(F.slice(F.array_distinct(ordered), 1, edits + 1), lambda h: F.hash(h))
+    without = F.transform(F.sequence(F.lit(0), n), lambda i: F.hash(F.lit("short"), F.filter(hashes, lambda _, j: j != i)))
+    return F.when(n >= WORDS_PER_EDIT, rarest).when(n == WORDS_PER_EDIT - 1, F.concat(rarest, F.array_distinct(without))).when(n >= LEAST_WORDS, F.array_distinct(without))
+
+
+def _bits(hashes: Column, shift: int) -> Column:
+    """64 bits, each telling whether an odd number of words belongs to it."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.shiftright(h, shift) if shift else h).bitwiseAND(63).cast("int"))
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
-def _keys(words: Column) -> Column:
-    """Hashes of which two lines within the allowed edits have at least one in common."""
-    n = F.size(words)
-    k = _edits_allowed(n)
-    run = F.ceil((WORDS_PER_EDIT - 1) * k / (k + 1)).cast("int")  # the least that k edits leave whole in 10 k words
-    window = run - (GRAM - 1)
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    grams = _let(hashes, lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - (GRAM - 1)), lambda i: F.xxhash64(F.slice(h, i, GRAM))))
-    chosen = _let(grams, lambda g: F.transform(F.sequence(F.lit(1), F.size(g) - window + 1), lambda i: F.array_min(F.slice(g, i, window))))
-    without = _let(hashes, lambda h: F.transform(F.sequence(F.lit(0), F.size(h)), lambda i: F.xxhash64(F.lit("short"), F.filter(h, lambda _, j: j != i))))
-    return F.array_distinct(F.when(n >= WORDS_PER_EDIT, chosen).when(n == WORDS_PER_EDIT - 1, F.concat(chosen, without)).when(n >= LEAST_WORDS, without))
+def _similar(a: str, b: str) -> Column:
+    """Whether lines with the columns ``n_words, bits, more_bits`` of a and b can be within the allowed edits."""
+    of = lambda name: (F.col(f"{a}.{name}"), F.col(f"{b}.{name}"))
+    allowed = _edits_allowed(F.greatest(*of("n_words")))
+    changed = [F.bit_count(x.bitwiseXOR(y)) for x, y in (of("bits"), of("more_bits"))]
+    x, y = of("n_words")
+    return (F.abs(x - y) <= allowed) & (changed[0] <= 2 * allowed) & (changed[1] <= 2 * allowed)
 
 
 def _coded(words: Column, seed: int) -> Column:
     """A string with one character for each word, chosen by hash, so string distances count words."""
-    point = lambda w: F.lpad(F.hex(F.xxhash64(F.lit(seed), w).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(words, point), "")), "UTF-32")
+    point = lambda w: F.hex(F.pmod(F.xxhash64(F.lit(seed), w), F.lit(0xF0000)) + 0x10000)  # always five digits
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(F.transform(words, point), "000"))), "UTF-32")
 
 
 def _near(pairs: DataFrame, coded: DataFrame) -> DataFrame:
@@ -70,8 +87,8 @@ def _near(pairs: DataFrame, coded: DataFrame) -> DataFrame:
     both = pairs.join(coded, "at").join(coded.select(F.col("at").alias("kept"), *[F.col(c).alias(f"kept_{c}") for c in ("n", "one", "two")]), "kept")
     allowed = _edits_allowed(F.greatest("n", "kept_n"))
     edits = [F.call_function("levenshtein", F.col(c), F.col(f"kept_{c}"), allowed) for c in ("one", "two")]  # -1 above the limit
-    return (both.select("at", "kept", F.when(F.least(*edits) >= 0, F.greatest(*edits)).alias("edits")).where("edits is not null")
-            .groupBy("at").agg(F.min(F.struct("kept", "edits")).alias("near")))
+    near = F.when(F.array_min("edits") >= 0, F.struct("kept", F.array_max("edits").alias("edits")))
+    return both.select("at", "kept", F.array(*edits).alias("edits")).groupBy("at").agg(F.min(near).alias("near")).where("near is not null")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -83,34 +100,39 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     give no rows. ``doc_id`` must identify a row; rows without one are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
+    frequencies = _frequencies(docs)
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashed = (split.select("doc_id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
+              .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")))
+    signature = ["n_words", "bits", "more_bits"]
     lines = written(
-        split.select("doc_id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
-        .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), F.size("words").alias("n_words"), _keys(F.col("words")).alias("keys")),
+        hashed.select("doc_id", "line_no", "h1", F.xxhash64(F.lit(1), "hashes").alias("h2"), F.size("hashes").alias("n_words"),
+                      _bits(F.col("hashes"), 0).alias("bits"), _bits(F.col("hashes"), 6).alias("more_bits"), _keys(F.col("hashes"), frequencies).alias("keys")),
         "lines")
     place = F.struct("doc_id", "line_no")
-    distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), F.first("n_words").alias("n_words"), F.first("keys").alias("keys")), "distinct-lines")
+    distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in (*signature, "keys")]), "distinct-lines")
 
-    keyed = distinct.where("keys is not null").select(F.explode("keys").alias("key"), "at.doc_id", "at.line_no", "n_words")
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    held = written(keyed.join(shared, "key", "left_semi").select("key", place.alias("at"), "n_words"), "shared-keys")
+    keyed = distinct.where("keys is not null").select(F.explode("keys").alias("key"), "at.doc_id", "at.line_no", *signature)
+    other = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
+    held = written(keyed.alias("a").join(keyed.alias("b"), (F.col("a.key") == F.col("b.key")) & other & _similar("a", "b"), "left_semi")
+                   .select("key", place.alias("at"), *signature), "shared-keys")
     close = held.select("at").distinct().groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("close"))
     # the lines of one document that need a closer look, with their words
     looked = docs.join(close, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("close").alias("line_no"))
     looked = looked.select(place.alias("at"), _words(F.get("all", F.col("line_no"))).alias("words"))
     coded = written(looked.select("at", F.size("words").alias("n"), _coded(F.col("words"), 1).alias("one"), _coded(F.col("words"), 2).alias("two")), "close-lines")
 
-    earliest = held.groupBy("key").agg(F.min("at").alias("kept"))
-    firsts = written(held.join(earliest, "key").where("kept < at").select("at", "kept").distinct(), "first-pairs")
-    found = written(_near(firsts, coded), "first-matches")
+    earliest = held.groupBy("key").agg(F.min(F.struct("at", *signature)).alias("b"))
+    firsts = written(held.alias("a").join(earliest, "key").where("b.at < a.at")
+                     .select("a.at", F.col("b.at").alias("kept"), _similar("a", "b").alias("similar")).distinct(), "first-pairs")
+    found = written(_near(firsts.where("similar").drop("similar"), coded), "first-matches")
     # Only lines that share a key with a line before their match, or have none, can have an earlier one.
     open_lines = (firsts.groupBy("at").agg(F.min("kept").alias("lowest")).join(found, "at", "left")
                   .where("near is null or lowest < near.kept").select("at", F.coalesce("near.kept", "at").alias("before")))
-    others = held.select("key", F.col("at").alias("kept"), F.col("n_words").alias("kept_words"))
-    rest = (held.join(open_lines, "at").join(others, "key").where("kept < before")
-            .where(F.abs(F.col("n_words") - F.col("kept_words")) <= _edits_allowed(F.greatest("n_words", "kept_words")))
-            .select("at", "kept").distinct().join(firsts, ["at", "kept"], "left_anti"))
-    near = found.unionByName(_near(rest, coded)).groupBy("at").agg(F.min("near").alias("near"))
+    later = held.join(open_lines, "at")
+    rest = (later.alias("a").join(held.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.before")) & _similar("a", "b"))
+            .select("a.at", F.col("b.at").alias("kept")).distinct().join(firsts, ["at", "kept"], "left_anti"))
+    near = written(found.unionByName(_near(rest, coded)).groupBy("at").agg(F.min("near").alias("near")), "matches")
 
     repeated = distinct.join(near, "at", "left").where("n > 1 or near is not null").select("h1", "h2", "at", "near")
     first = F.struct(F.col("at").alias("kept"), F.lit(0).alias("edits"))

@@ -98,6 +98,22 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert any(edits == 1 and len(lines[i]) < 8 for i, (_, edits) in expected.items())
 
 
+def test_lines_with_only_a_stock_phrase_in_common_are_not_compared(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, name, write=line_duplicates.written):
+        table = write(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(line_duplicates, "written", counted)
+    phrase = "all of this is for the time being"
+    lines = [" ".join([*(f"a{i}w{j}" for j in range(5)), phrase, *(f"b{i}w{j}" for j in range(5))]) for i in range(200)]  # invented words
+    df = spark.createDataFrame(list(enumerate([*lines, lines[7] + " more"])), "doc_id bigint, text string")
+    assert [(r.doc_id, r.kept_doc_id, r.edits) for r in line_duplicates.repeated_lines(df).collect()] == [(200, 7, 1)]
+    assert rows["close-lines"] == 2
+
+
 def test_benchmark_items_are_found_whole_and_slightly_changed(spark, docs):
     items = spark.createDataFrame([(7, prose(9, 30)), (8, prose(77, 30)), (9, None), (10, "")], "item_id bigint, text string")
     assert [(r.doc_id, r.item_id, r.start_word, r.similarity) for r in decontamination.leaked_items(docs, items).collect()] == [(8, 7, 60, 1.0)]
