@@ -8,11 +8,17 @@ number, stays.
 ``k`` changed words leave all but ``k`` of a line's words in the other line. Ordered from rare to
 frequent, the first word that both lines have is thus among the first ``k + 1`` of each, and
 every line has these few words as keys. Lines under ten words have their deletion
-neighbourhood as keys: the line without one word, for every word. Of the lines with a common
-key, only those with about the same number of words and nearly the same word bits, a
-signature in which a changed word changes two bits at most, are compared word by word, first
-with the earliest line of each key. Most copies match that one, so the pairs within a large
-group of copies are not built.
+neighbourhood as keys: the line without one word, for every word.
+
+Long lines have many rare words and may differ in many, so one in common says little. Their
+keys are pairs of words that follow each other in that order. At most ``2 * k`` words are in
+one line only, so of the first ``2 * k + 2`` common words two are neighbours in both lines,
+among the first ``3 * k + 2`` of each.
+
+Of the lines with a common key, only those with about the same number of words and nearly the
+same word bits, a signature in which a changed word changes two bits at most, are compared
+word by word, first with the earliest line of each key. Most copies match that one, so the
+pairs within a large group of copies are not built.
 """
 
 from __future__ import annotations
@@ -27,10 +33,15 @@ from eventide.sources.tables import read_table
 LEAST_WORDS = 5  # shorter lines repeat only exactly
 WORDS_PER_EDIT = 10
 FREQUENCIES = 1 << 18  # words are counted in so many groups, chosen by hash
+LONG = 128  # words of a line from which its keys are pairs of words
+BLANKS = "\t\r\f\x0B"
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), "[ \\t\\r\\f\\x0B]+"), "")
+def _words(line: Column, blanks: str = BLANKS) -> Column:
+    line = F.lower(line)
+    for blank in blanks:  # a split at one plain character needs no regular expression
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _edits_allowed(n: Column) -> Column:
@@ -40,22 +51,29 @@ def _edits_allowed(n: Column) -> Column:
 
 def _frequencies(docs: DataFrame) -> bytes:
     """A byte for every group of words, which rises with the logarithm of their number in all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), "[ \\t\\r\\f\\x0B\\n]+")).alias("word"))
+    words = docs.select(F.explode(_words(F.col("text"), BLANKS + "\n")).alias("word"))
     counted = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(FREQUENCIES)).cast("int").alias("place")).count().toArrow()
     table = np.zeros(FREQUENCIES, np.uint8)
     table[counted["place"].to_numpy()] = np.minimum(127, 3 * np.log2(counted["count"].to_numpy() + 1))
     return table.tobytes()
 
 
-def _keys(hashes: Column, frequencies: bytes) -> Column:
+def _ordered(hashes: Column, frequencies: bytes) -> Column:
+    """The words of a line from rare to frequent."""
+    frequency = lambda h: F.ascii(F.substring(F.lit(frequencies), h.bitwiseAND(FREQUENCIES - 1).cast("int") + 1, 1).cast("string"))
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(frequency(h).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
+
+
+def _keys(hashes: Column, ordered: Column) -> Column:
     """Keys of which two lines within the allowed edits have at least one in common."""
     n = F.size(hashes)
     edits = F.greatest(F.lit(1), F.floor(n / (WORDS_PER_EDIT - 1)).cast("int"))  # as many as a longer line may allow
-    frequency = lambda h: F.ascii(F.substring(F.lit(frequencies), F.pmod(h, F.lit(FREQUENCIES)).cast("int") + 1, 1).cast("string"))
-    ordered = F.sort_array(F.transform(hashes, lambda h: F.shiftleft(frequency(h).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
-    rarest = F.transform(F.slice(F.array_distinct(ordered), 1, edits + 1), lambda h: F.hash(h))
+    rarest = F.transform(F.array_distinct(F.slice(ordered, 1, edits + 1)), lambda h: F.hash(h))
+    pairs = F.array_distinct(F.zip_with(F.slice(ordered, 1, 3 * edits + 1), F.slice(ordered, 2, 3 * edits + 1), lambda h, following: F.hash(h, following)))
     without = F.transform(F.sequence(F.lit(0), n), lambda i: F.hash(F.lit("short"), F.filter(hashes, lambda _, j: j != i)))
-    return F.when(n >= WORDS_PER_EDIT, rarest).when(n == WORDS_PER_EDIT - 1, F.concat(rarest, F.array_distinct(without))).when(n >= LEAST_WORDS, F.array_distinct(without))
+    both = n - _edits_allowed(n) < LONG  # a line within the allowed edits may be shorter than LONG
+    return (F.when((n >= LONG) & both, F.concat(rarest, pairs)).when(n >= LONG, pairs).when(n >= WORDS_PER_EDIT, rarest)
+            .when(n == WORDS_PER_EDIT - 1, F.concat(rarest, F.array_distinct(without))).when(n >= LEAST_WORDS, F.array_distinct(without)))
 
 
 def _bits(hashes: Column, shift: int) -> Column:
@@ -102,12 +120,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     frequencies = _frequencies(docs)
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = (split.select("doc_id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
-              .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")))
+    hashed = (split.where(F.col("line").rlike("[^ \\t\\r\\f\\x0B]")).select("doc_id", "line_no", _words(F.col("line")).alias("words"))
+              .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+              .select("*", _ordered(F.col("hashes"), frequencies).alias("ordered")))
     signature = ["n_words", "bits", "more_bits"]
     lines = written(
         hashed.select("doc_id", "line_no", "h1", F.xxhash64(F.lit(1), "hashes").alias("h2"), F.size("hashes").alias("n_words"),
-                      _bits(F.col("hashes"), 0).alias("bits"), _bits(F.col("hashes"), 6).alias("more_bits"), _keys(F.col("hashes"), frequencies).alias("keys")),
+                      _bits(F.col("hashes"), 0).alias("bits"), _bits(F.col("hashes"), 6).alias("more_bits"), _keys(F.col("hashes"), F.col("ordered")).alias("keys")),
         "lines")
     place = F.struct("doc_id", "line_no")
     distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in (*signature, "keys")]), "distinct-lines")

@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import decontamination, language, line_duplicates, near_duplicates, packing, personal_data, secrets, token_counts, toxicity, vectors
+from eventide.llm.words import slices
 
 WORDS = [a + b + c for a in ("ba", "ro", "ti", "mu", "se", "lo") for b in ("n", "k", "st", "r") for c in ("a", "e", "ig", "ou", "um")]
 
@@ -98,6 +100,50 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert any(edits == 1 and len(lines[i]) < 8 for i, (_, edits) in expected.items())
 
 
+def test_long_repeated_lines_equal_all_pairs(spark):
+    r = random.Random(6)
+    lines = []
+    for i in range(60):  # invented lines of 115 to 172 words, each in three versions with about a tenth of the words removed, added or replaced
+        words = prose(300 + i // 3, 115 + 3 * (i // 3)).split()
+        for _ in range(len(words) // 10 + r.randrange(-2, 2) if i % 3 else 0):
+            at = r.randrange(len(words))
+            words[at:at + (i % 3 > 1 or r.randrange(2))] = [] if i % 3 > 1 else [r.choice(WORDS)]
+        lines.append(words)
+    expected = {}
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longest = max(len(a), len(b))
+            if abs(len(a) - len(b)) <= longest // 10 and (edits := word_edits(a, b)) <= longest // 10:
+                expected[i] = (j, edits)
+                break
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id bigint, text string")
+    assert {x.doc_id: (x.kept_doc_id, x.edits) for x in line_duplicates.repeated_lines(df).collect()} == expected
+    assert any(len(lines[i]) < 128 <= len(lines[j]) or len(lines[j]) < 128 <= len(lines[i]) for i, (j, _) in expected.items())
+    assert max(edits for _, edits in expected.values()) > 12
+
+
+def test_long_lines_with_one_rare_word_in_common_are_not_compared(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, name, write=line_duplicates.written):
+        table = write(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(line_duplicates, "written", counted)
+    lines = [" ".join([f"rare{i // 2}", *(f"a{i}w{j % 100}" for j in range(400))]) for i in range(60)]  # invented words
+    df = spark.createDataFrame(list(enumerate([*lines, lines[7] + " more"])), "doc_id bigint, text string")
+    assert [(r.doc_id, r.kept_doc_id, r.edits) for r in line_duplicates.repeated_lines(df).collect()] == [(60, 7, 1)]
+    assert rows["close-lines"] == 2
+
+
+def test_texts_are_read_in_small_slices():
+    texts = pa.array(["word " * 1000] * 1000)
+    parts = list(slices(texts))
+    assert [start for start, _ in parts[1:]] == [end for _, end in parts[:-1]] and parts[-1][1] == 1000
+    assert max(end - start for start, end in parts) <= 100
+
+
 def test_lines_with_only_a_stock_phrase_in_common_are_not_compared(spark, monkeypatch):
     rows = {}
 
