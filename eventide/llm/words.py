@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 BLANKS = np.isin(np.arange(256), [32, *range(9, 14)])
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])  # white space included
-SLICE_BYTES = 2_000_000  # texts are hashed in slices of about this size, which bounds memory
+SLICE_BYTES = 500_000  # texts are hashed in slices of about this size, which bounds memory
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 STEP = np.uint64(0xD6E8FEB86659FD93)
