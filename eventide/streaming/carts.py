@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans import shop
 from eventide.session import new_work_dir
@@ -17,53 +14,25 @@ from eventide.streaming.jobs import LOG_SCHEMA, read_stream, table_glob
 from eventide.streaming.outbox import state_on_disk
 from eventide.streaming.tables import current_rows, keep_table
 
-LINE = "cart_id STRING, article STRING, update BIGINT, count BIGINT"
-
-
-class CartLine(StatefulProcessor):
-    """The count of one line: the adds that follow its last delete in record order.
-
-    Adds are remembered while a delete from before them can still arrive; older ones are only counted.
-    """
-
-    def init(self, handle) -> None:
-        self.line = handle.getValueState("line", "update BIGINT, count BIGINT, counted BIGINT, deleted STRUCT<at: TIMESTAMP, partition: INT, offset: BIGINT>, "
-                                                 "adds ARRAY<STRUCT<at: TIMESTAMP, partition: INT, offset: BIGINT>>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        update, before, counted, deleted, adds = self.line.get() if self.line.exists() else (0, 0, 0, None, [])
-        adds = {tuple(a) for a in adds}
-        last = tuple(deleted) if deleted is not None else None
-        for pdf in rows:
-            places = list(zip(pdf["timestamp"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()))
-            for place, kind in zip(places, pdf["type"]):
-                if kind == "added-to-cart":
-                    adds.add(place)
-                elif last is None or place > last:
-                    last, counted = place, 0
-        adds = {a for a in adds if last is None or a > last}
-        count = counted + len(adds)
-        final = pd.Timestamp(timerValues.getCurrentWatermarkInMs(), unit="ms")
-        open_adds = sorted(a for a in adds if a[0] >= final)
-        self.line.update((update + 1, count, count - len(open_adds), last, open_adds))
-        if count != before:
-            yield pd.DataFrame([(*key, update + 1, count)], columns=["cart_id", "article", "update", "count"])
-
-    def close(self) -> None:
-        pass
-
 
-def cart_lines(log_stream: DataFrame, articles: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Changed line counts of every cart, with a rising ``update``; a removed line has the count 0.
+def cart_lines(log_stream: DataFrame, articles: DataFrame) -> DataFrame:
+    """Changed line counts of every cart; a removed line has the count 0.
 
     Each add raises a line by one, a delete removes it, and adds of unknown articles are
-    rejected. Records may arrive up to ``lateness`` after later ones.
+    rejected. The count is the number of adds that follow the line's last delete in record
+    order. The places of all its adds are kept, so records may arrive late and more than
+    once. Both ``deleted``, the place of the last delete, and ``adds``, the number of all adds,
+    only rise.
     """
     c = shop.feed(log_stream, "cart", with_copies=True).filter(F.col("id").isNotNull() & F.col("article").isNotNull())
     known = articles.select(F.col("id").alias("article"), F.lit(True).alias("known"))
     c = c.join(known, "article", "left").filter("type = 'deleted-from-cart' OR type = 'added-to-cart' AND known")
-    c = c.select(F.col("id").alias("cart_id"), "article", "type", *RECORD_ORDER).withWatermark("timestamp", lateness)
-    return c.groupBy("cart_id", "article").transformWithStateInPandas(CartLine(), LINE, "update", "EventTime")
+    place = F.struct(*RECORD_ORDER)
+    lines = c.groupBy(F.col("id").alias("cart_id"), "article").agg(
+        F.max(F.when(F.col("type") == "deleted-from-cart", place)).alias("deleted"),
+        F.collect_set(F.when(F.col("type") == "added-to-cart", place)).alias("added"))
+    left = F.filter("added", lambda a: F.col("deleted").isNull() | (a > F.col("deleted")))
+    return lines.select("cart_id", "article", "deleted", F.size("added").alias("adds"), F.size(left).cast("bigint").alias("count"))
 
 
 def start_cart_lines(spark: SparkSession, source: str, articles: DataFrame, out: str, available_now: bool = True,
@@ -76,7 +45,7 @@ def start_cart_lines(spark: SparkSession, source: str, articles: DataFrame, out:
 
 def current_cart_lines(spark: SparkSession, out: str) -> DataFrame:
     """The lines that carts hold now: ``cart_id, article, count``."""
-    return current_rows(spark, f"{out}/cart_lines", ["cart_id", "article"], ["update"]).filter("count > 0").drop("update")
+    return current_rows(spark, f"{out}/cart_lines", ["cart_id", "article"], ["deleted", "adds"]).select("cart_id", "article", "count").filter("count > 0")
 
 
 def cart_lines_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

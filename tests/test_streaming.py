@@ -309,3 +309,11 @@ def test_payment_ledger_stream_matches_batch(spark, tmp_path):
     assert diff(final.collect(), [tuple(r) for r in want.collect()]) == []
     firsts = changes.filter("changes = 1").select("status_before").distinct().collect()
     assert [r[0] for r in firsts] == ["CREATED"]
+
+
+def test_cart_lines_need_no_python_call_per_line(spark, capsys):
+    folder = tables_dir("sf0.001")
+    lines = carts.cart_lines(read_table(spark, folder, "shop_log"), read_table(spark, folder, "articles"))
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
