@@ -3,7 +3,8 @@
 A score counts if its player existed at that time. Both feeds can be late, so a player record may
 accept or reject scores that came before it. Two states follow each other:
 
-* by player, the player's history and scores: it reports each score that starts or stops counting;
+* by group of players, their histories and scores: it reports each score that starts or stops counting. A
+  call for every single player would cost more than the work itself;
 * by game, the counting scores and the board: a new score is compared with the board alone, and only
   a score that leaves the board makes the game's scores be read again.
 
@@ -28,40 +29,49 @@ from eventide.sources.tables import read_table
 from eventide.streaming.jobs import LOG_SCHEMA, read_stream, table_glob
 from eventide.streaming.outbox import state_on_disk
 
-SCORE = "game_id BIGINT, score DOUBLE, timestamp TIMESTAMP, partition INT, offset BIGINT, player_id BIGINT, counts BOOLEAN"
-SCORE_COLUMNS = ["game_id", "score", "timestamp", "partition", "offset", "player_id", "counts"]
+PLAYER_GROUPS = 512
+SCORE = "game_id BIGINT, score DOUBLE, at BIGINT, partition INT, offset BIGINT, player_id BIGINT, counts BOOLEAN"
+SCORE_COLUMNS = ["game_id", "score", "at", "partition", "offset", "player_id", "counts"]
+HISTORY = "player_id BIGINT, at BIGINT, partition INT, offset BIGINT, present BOOLEAN"
+HISTORY_COLUMNS = ["player_id", "at", "partition", "offset"]
 PLACE = "STRUCT<place: INT, score: DOUBLE, player_id: BIGINT, partition: INT, offset: BIGINT>"
 BOARD = f"game_id BIGINT, update BIGINT, board ARRAY<{PLACE}>"
 
 
-class ScoresOfPlayer(StatefulProcessor):
-    """Reports the scores of a player that start or stop counting."""
+class ScoresOfPlayers(StatefulProcessor):
+    """Reports the scores of a group of players that start or stop counting."""
 
     def init(self, handle) -> None:
-        self.history = handle.getValueState("history", "at ARRAY<TIMESTAMP>, partition ARRAY<INT>, offset ARRAY<BIGINT>, present ARRAY<BOOLEAN>")
+        self.history = handle.getListState("history", HISTORY)
         self.scores = handle.getListState("scores", SCORE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         input_rows = pd.concat(list(rows))
         is_score = input_rows["present"].isna()
-        history = list(zip(*self.history.get())) if self.history.exists() else []
         players = input_rows[~is_score]
-        changed = set(zip(players["timestamp"], players["partition"], players["offset"], players["present"].astype(bool))) - set(history)
-        history = sorted({*history, *changed})
-        times = [h[0] for h in history]
-
-        def counts(at) -> bool:
+        before = {tuple(h) for h in self.history.get()}
+        changed = set(zip(*(players[c].tolist() for c in HISTORY_COLUMNS), players["present"].astype(bool).tolist())) - before
+        histories: dict[int, tuple[list, list]] = {}
+        for player, at, _, _, present in sorted(before | changed):
+            times, presence = histories.setdefault(player, ([], []))
+            times.append(at)
+            presence.append(present)
+
+        def counts(player, at) -> bool:
+            times, presence = histories.get(player, ((), ()))
             i = bisect_right(times, at)
-            return i > 0 and bool(history[i - 1][3])
+            return i > 0 and presence[i - 1]
 
         out = []
         if changed:
-            self.history.update(tuple(map(list, zip(*history))))
-            since = min(c[0] for c in changed)
-            known = {tuple(s[:6]): s[6] for s in self.scores.get()}
-            out = [(*s, counts(s[2])) for s, counted in known.items() if s[2] >= since and counts(s[2]) != counted]
+            self.history.appendList(list(changed))
+            since: dict[int, int] = {}
+            for player, at, *_ in changed:
+                since[player] = min(at, since.get(player, at))
+            known = {tuple(s[:6]): s[6] for s in self.scores.get() if s[5] in since and s[2] >= since[s[5]]}
+            out = [(*s, not counted) for s, counted in known.items() if counts(s[5], s[2]) != counted]
         new = input_rows[is_score]
-        out += [(*s, counts(s[2])) for s in new[SCORE_COLUMNS[:6]].itertuples(index=False, name=None)]
+        out += [(*s, counts(s[5], s[2])) for s in zip(*(new[c].tolist() for c in SCORE_COLUMNS[:6]))]
         if out:
             self.scores.appendList(out)
             yield pd.DataFrame(out, columns=SCORE_COLUMNS)
@@ -112,7 +122,9 @@ def board_updates(score_stream: DataFrame, player_stream: DataFrame, games: Data
     players = gaming.player_changelog(player_stream, with_copies=True).select(
         F.lit(0).cast("bigint").alias("game_id"), F.lit(0.0).alias("score"), "timestamp", "partition", "offset", "player_id", "present")
     both = scores.withColumn("present", F.lit(None).cast("boolean")).unionByName(players)  # no null numbers: pandas would turn them into floats
-    counting = both.groupBy("player_id").transformWithStateInPandas(ScoresOfPlayer(), SCORE, "append", "None")
+    both = both.where("player_id IS NOT NULL").withColumn("at", F.unix_micros("timestamp")).drop("timestamp")
+    both = both.withColumn("player_group", F.pmod(F.xxhash64("player_id"), F.lit(PLAYER_GROUPS)))
+    counting = both.groupBy("player_group").transformWithStateInPandas(ScoresOfPlayers(), SCORE, "append", "None")
     return counting.groupBy("game_id").transformWithStateInPandas(BoardOfGame(k), BOARD, "append", "None")
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,44 @@ def test_late_player_records_correct_a_board(spark, tmp_path):
                                       str(tmp_path / "out")).awaitTermination()
         boards.append(sorted((r.place, r.score, r.player_id) for r in leaderboard.current_boards(spark, str(tmp_path / "out")).collect()))
     assert boards == [[(1, 70.0, 2), (2, 50.0, 1)], [(1, 90.0, 3), (2, 60.0, 1), (3, 50.0, 1)]]
+
+
+class ListOfRows:
+    """A list state that lives in memory."""
+
+    def __init__(self):
+        self.rows = []
+
+    def get(self):
+        return iter(self.rows)
+
+    def appendList(self, rows):
+        self.rows += rows
+
+    def put(self, rows):
+        self.rows = list(rows)
+
+    def clear(self):
+        self.rows = []
+
+
+class Handle:
+    def __init__(self):
+        self.timers = []
+
+    def getListState(self, name, schema):
+        return ListOfRows()
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+
+def test_one_call_judges_the_scores_of_many_players():
+    """Made-up scores: player 1 exists from time 10 on, player 2 only once a late record says so."""
+    columns = ["game_id", "score", "at", "partition", "offset", "player_id", "present"]
+    scores = leaderboard.ScoresOfPlayers()
+    scores.init(Handle())
+    first = pd.DataFrame([(7, 50.0, 5, 0, 0, 1, None), (7, 60.0, 15, 0, 1, 1, None), (7, 70.0, 15, 0, 2, 2, None), (0, 0.0, 10, 0, 0, 1, True)], columns=columns)
+    late = pd.DataFrame([(0, 0.0, 12, 0, 1, 2, True)], columns=columns)
+    found = [[(r.score, bool(r.counts)) for out in scores.handleInputRows((0,), iter([rows]), None) for r in out.itertuples()] for rows in (first, late)]
+    assert found == [[(50.0, False), (60.0, True), (70.0, False)], [(70.0, True)]]
