@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -140,3 +141,20 @@ def test_one_call_judges_the_scores_of_many_players():
     late = pd.DataFrame([(0, 0.0, 12, 0, 1, 2, True)], columns=columns)
     found = [[(r.score, bool(r.counts)) for out in scores.handleInputRows((0,), iter([rows]), None) for r in out.itertuples()] for rows in (first, late)]
     assert found == [[(50.0, False), (60.0, True), (70.0, False)], [(70.0, True)]]
+
+
+def test_one_timer_publishes_the_payments_of_many_orders():
+    """Made-up events: a and b are placed and paid within the first minute, c is placed after the watermark."""
+    columns = ["order_id", "is_payment", "partition", "offset", "timestamp", "status", "price", "in_time"]
+    rows = [("a", False, 0, 0, at(1), "PLACED", 5.0, True), ("b", False, 0, 1, at(2), "PLACED", 7.0, True), ("a", True, 0, 0, at(3), "PAYED", None, True),
+            ("b", True, 0, 1, at(4), "PAYED", None, True), ("c", False, 0, 2, at(300), "PLACED", 9.0, True), (None, False, 0, 0, at(400), None, None, True)]
+    payments, handle = outbox.OrderPayments(), Handle()
+    payments.init(handle)
+    closed = int(pd.Timestamp(at(120)).tz_localize("UTC").timestamp() * 1000)
+    watermark = SimpleNamespace(getCurrentWatermarkInMs=lambda: closed)
+    assert list(payments.handleInputRows((0,), iter([pd.DataFrame(rows, columns=columns)]), watermark)) == []
+    assert handle.timers == [closed - 60_000]
+    (out,) = payments.handleExpiredTimer((0,), watermark, None)
+    income = {r.record_key: r.value for r in out.itertuples() if r.topic == "income"}
+    assert income == {"a": 5.0, "b": 7.0} and set(out["record_key"]) == {"a", "b"}
+    assert [r[0] for r in payments.waiting.get()] == ["c"] and handle.timers[1:] == [closed + 240_000]
