@@ -18,7 +18,8 @@ among the first ``3 * k + 2`` of each.
 Of the lines with a common key, only those with about the same number of words and nearly the
 same word bits, a signature in which a changed word changes two bits at most, are compared
 word by word, first with the earliest line of each key. Most copies match that one, so the
-pairs within a large group of copies are not built.
+pairs within a large group of copies are not built. Long lines, in which many words may
+change, have more such bits; without them, unrelated ones would often pass.
 """
 
 from __future__ import annotations
@@ -82,13 +83,21 @@ def _bits(hashes: Column, shift: int) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
+def _wide_bits(hashes: Column) -> Column:
+    """The same with 256 bits, as four numbers, for long lines only."""
+    part = lambda i: F.filter(hashes, lambda h: F.shiftright(h, 12).bitwiseAND(3) == i)
+    return F.when(F.size(hashes) >= LONG, F.array(*[_bits(part(i), 0) for i in range(4)]))
+
+
 def _similar(a: str, b: str) -> Column:
-    """Whether lines with the columns ``n_words, bits, more_bits`` of a and b can be within the allowed edits."""
+    """Whether lines with the columns ``n_words, bits, more_bits, wide_bits`` of a and b can be within the allowed edits."""
     of = lambda name: (F.col(f"{a}.{name}"), F.col(f"{b}.{name}"))
     allowed = _edits_allowed(F.greatest(*of("n_words")))
     changed = [F.bit_count(x.bitwiseXOR(y)) for x, y in (of("bits"), of("more_bits"))]
     x, y = of("n_words")
-    return (F.abs(x - y) <= allowed) & (changed[0] <= 2 * allowed) & (changed[1] <= 2 * allowed)
+    wide = sum((F.bit_count(F.get(of("wide_bits")[0], F.lit(i)).bitwiseXOR(F.get(of("wide_bits")[1], F.lit(i)))) for i in range(4)), F.lit(0))
+    return ((F.abs(x - y) <= allowed) & (changed[0] <= 2 * allowed) & (changed[1] <= 2 * allowed)
+            & F.coalesce(wide <= 2 * allowed, F.lit(True)))  # null if either line is not long
 
 
 def _coded(words: Column, seed: int) -> Column:
@@ -123,10 +132,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     hashed = (split.where(F.col("line").rlike("[^ \\t\\r\\f\\x0B]")).select("doc_id", "line_no", _words(F.col("line")).alias("words"))
               .select("doc_id", "line_no", F.xxhash64("words").alias("h1"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
               .select("*", _ordered(F.col("hashes"), frequencies).alias("ordered")))
-    signature = ["n_words", "bits", "more_bits"]
+    signature = ["n_words", "bits", "more_bits", "wide_bits"]
     lines = written(
         hashed.select("doc_id", "line_no", "h1", F.xxhash64(F.lit(1), "hashes").alias("h2"), F.size("hashes").alias("n_words"),
-                      _bits(F.col("hashes"), 0).alias("bits"), _bits(F.col("hashes"), 6).alias("more_bits"), _keys(F.col("hashes"), F.col("ordered")).alias("keys")),
+                      _bits(F.col("hashes"), 0).alias("bits"), _bits(F.col("hashes"), 6).alias("more_bits"),
+                      _wide_bits(F.col("hashes")).alias("wide_bits"), _keys(F.col("hashes"), F.col("ordered")).alias("keys")),
         "lines")
     place = F.struct("doc_id", "line_no")
     distinct = written(lines.groupBy("h1", "h2").agg(F.min(place).alias("at"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in (*signature, "keys")]), "distinct-lines")

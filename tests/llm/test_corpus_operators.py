@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, language, line_duplicates, near_duplicates, packing, personal_data, secrets, token_counts, toxicity, vectors
 from eventide.llm.words import slices
@@ -253,3 +254,14 @@ def test_vector_links_equal_all_pairs(spark):
     linked = (unit @ unit.T >= 0.93) & (np.arange(650)[:, None] % 2 == np.arange(650) % 2) & ~np.eye(650, dtype=bool)
     assert found.n_links[np.arange(650)].sum() >= 0.98 * linked.sum() and (found.n_links[np.arange(650)].to_numpy() <= linked.sum(1)).all()
     assert all(found.n_links[i] == 0 and found.component_id[i] == i for i in (900, 901, 902, 903))
+
+
+def test_unrelated_long_lines_are_told_apart_by_their_bits(spark):
+    """Made-up lines of 300 words: one has 30 words changed, the other shares none."""
+    from eventide.llm.line_duplicates import _bits, _similar, _wide_bits
+    texts = [" ".join(f"a{i}" for i in range(300)), " ".join(f"{'a' if i >= 30 else 'c'}{i}" for i in range(300)), " ".join(f"b{i}" for i in range(300))]
+    h = F.transform(F.split("text", " "), lambda w: F.xxhash64(w))
+    lines = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", F.size(h).alias("n_words"), _bits(h, 0).alias("bits"), _bits(h, 6).alias("more_bits"), _wide_bits(h).alias("wide_bits"))
+    found = lines.alias("a").join(lines.alias("b"), (F.col("a.id") < F.col("b.id")) & _similar("a", "b")).select("a.id", "b.id").collect()
+    assert [tuple(r) for r in found] == [(0, 1)]
