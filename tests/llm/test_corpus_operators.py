@@ -145,6 +145,16 @@ def test_texts_are_read_in_small_slices():
     assert max(end - start for start, end in parts) <= 100
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 3_000_000
+
+
 def test_lines_with_only_a_stock_phrase_in_common_are_not_compared(spark, monkeypatch):
     rows = {}
 
