@@ -26,7 +26,7 @@ from eventide.llm.components import written
 from eventide.sources.tables import read_table
 
 SALTS = 1024  # parts into which the pieces of one length are ranked
-KNOWN_WORDS = 200_000  # encoded words that a Python worker remembers, about 40 MB
+KNOWN_WORDS = 200_000  # encoded words that a Python worker remembers at most
 WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")  # the tokenizer never joins text across these borders
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
