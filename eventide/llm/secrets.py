op7_secrets: shuffle the trigram lists only, not the texts

Symptom: The secret scan sent every text through a shuffle to meet the short list of documents worth reading.
Evidence: On 0.10 GB of documents it wrote and read 116 MB of shuffle, 113 MB of it texts that were sorted and joined by doc_id.
Fix: Candidates from the trigram index are marked in a table of bits that never exceeds 262,144 rows. It is broadcast, and the texts are read where they lie. Documents that share a bit are read in vain; the spans stay the same.
Effect: at 0.6 GB of input CPU 546 -> 515 s, shuffle 0.71 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4124 -> 4012 s, shuffle 7.05 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 83 -> 90 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 287 -> 247 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -3,7 +3,8 @@
 From each rule's regular expression follows which letter triples a match must contain.
 The index lists, for each of these trigrams, the documents that hold it. Intersecting the
 lists gives the documents that a rule has to read; a rule without mandatory trigrams
-reads every document.
+reads every document. These candidates are marked in a small table of bits, so the texts
+are read where they lie and only the lists are shuffled.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ RULES = (
 )
 
 
+SLOTS = 1 << 24  # bits that mark candidates; documents that share one are read in vain, which changes no result
+
+
 def trigram_query(pattern: str) -> list[frozenset[str]]:
     """Alternatives of lower-case trigrams: a match contains all trigrams of one alternative, at least.
 
@@ -92,6 +96,19 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame | None:
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def slot() -> tuple[Column, Column]:
+    """Row and place of the bit that marks a document; a null doc_id has one too."""
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    return F.floor(number / 64), (number % 64).cast("int")
+
+
+def marked(found: DataFrame) -> DataFrame:
+    """Bits ``word, bits`` of the documents in ``found``, in SLOTS / 64 rows at most, however many there are."""
+    word, place = slot()
+    return (found.select(word.alias("word"), place.alias("place")).groupBy("word")
+            .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
+
+
 def spans_of(rule: Rule, text: Column) -> Column:
     """Spans of the leftmost, non-overlapping matches of a rule, in code points."""
     pattern = F.lit(rule.pattern)
@@ -122,13 +139,14 @@ def secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     indexed = {r.kind for r in rules if trigram_query(r.pattern)}
     found = candidates(docs, rules)
     if found is None:
-        read = docs.withColumn("kinds", F.array().cast("array<string>"))
+        read = docs.withColumn("candidate", F.lit(False))
     else:
-        found = found.select(F.col("doc_id").alias("candidate_id"), "kinds")
-        read = docs.join(found, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
+        word, place = slot()
+        read = docs.join(F.broadcast(marked(found)), word == F.col("word"), "left")  # of limited size
+        read = read.withColumn("candidate", F.coalesce(F.getbit("bits", place) == 1, F.lit(False)))
     none = F.array().cast(SPANS)
-    columns = [F.when(F.array_contains("kinds", r.kind) if r.kind in indexed else F.col("text").rlike(r.pattern), spans_of(r, F.col("text")))
-               .otherwise(none) for r in rules]
+    holds = lambda r: F.col("candidate") & F.col("text").rlike(r.pattern) if r.kind in indexed else F.col("text").rlike(r.pattern)
+    columns = [F.when(holds(r), spans_of(r, F.col("text"))).otherwise(none) for r in rules]
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
     ranked = F.array_sort(F.transform(F.concat(*columns), lambda s: F.struct(s["start"].alias("start"), order[s["kind"]].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))))
     return read.select("doc_id", F.transform(ranked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))

@@ -198,6 +198,18 @@ def test_secrets_are_found_with_their_places(spark):
     assert frozenset({"sec", "ecr", "cre", "ret"}) in secrets.trigram_query(secrets.BASE_RULES[0].pattern)
 
 
+def test_secret_scan_leaves_texts_in_place(spark, monkeypatch):
+    # all values are made up; ids repeat or are missing
+    rows = [(None, "secret=abcdefgh"), (None, "nothing"), (1, "token: abcdef1"), (1, "AKIA" + "A1" * 8), (2, "password, secret"), (3, None), (1, "token: abcdef1")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    want = sorted([(None, "assign", 15), (None, None, None), (1, "assign", 14), (1, "assign", 14), (1, "access", 20), (2, None, None), (3, None, None)], key=str)
+    for slots in (secrets.SLOTS, 1):  # with a single bit, every document counts as a candidate
+        monkeypatch.setattr(secrets, "SLOTS", slots)
+        found = secrets.secrets(df)
+        assert sorted(((r.doc_id, r.spans[0].kind, r.spans[0].end) if r.spans else (r.doc_id, None, None) for r in found.collect()), key=str) == want
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packing_places_every_token_once(spark, docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
