op13_lexical_search: count terms without listing them

Symptom: Before the search index is built, a whole pass only counts the terms of all texts, and it took half of the task time.
Evidence: On 0.10 GB of documents that pass took 40 s of tasks, 38 s of it JVM CPU; the built-in count lists every match first.
Fix: The terms are counted with array operations over the text bytes, by the rule that the index itself uses.
Effect: at 0.6 GB of input CPU 817 -> 327 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 7000 -> 1817 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 19.76 GB, longest task 124 -> 45 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 402 -> 238 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -25,10 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import written
-from eventide.llm.words import PUNCTUATION, hash_words, slices, text_buffer
+from eventide.llm.words import PUNCTUATION, count_words, hash_words, slices, text_buffer
 from eventide.sources.tables import read_table
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # runs of ASCII letters, digits and characters beyond ASCII
 SHARD_BYTES = 16_000_000  # text in one shard, which bounds what a task holds; a longer text is a shard of its own
 BLOCK = 64                # postings in one block
 ITEMS = 1000              # search items that one task looks up in a shard
@@ -109,13 +108,19 @@ def shard_lists(shard: int, ids: np.ndarray, counts: np.ndarray, hashes: np.ndar
 def build_index(docs: DataFrame) -> DataFrame:
     """Index every term of every whole text.
 
-    Reads ``doc_id, text``. Rows without a doc_id or a term are left out; rows that share a
+    Terms are runs of ASCII letters, digits and characters beyond ASCII. Reads ``doc_id, text``. Rows without a doc_id or a term are left out; rows that share a
     doc_id are documents of their own. Terms are kept as 64-bit hashes. The index is
     written to the shared folder, with one row for each shard and term.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    counts = docs.select(F.regexp_count("text", F.lit(TERM)).cast("bigint").alias("n")).where("n > 0")
-    documents, terms = counts.agg(F.count("*"), F.sum("n")).first()
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                counts = count_words(batch.column("text").slice(start, end - start), PUNCTUATION)
+                yield pa.RecordBatch.from_pydict({"documents": [int(np.count_nonzero(counts))], "terms": [int(counts.sum())]})
+
+    documents, terms = docs.select("text").mapInArrow(sizes, "documents bigint, terms bigint").agg(F.sum("documents"), F.sum("terms")).first()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32

@@ -99,6 +99,16 @@ def hash_words(column: pa.Array, between: np.ndarray = BLANKS) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets))
 
 
+def count_words(column: pa.Array, between: np.ndarray = BLANKS) -> np.ndarray:
+    """The number of words in every text of a column, as ``hash_words`` finds them."""
+    data, offsets = text_buffer(column)
+    space = between[data]
+    before = np.ones(len(data), bool)
+    before[1:] = space[:-1]
+    before[offsets[np.flatnonzero(np.diff(offsets))]] = True
+    return np.diff(np.searchsorted(np.flatnonzero(before & ~space), offsets))
+
+
 def shingles(words: Words, k: int) -> Words:
     """Hash every run of k words; a text of 1 to k - 1 words has its whole sequence as one."""
     h, first = words.hashes, words.first

@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from eventide.llm import lexical_search
+from eventide.llm import lexical_search, words
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -60,6 +61,16 @@ def test_search_equals_scoring_all_documents(spark, monkeypatch):
     assert searched(spark, docs, items, 3) == [r for r in want if r[1] <= 3]
 
 
+def test_terms_are_counted_without_listing_them():
+    texts = ["two words", None, "", " -- !", "a", "b", "ÄRGER-Straße 4711,W1", "x" * 700_000, "😀 ok\x00no"]
+    counts = [len(terms(t)) for t in texts]
+    column = pa.array(texts)
+    assert words.count_words(column, words.PUNCTUATION).tolist() == counts
+    assert np.diff(words.hash_words(column, words.PUNCTUATION).first).tolist() == counts
+    assert words.count_words(pa.array([None, ""], pa.string()), words.PUNCTUATION).tolist() == [0, 0]
+    assert words.count_words(column.slice(4, 3), words.PUNCTUATION).tolist() == counts[4:7]
+
+
 def test_blocks_without_candidates_stay_compressed():
     lists = []
     for weight, docs, impact in ((50, np.arange(990, 1000), 100), (1, np.arange(1000), 5)):
